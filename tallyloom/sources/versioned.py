@@ -1,0 +1,102 @@
+"""Parquet tables that take deliveries atomically and exactly once."""
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyloom.sources.filesystem import child_names, create_marker
+
+# The most change sets that a reader of a keyed table has to lay over the last snapshot.
+MAX_CHANGE_SETS = 8
+
+
+class _Commit(NamedTuple):
+    number: str
+    kind: str
+    folder: str
+    delivery: str
+
+
+class VersionedTable:
+    """A table that one writer changes by named deliveries.
+
+    A delivery's rows go to a new folder and count only once its marker appears in `_commits`. So
+    a stopped write leaves the table as it was, and a delivery that comes again is recognised by
+    its name. Nothing is overwritten or removed.
+
+    Without `keys`, a delivery's rows are appended. With `keys`, they replace all earlier rows of
+    the same keys. Only the changed rows are written, and every few deliveries they are folded into
+    a new snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._keys = list(keys)
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that the table has taken, oldest first."""
+        return [unquote(commit.delivery) for commit in self._commits()]
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `only`, just those whose key columns match one of its rows."""
+
+        def scan(commits: Sequence[_Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        live = self._live(self._commits())
+        if not self._keys or len(live) <= 1:
+            return scan(live)
+        return self._overlay([scan([commit]) for commit in live])
+
+    def commit(self, rows: DataFrame, delivery: str) -> None:
+        """Take a delivery's rows, unless a delivery of that name was taken before."""
+        commits = self._commits()
+        name = quote(delivery, safe="")
+        if any(commit.delivery == name for commit in commits):
+            return
+        live = self._live(commits)
+        kind = "changes" if live else "snapshot"
+        if self._keys and len(live) > MAX_CHANGE_SETS:
+            kind = "snapshot"
+            rows = self._overlay([*(self._scan([commit]) for commit in live), rows])
+        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, name)
+        rows.write.parquet(f"{self._path}/{commit.folder}")
+        create_marker(self._spark, f"{self._path}/_commits/{'.'.join(commit)}")
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention policy to act on."""
+        commits = self._commits()
+        old = commits[: len(commits) - len(self._live(commits))]
+        return [f"{self._path}/{commit.folder}" for commit in old]
+
+    def _commits(self) -> list[_Commit]:
+        markers = child_names(self._spark, f"{self._path}/_commits")
+        return [_Commit(*marker.split(".", 3)) for marker in markers]
+
+    @staticmethod
+    def _live(commits: list[_Commit]) -> list[_Commit]:
+        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
+        return commits[max(snapshots, default=0) :]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        folders = [f"{self._path}/{commit.folder}" for commit in commits]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the last layer that has the key. The first layer is not sorted."""
+        snapshot, *change_sets = layers
+        tagged = [rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(change_sets[::-1])]
+        changes = reduce(DataFrame.unionByName, tagged)
+        unchanged = snapshot.join(changes, self._keys, "left_anti").select(snapshot.columns)
+        if len(change_sets) > 1:
+            newest_first = Window.partitionBy(*self._keys).orderBy("age")
+            changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return unchanged.unionByName(changes.drop("age"))
