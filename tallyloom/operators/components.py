@@ -2,20 +2,24 @@
 
 from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators import edge_blocks
 from tallyloom.operators.graph import both_ways, links
 from tallyloom.operators.skew import PinnedTable, balanced_join
 from tallyloom.sources.scratch import Measured, checkpoint, materialize, measure
 
+# Send the block functions along with each task, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(edge_blocks)
+
 
 def _leaders(edges: DataFrame, seed: int) -> Measured:
-    """Each vertex's `leader`: of itself and its neighbours, the first in a pseudo-random order."""
+    """Each vertex's `leader`: the first, in a pseudo-random order, of those offered to it."""
     rank = f"xxhash64({seed}, {{}})".format
-    offers = edges.selectExpr(
-        "explode(array(src, dst)) AS id", f"if({rank('src')} < {rank('dst')}, src, dst) AS offer"
-    )
+    ranked = edges.selectExpr("src", "dst", f"{rank('src')} src_rank", f"{rank('dst')} dst_rank")
+    offers = ranked.mapInArrow(edge_blocks.offer_leaders, "id bigint, offer bigint")
     return measure(offers.groupBy("id").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader")))
 
 
@@ -35,9 +39,10 @@ def _named_groups(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """id, `lowest` id of its component and component `size`, for each end of a src-dst edge.
 
-    Each pass merges every vertex into its leader. That shrinks the graph by a constant factor
-    whatever its shape, so even a long chain takes only logarithmically many passes. See Bögeholz
-    et al., "In-database connected component analysis" (ICDE 2020).
+    Each pass merges every vertex into a leader chosen among its neighbours and whoever else the
+    edges of one block connect it to. That shrinks the graph by a constant factor whatever its
+    shape, so even a long chain takes only logarithmically many passes. See Bögeholz et al.,
+    "In-database connected component analysis" (ICDE 2020).
     """
     passes = []
     for seed in count():
@@ -51,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for finer in reversed(passes):
         merged = balanced_join(finer.rows, members.toDF("leader", "root"), "leader", "left")
         members = merged.selectExpr("id", "coalesce(root, leader) AS leader")
-    return _named_groups(checkpoint(members))
+    return _named_groups(checkpoint(members) if passes else members)
 
 
 def label_propagation(edges: DataFrame, passes: int) -> DataFrame:

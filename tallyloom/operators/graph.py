@@ -12,7 +12,9 @@ from tallyloom.operators.ranking import top_k
 
 def edge_entries(adjacency: DataFrame) -> DataFrame:
     """src and dst of every neighbour entry, repeats included."""
-    return adjacency.selectExpr("hero_id AS src", "explode(neighbours) AS dst")
+    # With a plain explode, Spark would parse each line again just to see whether it has entries.
+    entries = adjacency.selectExpr("hero_id AS src", "explode_outer(neighbours) AS dst")
+    return entries.where("dst IS NOT NULL")
 
 
 def distinct_edges(adjacency: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,15 @@ from tallyloom.session import shuffle_width
 RANGES_PER_TASK = 16
 
 
+def _with_range(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Add `range`, the number of cut points up to sort_key, by one projection for each halving."""
+    ranged = rows.withColumns({"cuts": cuts, "range": F.lit(0)})
+    for power in reversed(range(cut_count.bit_length())):
+        reached = f"get(cuts, range + {2**power - 1}) <= sort_key"
+        ranged = ranged.withColumn("range", F.expr(f"range + if({reached}, {2**power}, 0)"))
+    return ranged.drop("cuts")
+
+
 class RangeIndex:
     """The sort order of a table, cut into ranges whose sizes are known.
 
@@ -24,48 +35,41 @@ class RangeIndex:
     The table is read several times, so it should be a scan or a checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, order: Column):
-        self._rows = rows
-        self._order = order
-        self.size = rows.count()
-        ranges, self._range = self._cut()
-        sizes = dict(rows.groupBy(self._range.alias("range")).count().collect())
-        self._starts = list(accumulate((sizes.get(i, 0) for i in range(ranges)), initial=0))
+    def __init__(self, rows: DataFrame, order: Column, size: int | None = None):
+        self.size = rows.count() if size is None else size
+        keyed = rows.withColumn("sort_key", order)
+        fraction = min(1.0, RANGES_PER_TASK * shuffle_width(rows.sparkSession) / max(self.size, 1))
+        drawn = keyed.select("sort_key").sample(fraction, seed=0)
+        cuts = [row.asDict(recursive=True)["sort_key"] for row in sorted(drawn.collect())]
+        self._cuts = array_literal(cuts, drawn.schema["sort_key"].dataType)
+        self._ranged = _with_range(keyed, self._cuts, len(cuts))
+        sizes = dict(self._ranged.groupBy("range").count().collect())
+        self._starts = list(accumulate((sizes.get(i, 0) for i in range(len(cuts) + 1)), initial=0))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position, counted from 1, in a new column."""
-        return self._number(self._rows.withColumn("range", self._range), name)
+        return self._number(self._ranged, name).drop("sort_key", "range")
 
     def values_at(self, positions: Sequence[int]) -> list:
         """The `order` values at a few positions. Only the ranges that hold them are sorted."""
         if not positions:
             return []
         ranges = {bisect_left(self._starts, position) - 1 for position in positions}
-        near = self._rows.withColumn("range", self._range).where(F.col("range").isin(ranges))
-        wanted = self._number(near, "position").where(F.col("position").isin(set(positions)))
-        found = dict(wanted.select("position", self._order).collect())
+        # Spelled as bounds on the key: a filter on `range` would inline the whole binary search.
+        is_near = reduce(or_, map(self._is_in_range, ranges))
+        near = self._number(self._ranged.where(is_near), "position")
+        wanted = near.where(F.col("position").isin(set(positions)))
+        found = dict(wanted.select("position", "sort_key").collect())
         return [found[position] for position in positions]
 
-    def _cut(self) -> tuple[int, Column]:
-        """The number of ranges, and a binary search that gives each row's range."""
-        wanted = RANGES_PER_TASK * shuffle_width(self._rows.sparkSession)
-        values = self._rows.select(self._order.alias("value"))
-        drawn = values.sample(min(1.0, wanted / max(self.size, 1)), seed=0)
-        in_order = drawn.agg(F.expr("sort_array(collect_list(value)) AS cuts"))
-        cuts = in_order.first().asDict(recursive=True)["cuts"]
-        points = array_literal(cuts, values.schema["value"].dataType)
-        strides = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
-
-        def stride_on(passed: Column, stride: Column) -> Column:
-            reached = F.get(points, passed + stride - 1) <= self._order
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return len(cuts) + 1, F.aggregate(F.lit(strides), F.lit(0), stride_on)
+    def _is_in_range(self, index: int) -> Column:
+        key, low, high = F.col("sort_key"), F.get(self._cuts, index - 1), F.get(self._cuts, index)
+        return (low.isNull() | (low <= key)) & (high.isNull() | (key < high))
 
     def _number(self, ranged: DataFrame, name: str) -> DataFrame:
         start = F.get(array_literal(self._starts, LongType()), "range")
-        place = F.row_number().over(Window.partitionBy("range").orderBy(self._order))
-        return ranged.withColumn(name, start + place).drop("range")
+        place = F.expr("row_number() OVER (PARTITION BY range ORDER BY sort_key)")
+        return ranged.withColumn(name, start + place)
 
 
 def number_within(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
@@ -74,13 +78,15 @@ def number_within(rows: DataFrame, key: str, order: str, name: str) -> DataFrame
     Ordinary keys take one window. Hot keys are numbered together through a range index, and each
     one's start is subtracted.
     """
-    hot = {value: size for value, (size, _) in sorted(hot_keys(rows, key).items())}
+    hot = hot_keys(rows, key)
     is_hot = F.col(key).isin(list(hot))
     place = F.row_number().over(Window.partitionBy(key).orderBy(order)).cast("bigint")
     ordinary = rows.where(F.col(key).isNotNull() & ~is_hot).withColumn(name, place)
     numbered = ordinary.unionByName(rows.where(f"{key} IS NULL"), allowMissingColumns=True)
     if not hot:
         return numbered
-    starts = long_map(dict(zip(hot, accumulate(hot.values(), initial=0))))
-    overall = RangeIndex(rows.where(is_hot), F.struct(key, order)).numbered(name)
-    return numbered.unionByName(overall.withColumn(name, F.col(name) - starts[F.col(key)]))
+    sizes = dict(sorted(rows.where(is_hot).groupBy(key).count().collect()))
+    starts = long_map(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+    index = RangeIndex(rows.where(is_hot), F.struct(key, order), sum(sizes.values()))
+    within_key = F.col(name) - starts[F.col(key)]
+    return numbered.unionByName(index.numbered(name).withColumn(name, within_key))

@@ -7,15 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import at_decimals, cosine
-from tallyloom.operators.cooccurrence import (
-    PAIR,
-    both_directions,
-    cell_pairs,
-    cell_pairs_across,
-    supported_totals,
-    total,
-)
-from tallyloom.operators.ranking import top_k_per_group
+from tallyloom.operators.cooccurrence import PAIR, SelfProduct, both_directions, supported_totals
+from tallyloom.operators.ranking import add_up, top_k_per_group
 from tallyloom.operators.ratings import HAS_IDS
 from tallyloom.operators.skew import balanced_join
 from tallyloom.sources.scratch import checkpoint
@@ -76,16 +69,17 @@ def pair_scores(ratings: DataFrame) -> DataFrame:
 
     Repeated rows multiply pairs and any value counts. Each sum skips only its own null terms.
     """
-    sums = total(cell_pairs(checkpoint(rating_cells(ratings))), MOMENT_TERMS)
+    sums = SelfProduct(checkpoint(rating_cells(ratings))).totals(MOMENT_TERMS)
     return sums.select(*PAIR, score(), F.expr("strength AS num_pairs"))
 
 
 def added_pair_sums(arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """What `arrived` cells add to the pair sums of any `stored` cells, as rows to add up."""
-    within = total(cell_pairs(arrived), MOMENT_TERMS)
+    """What `arrived` cells add to the pair sums of any `stored` cells."""
     if stored is None:
-        return within
-    across = total(cell_pairs_across(arrived, stored), MOMENT_TERMS).selectExpr(
+        return SelfProduct(arrived).totals(MOMENT_TERMS)
+    cells = arrived.selectExpr("*", "true AS new").unionByName(stored.selectExpr("*", "false new"))
+    new_first = SelfProduct(checkpoint(cells), leading="new").totals(MOMENT_TERMS)
+    lower_first = new_first.where("movie1 != movie2").selectExpr(
         "least(movie1, movie2) AS movie1",
         "greatest(movie1, movie2) AS movie2",
         "strength",
@@ -93,7 +87,7 @@ def added_pair_sums(arrived: DataFrame, stored: DataFrame | None = None) -> Data
         "if(movie1 < movie2, sum_xx, sum_yy) AS sum_xx",
         "if(movie1 < movie2, sum_yy, sum_xx) AS sum_yy",
     )
-    return within.unionByName(across)
+    return add_up(lower_first, *PAIR)
 
 
 def sums_against(anchor: DataFrame, others: DataFrame, shared: str, compared: str) -> DataFrame:

@@ -5,10 +5,10 @@ counted and found small is broadcast, so the large side does not move at all. Ot
 are shuffled, with every hot key cut into slices and its lookup rows copied to each slice.
 """
 
-from functools import cached_property
+from collections.abc import Callable, Collection
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.literals import long_map
@@ -18,20 +18,48 @@ from tallyloom.sources.scratch import checkpoint, measure
 # The most numbers, over all rows and columns, that are sent to every executor.
 BROADCAST_VALUES = 2_000_000
 # A key with fewer rows is never worth splitting, whatever its share.
-MIN_HOT_ROWS = 10_000
+MIN_SLICE_ROWS = 20_000
+SAMPLES_PER_SLICE = 200
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, tuple[int, int]]:
-    """The integer keys that hold over half a task's fair share, as key -> (rows, slices).
+def rows_per_slice(spark: SparkSession, size: int) -> int:
+    """The most rows of one key that should go to one task, in a table of `size` rows."""
+    return max(size // (2 * shuffle_width(spark)) + 1, MIN_SLICE_ROWS)
+
+
+def hot_keys(rows: DataFrame, key: str, size: int | None = None) -> dict[int, int]:
+    """The integer keys with over half a task's fair share of the rows, and the slices each needs.
 
     Shares add up to one, so there are fewer than twice as many such keys as shuffle partitions.
+    They are estimated from a sample, which decides only how work is spread and never a result.
+    Give the number of rows as `size` if it is known.
+    """
+    size = rows.count() if size is None else size
+    slice_rows = rows_per_slice(rows.sparkSession, size)
+    if size <= slice_rows:
+        return {}
+    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    sampled = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    slices = sampled.selectExpr(key, f"ceil(count / {fraction * slice_rows!r}D) AS slices")
+    return dict(sorted(slices.where("slices > 1").collect()))
+
+
+def by_key(
+    rows: DataFrame,
+    key: str,
+    hot: Collection[int],
+    step: Callable[[DataFrame], DataFrame],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Run a step that multiplies rows and then aggregates them within each value of a non-null key.
+
+    Ordinary keys are brought together first, so their multiplied rows are never shuffled. The
+    `hot` keys stay spread over the tasks, and only their partial aggregates move.
     """
-    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    slice_rows = sizes.agg(F.sum("count")).scalar() / (2 * shuffle_width(rows.sparkSession))
-    hot = sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows)).where(
-        f"slices > 1 AND count >= {MIN_HOT_ROWS}"
-    )
-    return {value: (size, slices) for value, size, slices in hot.collect()}
+    is_hot = F.col(key).isin(list(hot))
+    partitions = partitions or shuffle_width(rows.sparkSession)
+    ordinary = step(rows.where(~is_hot).repartition(partitions, key).sortWithinPartitions(key))
+    return ordinary.unionByName(step(rows.where(is_hot))) if hot else ordinary
 
 
 def fits_broadcast(size: int, values_per_row: int) -> bool:
@@ -40,8 +68,8 @@ def fits_broadcast(size: int, values_per_row: int) -> bool:
 
 
 def _slice_counts(rows: DataFrame, key: str) -> Column:
-    slices = {value: slices for value, (_, slices) in hot_keys(rows, key).items()}
-    return F.coalesce(F.try_element_at(long_map(slices), F.col(key).cast("bigint")), F.lit(1))
+    slices = long_map(hot_keys(rows, key))
+    return F.coalesce(F.try_element_at(slices, F.col(key).cast("bigint")), F.lit(1))
 
 
 def _salted(rows: DataFrame, slices: Column) -> DataFrame:
@@ -88,9 +116,8 @@ class PinnedTable:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows = checkpoint(rows).persist()
         self._key = key
-        self._cached = self.rows
+        self._pin(rows)
 
     def __enter__(self) -> Self:
         return self
@@ -98,22 +125,32 @@ class PinnedTable:
     def __exit__(self, *_) -> None:
         self._cached.unpersist()
 
-    def join(self, other: DataFrame, other_size: int) -> DataFrame:
-        """The inner join with a table of numbers that has at most `other_size` rows."""
-        if fits_broadcast(other_size, len(other.columns)):
+    def join(self, other: DataFrame, size: int, values_per_row: int | None = None) -> DataFrame:
+        """The inner join with a table of numbers that has at most `size` rows."""
+        if fits_broadcast(size, values_per_row or len(other.columns)):
             return self._cached.join(F.broadcast(other), self._key).drop("salt")
-        partitioned, slices = self._partitioned
-        copies = _copied(other, slices).hint("merge")
-        return partitioned.join(copies, [self._key, "salt"]).drop("salt")
-
-    @cached_property
-    def _partitioned(self) -> tuple[DataFrame, Column]:
-        slices = _slice_counts(self.rows, self._key)
-        self.rows.unpersist()
+        if self._slices is None:
+            self._partition()
+        copies = _copied(other, self._slices).hint("merge")
+        return self._cached.join(copies, [self._key, "salt"]).drop("salt")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Pin other rows instead, usually those of `self.rows` that the loop still needs."""
+        previous = self._cached
+        self._pin(rows)
+        previous.unpersist()
+
+    def _pin(self, rows: DataFrame) -> None:
+        self.rows = checkpoint(rows)
+        self._cached = self.rows.persist()
+        self._slices = None
+
+    def _partition(self) -> None:
+        self._slices = _slice_counts(self.rows, self._key)
+        self._cached.unpersist()
         self._cached = (
-            _salted(self.rows, slices)
+            _salted(self.rows, self._slices)
             .repartition(shuffle_width(self.rows.sparkSession), self._key, "salt")
             .sortWithinPartitions(self._key, "salt")
             .persist()
         )
-        return self._cached, slices

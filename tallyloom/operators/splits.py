@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ordinals import RangeIndex
 from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.operators.skew import balanced_join
-from tallyloom.sources.ratings import write_ratings
+from tallyloom.sources.outputs import publish_text
+from tallyloom.sources.ratings import rating_line
 from tallyloom.sources.scratch import checkpoint
 
 
@@ -65,7 +66,7 @@ def hold_out_first(ratings: DataFrame, held_out: int = 10, min_ratings: int = 20
         .where(f"n = {min_ratings}")
         .drop("n")
     )
-    marked = balanced_join(ratings, last_test_lines, "user_id", "left")
+    marked = checkpoint(balanced_join(ratings, last_test_lines, "user_id", "left"))
     is_test = F.expr("coalesce(line_no <= last_test, false)")
     return Split(marked.where(~is_test).drop("last_test"), marked.where(is_test).drop("last_test"))
 
@@ -76,8 +77,9 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output_dir: st
     Each holds tab-separated user, movie, rating and time, sorted by user and movie across its
     part files. The ratings are sorted once for all sets. A rerun replaces the sets.
     """
-    in_order = checkpoint(ratings.orderBy("user_id", "movie_id", "line_no"))
-    for name, is_test in tests.items():
-        for suffix, belongs in (("test", is_test), ("base", ~is_test)):
-            rows = in_order.where(belongs).select("user_id", "movie_id", "rating", "rated_at")
-            write_ratings(rows, output_dir, f"{name}.{suffix}")
+    line = rating_line("user_id", "movie_id", "rating", "rated_at")
+    in_order = ratings.orderBy("user_id", "movie_id", "line_no")
+    lines = checkpoint(in_order.select(line, F.array(*tests.values()).alias("is_test")))
+    for index, name in enumerate(tests):
+        publish_text(lines.where(f"is_test[{index}]"), output_dir, f"{name}.test")
+        publish_text(lines.where(f"NOT is_test[{index}]"), output_dir, f"{name}.base")

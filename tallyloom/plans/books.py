@@ -8,7 +8,7 @@ from tallyloom.functions.text import ascii_only, words
 from tallyloom.operators.ranking import counts, top_k_per_group
 from tallyloom.operators.skew import balanced_join
 from tallyloom.session import shuffle_width
-from tallyloom.sources.lines import read_lines
+from tallyloom.sources.lines import on_all_cores, read_lines
 from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.tables import read_table
 
@@ -18,6 +18,10 @@ def word_occurrences(lines: DataFrame, *kept: str) -> DataFrame:
     return lines.select(*kept, F.explode(words(F.col("line"))).alias("word"))
 
 
+def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "book_lines"))
+
+
 def word_counts(spark: SparkSession, books_path: str) -> DataFrame:
     """Count the words of UTF-8 text files and list them from the rarest to the commonest.
 
@@ -35,7 +39,7 @@ def word_counts(spark: SparkSession, books_path: str) -> DataFrame:
 
 def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the words that most set each book apart, by count times inverse book frequency."""
-    occurrences = word_occurrences(read_table(spark, data_dir, "book_lines"), "book_id")
+    occurrences = word_occurrences(_stored_lines(spark, data_dir), "book_id")
     usage = materialize(counts(occurrences, "book_id", "word"))
     books = usage.select(F.count_distinct("book_id")).scalar()
     spread = materialize(usage.groupBy("word").agg(F.expr("count(*) AS n_books")))
@@ -58,7 +62,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
     # Merging in two levels keeps any one task from reading the sketches of all others.
     merger = F.pmod(F.spark_partition_id(), shuffle_width(spark))
     sketches = (
-        word_occurrences(read_table(spark, data_dir, "book_lines"))
+        word_occurrences(_stored_lines(spark, data_dir))
         .withColumn("merger", merger)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) sketch"), F.expr("count(*) n"))

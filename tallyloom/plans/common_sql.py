@@ -15,17 +15,20 @@ CASE WHEN sum(a.rating::DOUBLE * a.rating) * sum(b.rating::DOUBLE * b.rating) >
           / (sqrt(sum(a.rating::DOUBLE * a.rating)) * sqrt(sum(b.rating::DOUBLE * b.rating)))
      ELSE 0 END"""
 
-NEIGHBOURS = f"""{CURRENT},
+# Needs a table `matrix` of one rating per user and movie.
+MATRIX_NEIGHBOURS = f"""
 neighbours AS (
     SELECT *, row_number() OVER (
         PARTITION BY movie_id ORDER BY round(score, 9) DESC, strength DESC, similar_id)::INT AS place
     FROM (
         SELECT a.movie_id, b.movie_id AS similar_id, {COSINE} AS score, count(*) AS strength
-        FROM current a JOIN current b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+        FROM matrix a JOIN matrix b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
         GROUP BY ALL)
     WHERE score > 0.97 AND strength > 50
 )"""
 
+NEIGHBOURS = f"{CURRENT}, matrix AS (FROM current), {MATRIX_NEIGHBOURS}"
+
 FOLD = "((row_number() OVER (ORDER BY line_no) - 1) * 5 // count(*) OVER () + 1)::INT"
 
 FEED = r"""

@@ -1,16 +1,13 @@
 """Shortest paths from one hero. Edges are followed forwards only."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import distinct_edges, preferred_names
 from tallyloom.operators.skew import PinnedTable
-from tallyloom.operators.traversal import advance, search, single_source, steps
+from tallyloom.operators.traversal import Search, search, single_source
 from tallyloom.sources.heroes import read_adjacency, stored_adjacency
 from tallyloom.sources.outputs import output_folder, publish
-from tallyloom.sources.scratch import measure
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.versioned import VersionedTable
 
@@ -25,8 +22,8 @@ UNREACHED = 9999
 def _distances(
     adjacency: DataFrame, source: int, max_steps: int, target: int | None = None
 ) -> DataFrame:
-    with PinnedTable(distinct_edges(adjacency), "src") as edges:
-        return search(edges, single_source(adjacency.sparkSession, source), max_steps, target=target)
+    start = single_source(adjacency.sparkSession, source)
+    return search(distinct_edges(adjacency), start, max_steps, target=target)
 
 
 def bfs_distances(
@@ -142,18 +139,14 @@ class StoredSearch:
     def run(self, edges: PinnedTable, until_step: int | None = None) -> None:
         """Go on from the last stored step, to `until_step` or until nobody new is found."""
         self._table.commit(self._start, "0")
-        done = len(self._table.deliveries()) - 1
-        progress = self.read().selectExpr(
-            f"count_if(distance = {done})", "max(found_in_run) FILTER (WHERE distance > 0)"
-        )
-        frontier_size, last_run = progress.first()
-        for step in steps(until_step, first=done + 1):
-            if frontier_size == 0:
-                break
-            known = advance(edges, self.read().drop("found_in_run"), step, frontier_size, {})
-            found = known.where(f"distance = {step}")
-            level = found.selectExpr("*", f"{(last_run or 0) + 1} AS found_in_run")
-            frontier_size = measure(level, partial(self._table.commit, delivery=str(step))).size
+        last_run = "coalesce(max(found_in_run) FILTER (WHERE distance > 0), 0)"
+        (run,) = self.read().selectExpr(f"{last_run} + 1").first()
+        running = Search(edges, self.read().drop("found_in_run"))
+        # The step that finds nobody is stored too, and marks the search as finished.
+        finished = str(running.step + 1) in self._table.deliveries()
+        while not finished and running.goes_on(until_step):
+            found = running.advance().selectExpr("*", f"{run} AS found_in_run")
+            self._table.commit(found, str(running.step))
 
 
 def bfs_resume(
@@ -185,8 +178,8 @@ def shortest_hero_path(
 ) -> DataFrame:
     """Show one shortest chain of named heroes, choosing the lowest id at every step back."""
     start = single_source(spark, source, f"{source:d}L AS previous")
-    with PinnedTable(distinct_edges(stored_adjacency(spark, data_dir)), "src") as edges:
-        reached = search(edges, start, max_steps, {"previous": "min(src)"}, target)
+    edges = distinct_edges(stored_adjacency(spark, data_dir))
+    reached = search(edges, start, max_steps, {"previous": "min(src)"}, target)
     chain, hero_id = [], target
     while source not in chain and (found := reached.where(f"hero_id = {hero_id:d}").collect()):
         chain.append(hero_id)
@@ -202,5 +195,5 @@ def shortest_path_counts(
 ) -> DataFrame:
     """Count the different shortest routes from one hero to everyone within reach."""
     start = single_source(spark, source, "1L AS paths", "0L AS predecessors")
-    with PinnedTable(distinct_edges(stored_adjacency(spark, data_dir)), "src") as edges:
-        return search(edges, start, max_steps, {"paths": "sum(paths)", "predecessors": "count(*)"})
+    edges = distinct_edges(stored_adjacency(spark, data_dir))
+    return search(edges, start, max_steps, {"paths": "sum(paths)", "predecessors": "count(*)"})

@@ -17,9 +17,9 @@ from tallyloom.operators.ratings import (
     movie_genres,
 )
 from tallyloom.operators.skew import balanced_join
-from tallyloom.sources.outputs import output_folder, publish
-from tallyloom.sources.ratings import read_ratings, read_spaced_ratings, write_ratings
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.outputs import output_folder, publish, publish_text
+from tallyloom.sources.ratings import rating_line, read_ratings, read_spaced_ratings
+from tallyloom.sources.scratch import checkpoint, measure
 from tallyloom.sources.tables import read_table, read_titles
 
 # The fewest ratings that a user of a published data set has.
@@ -224,14 +224,16 @@ def ratings_release(
 
     def renumber(rows: DataFrame, ids: DataFrame, entity: str) -> tuple[DataFrame, int]:
         key = f"{entity}_id"
-        index = RangeIndex(checkpoint(ids.select(key)), F.col(key))
+        ids, size, _ = measure(ids.select(key))
+        index = RangeIndex(ids, F.col(key), size)
         numbers = publish(index.numbered(f"{entity}_no"), output_dir, f"{entity}_map")
-        return balanced_join(rows, numbers, key, size=index.size), index.size
+        return balanced_join(rows, numbers, key, size=size), size
 
     kept, n_users = renumber(current, users, "user")
     kept, n_movies = renumber(kept, kept.select("movie_id").distinct(), "movie")
     release = checkpoint(kept.select("user_no", "movie_no", "rating", "rated_at", "line_no"))
-    write_ratings(release.orderBy("line_no").drop("line_no"), output_dir, "ratings")
+    line = rating_line("user_no", "movie_no", "rating", "rated_at")
+    publish_text(release.orderBy("line_no").select(line), output_dir, "ratings")
     totals = release.selectExpr(f"{n_users}L AS users", f"{n_movies}L AS movies", "count(*) ratings")
     publish(totals, output_dir, "counts")
     return release

@@ -15,10 +15,10 @@ from tallyloom.operators.similarity import (
     best_neighbours,
     neighbour_pairs,
 )
-from tallyloom.operators.skew import balanced_join
+from tallyloom.operators.skew import balanced_join, by_key, hot_keys
 from tallyloom.operators.splits import hold_out_first, with_folds
 from tallyloom.plans.similarity import rating_matrix
-from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.scratch import checkpoint, materialize, measure
 from tallyloom.sources.tables import read_table
 
 
@@ -27,6 +27,29 @@ def ordered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(current_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at"))
 
 
+def _neighbour_lists(
+    matrix: DataFrame, min_score: float, min_strength: int, neighbours: int, k: int
+) -> DataFrame:
+    """Each user's `k` best unseen movies, weighted by score times rating over their own movies."""
+    kept = best_neighbours(neighbour_pairs(matrix, min_score, min_strength), neighbours)
+    # Every movie with a neighbour also votes for itself, without a score. That vetoes it.
+    ballot = "stack(2, similar_id, score, if(place = 1, movie_id, NULL), NULL) AS (candidate, score)"
+    ballots, size, _ = measure(kept.selectExpr("movie_id", ballot).dropna(subset=["candidate"]))
+
+    def recommend(ratings: DataFrame) -> DataFrame:
+        votes = balanced_join(ratings, ballots, "movie_id", size=size)
+        candidates = votes.groupBy("user_id", "candidate").agg(
+            F.expr("sum(score * rating) AS weight"),
+            F.expr("count(*) AS sources"),
+            F.expr("any(score IS NULL) AS seen"),
+        )
+        order = [at_decimals(F.col("weight"), 6).desc(), "candidate"]
+        return top_k_per_group(candidates.where("NOT seen"), "user_id", order, k)
+
+    lists = by_key(matrix, "user_id", hot_keys(matrix, "user_id"), recommend)
+    return lists.selectExpr("user_id", "place", "candidate AS movie_id", "weight", "sources")
+
+
 def viewer_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -36,24 +59,28 @@ def viewer_recommendations(
     k: int = 10,
 ) -> DataFrame:
     """Recommend unseen movies to every user from the best neighbours of the movies they rated."""
-    matrix = rating_matrix(spark, data_dir)
-    kept = best_neighbours(neighbour_pairs(matrix, min_score, min_strength), neighbours)
-    votes = balanced_join(matrix, kept.select("movie_id", "similar_id", "score"), "movie_id")
-    # A rated movie enters the same aggregation as a vote without weight, which vetoes it.
-    candidates = (
-        votes.selectExpr("user_id", "similar_id AS movie_id", "score * rating AS vote")
-        .unionByName(matrix.drop("rating"), allowMissingColumns=True)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.expr("sum(vote) AS weight"),
-            F.expr("count(*) AS sources"),
-            F.expr("any(vote IS NULL) AS seen"),
-        )
-        .where("NOT seen")
+    return _neighbour_lists(rating_matrix(spark, data_dir), min_score, min_strength, neighbours, k)
+
+
+def holdout_neighbour_hits(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = MIN_SCORE,
+    min_strength: int = MIN_STRENGTH,
+    neighbours: int = 10,
+    k: int = 10,
+) -> DataFrame:
+    """Count each regular user's held-out movies among those that movie neighbours recommend.
+
+    The holdout and the columns are those of `holdout_popularity_hits`, so the two can be compared.
+    """
+    train, test = hold_out_first(ordered_ratings(spark, data_dir))
+    lists = _neighbour_lists(train.drop("line_no"), min_score, min_strength, neighbours, k)
+    return (
+        test.join(lists.hint("merge"), ["user_id", "movie_id"], "left")
+        .groupBy("user_id")
+        .agg(F.expr("int(count(place)) AS hits"), F.expr("min(place) AS first_hit"))
     )
-    order = [at_decimals(F.col("weight"), 6).desc(), "movie_id"]
-    best = top_k_per_group(candidates, "user_id", order, k)
-    return best.select("user_id", "place", "movie_id", "weight", "sources")
 
 
 def _fold_neighbours(
@@ -137,12 +164,12 @@ def holdout_popularity_hits(
     better-ranked movies that the user has already seen.
     """
     train, test = hold_out_first(ordered_ratings(spark, data_dir), held_out, min_ratings)
-    popularity = checkpoint(counts(train, "movie_id"))
-    chart = RangeIndex(popularity, F.expr("struct(-n AS rarity, movie_id)"))
+    popularity, size, _ = measure(counts(train, "movie_id"))
+    chart = RangeIndex(popularity, F.expr("struct(-n AS rarity, movie_id)"), size)
     ranks = checkpoint(chart.numbered("rank").drop("n"))
 
     def ranked(ratings: DataFrame) -> DataFrame:
-        return balanced_join(ratings, ranks, "movie_id", size=chart.size).select("user_id", "rank")
+        return balanced_join(ratings, ranks, "movie_id", size=size).select("user_id", "rank")
 
     targets = ranked(test).groupBy("user_id").agg(F.expr("collect_list(rank) AS targets"))
     seen = ranked(train).unionByName(test.select("user_id"), allowMissingColumns=True)

@@ -1,22 +1,39 @@
 """What the jobs of `recommend` return, in DuckDB's SQL."""
 
-from tallyloom.plans.common_sql import COSINE, CURRENT, FOLD, NEIGHBOURS
+from tallyloom.plans.common_sql import COSINE, CURRENT, FOLD, MATRIX_NEIGHBOURS, NEIGHBOURS
 
-VIEWER_RECOMMENDATIONS = f"""
-WITH {NEIGHBOURS},
+_HOLDOUT = f"""{CURRENT},
+marked AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS given,
+           given >= 20 AND row_number() OVER (PARTITION BY user_id ORDER BY line_no) <= 10 AS tested
+    FROM current
+)"""
+
+_LISTS = """
 candidates AS (
     SELECT user_id, similar_id AS movie_id, sum(score * rating) AS weight, count(*) AS sources
-    FROM current JOIN neighbours USING (movie_id)
+    FROM matrix JOIN neighbours USING (movie_id)
     WHERE place <= 10
     GROUP BY 1, 2
 )
 SELECT user_id, row_number() OVER (
            PARTITION BY user_id ORDER BY round(weight, 6) DESC, movie_id)::INT AS place,
        movie_id, weight, sources
-FROM candidates ANTI JOIN current USING (user_id, movie_id)
+FROM candidates ANTI JOIN matrix USING (user_id, movie_id)
 QUALIFY place <= 10
 """
 
+VIEWER_RECOMMENDATIONS = f"WITH {NEIGHBOURS}, {_LISTS}"
+
+HOLDOUT_NEIGHBOUR_HITS = f"""
+WITH {_HOLDOUT},
+lists AS (WITH matrix AS (FROM marked WHERE NOT tested), {MATRIX_NEIGHBOURS}, {_LISTS})
+SELECT user_id, count(place)::INT AS hits, min(place) AS first_hit
+FROM marked LEFT JOIN lists USING (user_id, movie_id)
+WHERE tested
+GROUP BY 1
+"""
+
 ITEM_BASED_CROSS_VALIDATION = f"""
 WITH {CURRENT},
 folded AS MATERIALIZED (SELECT *, {FOLD} AS fold FROM current),
@@ -47,12 +64,7 @@ GROUP BY 1
 """
 
 HOLDOUT_POPULARITY_HITS = f"""
-WITH {CURRENT},
-marked AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS given,
-           given >= 20 AND row_number() OVER (PARTITION BY user_id ORDER BY line_no) <= 10 AS tested
-    FROM current
-),
+WITH {_HOLDOUT},
 chart AS (
     SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank
     FROM marked WHERE NOT tested GROUP BY 1

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordinals import number_within
+from tallyloom.operators.ratings import HAS_IDS
 from tallyloom.operators.splits import split_label, with_folds, within_budget, write_splits
 from tallyloom.sources.outputs import output_folder
+from tallyloom.sources.ratings import read_ratings
 from tallyloom.sources.scratch import checkpoint, measure
 from tallyloom.sources.tables import read_table
 
@@ -96,3 +98,28 @@ def fold_summary(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFram
         )
         .orderBy("fold")
     )
+
+
+def split_files_audit(spark: SparkSession, splits_dir: str) -> DataFrame:
+    """Read written splits back, and count each one's test, training and leaked rows.
+
+    A test row has leaked if its training set holds a rating by the same user for the same movie,
+    as happens when repeated rows fall on both sides.
+    """
+    folder = r"/([^/]+)\.(test|base)/[^/]+$"
+    rows = read_ratings(spark, f"{splits_dir}/*.{{test,base}}").select(
+        "user_id",
+        "movie_id",
+        F.regexp_extract("_metadata.file_path", folder, 1).alias("name"),
+        (F.regexp_extract("_metadata.file_path", folder, 2) == "test").alias("is_test"),
+    )
+    return (
+        rows.groupBy("name", "user_id", "movie_id")
+        .agg(F.expr("count_if(is_test) AS tested"), F.expr("count_if(NOT is_test) AS trained"))
+        .groupBy("name")
+        .agg(
+            F.expr("sum(tested) AS test_rows"),
+            F.expr("sum(trained) AS train_rows"),
+            F.expr(f"sum(if(trained > 0 AND {HAS_IDS}, tested, 0)) AS leaked_rows"),
+        )
+    )

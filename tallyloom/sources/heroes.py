@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import tail, whitespace_fields
-from tallyloom.sources.lines import Parsed, read_lines, sift
+from tallyloom.sources.lines import Parsed, on_all_cores, read_lines, sift
 from tallyloom.sources.tables import SCHEMAS, read_table
 
 # One or more ids between spaces and tabs. The quantifiers are possessive, so that the JVM matches
@@ -30,7 +30,7 @@ def read_adjacency(spark: SparkSession, path: str) -> Parsed:
 
 def stored_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of a data folder's `hero_graph` table, parsed."""
-    return parse_adjacency(read_table(spark, data_dir, "hero_graph")).rows
+    return parse_adjacency(on_all_cores(read_table(spark, data_dir, "hero_graph"))).rows
 
 
 def read_hero_names(spark: SparkSession, path: str) -> DataFrame:

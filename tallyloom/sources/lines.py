@@ -30,6 +30,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(file_order().alias("line_no"), F.expr("value AS line"))
 
 
+def on_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread lines that are costly to parse if their files are too few to keep every core busy."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if 2 * lines.rdd.getNumPartitions() > cores else lines.repartition(cores)
+
+
 def sift(lines: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:
     """The lines that pass a test and those that do not; an undecided test counts as failed."""
     return lines.where(is_valid), lines.where(~is_valid.eqNullSafe(True))

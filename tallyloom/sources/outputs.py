@@ -15,3 +15,10 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_text(lines: DataFrame, output_dir: str, name: str) -> str:
+    """Write the `line` column to the folder `<output_dir>/<name>`. A rerun replaces it."""
+    path = f"{output_dir}/{name}"
+    lines.select("line").write.mode("overwrite").text(path)
+    return path

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-FOLDER = "movie_pairs"
+from tallyloom.sources.outputs import publish_text
 
 
 def write_pair_export(scores: DataFrame, output_dir: str) -> str:
@@ -10,10 +10,8 @@ def write_pair_export(scores: DataFrame, output_dir: str) -> str:
 
     Scores get as many digits as it takes to read the same number back.
     """
-    path = f"{output_dir}/{FOLDER}"
     line = "concat('((', movie1, ', ', movie2, '), (', score, ', ', num_pairs, '))')"
-    scores.selectExpr(line).write.mode("overwrite").text(path)
-    return path
+    return publish_text(scores.selectExpr(f"{line} AS line"), output_dir, "movie_pairs")
 
 
 def read_pair_export(spark: SparkSession, path: str) -> DataFrame:

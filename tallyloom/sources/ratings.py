@@ -37,9 +37,11 @@ def read_spaced_ratings(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_ratings(ratings: DataFrame, output_dir: str, name: str) -> None:
-    """Write all columns as tab-separated files in `<output_dir>/<name>`. A rerun replaces them."""
-    ratings.write.csv(f"{output_dir}/{name}", mode="overwrite", **FILE_OPTIONS)
+def rating_line(*columns: str) -> Column:
+    """The given columns as a `line` of a ratings file."""
+    null = F.lit(FILE_OPTIONS["nullValue"])
+    fields = [F.coalesce(F.col(column).cast("string"), null) for column in columns]
+    return F.concat_ws(FILE_OPTIONS["sep"], *fields).alias("line")
 
 
 def _feed_fault(line: Column) -> Column:

@@ -41,7 +41,7 @@ class SimilarMovies(StreamJob):
 
     def update(self, batch: DataFrame, name: str) -> None:
         arrived = materialize(rating_cells(batch))
-        stored = self._cells.read(only=arrived.select("user_id"))
+        stored = self._cells.read()
         is_own = F.col("movie_id") == self._movie_id
 
         def pair_up(own: DataFrame, others: DataFrame) -> DataFrame:
