@@ -21,7 +21,9 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     partners, size, _ = measure(counts(both_ways(links), "src"))
     for end in ("src", "dst"):
         links = balanced_join(links, partners.toDF(end, f"{end}_n"), end, size=size)
-    upward = links.selectExpr("if(src_n <= dst_n, src, dst) low", "if(src_n <= dst_n, dst, src) high")
+    upward = links.selectExpr(
+        "if(src_n <= dst_n, src, dst) AS low", "if(src_n <= dst_n, dst, src) AS high"
+    )
     lists = checkpoint(upward.groupBy("low").agg(F.expr("sort_array(collect_list(high)) above")))
     corners = lists.where("size(above) > 1").selectExpr("*", "explode(above) AS middle")
     closed = salted_join(corners, lists.toDF("middle", "beyond"), "middle").selectExpr(
@@ -60,11 +62,11 @@ def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) ->
     # proposing a candidate.
     share = f"{min_jaccard / (1 + min_jaccard) * (1 - 1e-9)!r}D"
     larger = members.where(f"rest >= {min_jaccard * (1 - 1e-9)!r}D * size")
-    smaller = members.where(f"rest >= {share} * 2 * size").toDF("small", "dst", "small_size", "left")
+    smaller = members.where(f"rest >= {share} * 2 * size")
     candidates = (
-        salted_join(larger, smaller, "dst")
+        salted_join(larger, smaller.toDF("small", "dst", "small_size", "small_rest"), "dst")
         .where("small_size < size OR (small_size = size AND small < src)")
-        .where(f"least(rest, left) >= {share} * (size + small_size)")
+        .where(f"least(rest, small_rest) >= {share} * (size + small_size)")
         .selectExpr("small", "src", "size + small_size AS sizes")
         .distinct()
     )

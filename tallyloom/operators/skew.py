@@ -82,7 +82,7 @@ def _copied(lookup: DataFrame, slices: Column) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on an integer key by shuffling, hot keys in slices: inner, left, left_semi or left_anti."""
+    """An inner, left, semi or anti join on an integer key that shuffles hot keys in slices."""
     slices = _slice_counts(rows, key)
     copies = _copied(lookup, slices).hint("merge")
     return _salted(rows, slices).join(copies, [key, "salt"], how).drop("salt")

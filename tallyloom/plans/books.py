@@ -67,7 +67,10 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) sketch"), F.expr("count(*) n"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) sketch", "sum(n) total")
+    # With a grouping key, tasks without input make no empty sketch, which Spark cannot serialise.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS total")
+    )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count >= 0.75D * total / {one_in}")

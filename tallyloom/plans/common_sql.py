@@ -19,7 +19,8 @@ CASE WHEN sum(a.rating::DOUBLE * a.rating) * sum(b.rating::DOUBLE * b.rating) >
 MATRIX_NEIGHBOURS = f"""
 neighbours AS (
     SELECT *, row_number() OVER (
-        PARTITION BY movie_id ORDER BY round(score, 9) DESC, strength DESC, similar_id)::INT AS place
+        PARTITION BY movie_id ORDER BY round(score, 9) DESC, strength DESC, similar_id
+    )::INT AS place
     FROM (
         SELECT a.movie_id, b.movie_id AS similar_id, {COSINE} AS score, count(*) AS strength
         FROM matrix a JOIN matrix b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
@@ -45,7 +46,8 @@ verdicts AS (
 feed AS (
     SELECT line_no, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS movie_id,
            TRY_CAST(f[3] AS DOUBLE) AS rating,
-           CASE WHEN regexp_full_match(f[4], '[0-9]{1,10}') THEN TRY_CAST(f[4] AS BIGINT) END AS rated_at
+           CASE WHEN regexp_full_match(f[4], '[0-9]{1,10}') THEN TRY_CAST(f[4] AS BIGINT) END
+               AS rated_at
     FROM verdicts WHERE status = 'ok'
 )"""
 

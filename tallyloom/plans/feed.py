@@ -16,7 +16,7 @@ _KEY = ["user_id", "movie_id"]
 def rating_feed_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw feed into the tables `feed_ratings` and `quarantine`; return each line's verdict."""
+    """Load the raw feed into `feed_ratings` and `quarantine`, with a verdict for every line."""
     output_dir = output_folder(spark, output_dir)
     feed = parse_feed(read_table(spark, data_dir, "rating_lines"))
     loaded = publish(feed.rows, output_dir, "feed_ratings").withColumn("status", F.lit("ok"))

@@ -35,7 +35,7 @@ def most_connected_hero(spark: SparkSession, graph_path: str, names_path: str) -
 
 
 def least_connected_heroes(spark: SparkSession, graph_path: str, names_path: str) -> DataFrame:
-    """List every name of the heroes tied at the fewest connections, from adjacency and name files."""
+    """Name all heroes tied at the fewest connections, from adjacency and name files."""
     loneliest = rows_at_minimum(checkpoint(hero_degree(spark, graph_path)), "connections")
     named = loneliest.join(read_hero_names(spark, names_path), "hero_id")
     return named.select("hero_id", "hero_name", "connections")
@@ -67,7 +67,7 @@ def hero_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def hero_graph_load(
     spark: SparkSession, graph_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn adjacency files into the tables `edges`, `heroes` and `rejected_lines`; return the edges."""
+    """Store adjacency files as `edges`, `heroes` and `rejected_lines`, and return the edges."""
     output_dir = output_folder(spark, output_dir)
     graph = read_adjacency(spark, graph_path)
     publish(graph.rejected, output_dir, "rejected_lines")

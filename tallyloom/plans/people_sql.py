@@ -2,8 +2,8 @@
 
 PEOPLE_PREVIEW = """
 SELECT row_number() OVER (
-    ORDER BY person_id, person_name NULLS FIRST, age NULLS FIRST, friends NULLS FIRST)::INT AS place,
-    person_id, person_name, age, friends
+    ORDER BY person_id, person_name NULLS FIRST, age NULLS FIRST, friends NULLS FIRST
+)::INT AS place, person_id, person_name, age, friends
 FROM people
 QUALIFY place <= 20
 """

@@ -234,6 +234,8 @@ def ratings_release(
     release = checkpoint(kept.select("user_no", "movie_no", "rating", "rated_at", "line_no"))
     line = rating_line("user_no", "movie_no", "rating", "rated_at")
     publish_text(release.orderBy("line_no").select(line), output_dir, "ratings")
-    totals = release.selectExpr(f"{n_users}L AS users", f"{n_movies}L AS movies", "count(*) ratings")
+    totals = release.selectExpr(
+        f"{n_users}L AS users", f"{n_movies}L AS movies", "count(*) AS ratings"
+    )
     publish(totals, output_dir, "counts")
     return release

@@ -33,8 +33,9 @@ def _neighbour_lists(
     """Each user's `k` best unseen movies, weighted by score times rating over their own movies."""
     kept = best_neighbours(neighbour_pairs(matrix, min_score, min_strength), neighbours)
     # Every movie with a neighbour also votes for itself, without a score. That vetoes it.
-    ballot = "stack(2, similar_id, score, if(place = 1, movie_id, NULL), NULL) AS (candidate, score)"
-    ballots, size, _ = measure(kept.selectExpr("movie_id", ballot).dropna(subset=["candidate"]))
+    ballot = "stack(2, similar_id, score, if(place = 1, movie_id, NULL), NULL)"
+    ballots = kept.selectExpr("movie_id", f"{ballot} AS (candidate, score)")
+    ballots, size, _ = measure(ballots.dropna(subset=["candidate"]))
 
     def recommend(ratings: DataFrame) -> DataFrame:
         votes = balanced_join(ratings, ballots, "movie_id", size=size)
@@ -99,7 +100,8 @@ def _fold_neighbours(
     scores = []
     for fold in numbers:
         score = cosine(F.col(f"sum_xy_{fold}"), F.col(f"sum_xx_{fold}"), F.col(f"sum_yy_{fold}"))
-        scores.append(F.when((score > min_score) & (F.col(f"strength_{fold}") > min_strength), score))
+        is_strong = F.col(f"strength_{fold}") > min_strength
+        scores.append(F.when(is_strong & (score > min_score), score))
     sums = supported_totals(cells, terms, min_strength)
     pairs = sums.select(*PAIR, F.array(*scores).alias("scores"))
     return materialize(pairs.where("array_max(scores) IS NOT NULL"))

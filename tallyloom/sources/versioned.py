@@ -93,10 +93,10 @@ class VersionedTable:
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the last layer that has the key. The first layer is not sorted."""
         snapshot, *change_sets = layers
-        tagged = [rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(change_sets[::-1])]
+        tagged = [rows.selectExpr("*", f"{i} AS layer") for i, rows in enumerate(change_sets)]
         changes = reduce(DataFrame.unionByName, tagged)
         unchanged = snapshot.join(changes, self._keys, "left_anti").select(snapshot.columns)
         if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy("age")
-            changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return unchanged.unionByName(changes.drop("age"))
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("layer"))
+            changes = changes.withColumn("layer", F.rank().over(newest_first)).where("layer = 1")
+        return unchanged.unionByName(changes.drop("layer"))

@@ -1,6 +1,6 @@
 """Running counts, held in Spark's state store. Each batch writes only the counts that changed."""
 
-from functools import cached_property
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +14,47 @@ from tallyloom.sources.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob
 
 
-class WordCounts(StreamJob):
-    """Keep word frequencies current as text files arrive."""
+class RunningCounts(StreamJob):
+    """A job whose source is a streaming aggregation and whose one table has the latest values."""
 
     output_mode = "update"
 
-    @cached_property
-    def _counts(self) -> VersionedTable:
-        return self.table("word_counts", "word string, n bigint", ["word"])
+    @property
+    @abstractmethod
+    def results(self) -> VersionedTable:
+        """The result table."""
 
-    def source(self) -> DataFrame:
-        return counts(word_occurrences(self.lines()), "word")
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The table's changed rows, given the aggregates that a batch has changed."""
+        return batch
 
     def update(self, batch: DataFrame, name: str) -> None:
-        self._counts.commit(batch, name)
+        if name in self.results.deliveries():
+            # The table has this batch already, but the state store advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.results.commit(self.changes(batch), name)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self.results.read()
 
 
-class DailyMovieCounts(StreamJob):
-    """Count and average each movie's ratings per UTC day of event time as feed files arrive."""
+class WordCounts(RunningCounts):
+    """Keep word frequencies current as text files arrive."""
 
-    output_mode = "update"
+    @property
+    def results(self) -> VersionedTable:
+        return self.table("word_counts", "word string, n bigint", ["word"])
+
+    def source(self) -> DataFrame:
+        return counts(word_occurrences(self.lines()), "word")
 
-    @cached_property
-    def _days(self) -> VersionedTable:
+
+class DailyMovieCounts(RunningCounts):
+    """Count and average each movie's ratings per UTC day of event time as feed files arrive."""
+
+    @property
+    def results(self) -> VersionedTable:
         schema = "rated_on date, movie_id bigint, n bigint, mean_rating double"
         return self.table("daily_counts", schema, ["rated_on", "movie_id"])
 
@@ -51,18 +66,10 @@ class DailyMovieCounts(StreamJob):
             .agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
         )
 
-    def update(self, batch: DataFrame, name: str) -> None:
-        self._days.commit(batch, name)
-
-    def result(self) -> DataFrame:
-        return self._days.read()
 
-
-class PopularMovies(StreamJob):
+class PopularMovies(RunningCounts):
     """Keep a titled chart of the most-rated movies current as ratings files arrive."""
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -75,19 +82,21 @@ class PopularMovies(StreamJob):
         super().__init__(spark, inbox, output_dir, max_files)
         self._titles = read_titles(spark, data_dir)
         self._k = k
-        schema = "place int, movie_id bigint, title string, n bigint"
-        self._chart = self.table("chart", schema, ["place"])
+
+    @property
+    def results(self) -> VersionedTable:
+        return self.table("chart", "place int, movie_id bigint, title string, n bigint", ["place"])
 
     def source(self) -> DataFrame:
         arriving = self.reader().csv(self.inbox, ratings.FILE_SCHEMA, **ratings.FILE_OPTIONS)
         return counts(arriving.dropna(subset=["movie_id"]), "movie_id")
 
-    def update(self, batch: DataFrame, name: str) -> None:
+    def changes(self, batch: DataFrame) -> DataFrame:
         # Counts only grow, so a movie can enter the chart only in a batch that rates it.
-        contenders = batch.unionByName(self._chart.read().select("movie_id", "n"))
+        contenders = batch.unionByName(self.results.read().select("movie_id", "n"))
         standings = contenders.groupBy("movie_id").agg(F.expr("max(n) AS n"))
         chart = top_k(standings, [F.desc("n"), "movie_id"], self._k)
-        self._chart.commit(labelled(chart, self._titles, "movie_id", self._k), name)
+        return labelled(chart, self._titles, "movie_id", self._k)
 
     def result(self) -> DataFrame:
-        return self._chart.read().orderBy("place")
+        return super().result().orderBy("place")

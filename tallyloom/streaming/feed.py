@@ -22,7 +22,8 @@ class FeedIngest(StreamJob):
 
     @cached_property
     def _events(self) -> VersionedTable:
-        return self.table("events", "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+        schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+        return self.table("events", schema)
 
     @cached_property
     def _rejected(self) -> VersionedTable:
@@ -88,7 +89,8 @@ class RatingSessions(StreamJob):
         ratings = parse_feed(in_file_order(batch)).rows
         arrived = materialize(session_pieces(ratings, SESSION_GAP_SECONDS))
         stored = self._sessions.read(only=arrived.select("user_id"))
-        self._sessions.commit(merge_sessions(arrived.unionByName(stored), SESSION_GAP_SECONDS), name)
+        sessions = merge_sessions(arrived.unionByName(stored), SESSION_GAP_SECONDS)
+        self._sessions.commit(sessions, name)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -32,7 +32,8 @@ class HeroDegree(StreamJob):
             arrived.join(self._edges.read(only=arrived), ["src", "dst"], "left_anti")
         )
         connections = batch.selectExpr("hero_id", "size(neighbours) connections", "0 partners")
-        add_to(self._degrees, connections.union(new_edges.selectExpr("src", "0", "1")), "hero_id", name)
+        partners = new_edges.selectExpr("src AS hero_id", "0 AS connections", "1 AS partners")
+        add_to(self._degrees, connections.unionByName(partners), "hero_id", name)
         self._edges.commit(new_edges, name)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from tallyloom.sources.tables import SCHEMAS, table_path
 
@@ -49,3 +50,19 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> int:
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
     return len(expected)
+
+
+def jobs_with_sql(*modules) -> list:
+    """Test cases of (job, statement) from pairs of modules. A statement is named after its job."""
+    return [
+        pytest.param(job, getattr(statements, name.upper()), id=name)
+        for jobs, statements in modules
+        for name, job in vars(jobs).items()
+        if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
+    ]
+
+
+def text_lines(folder) -> list[str]:
+    """The lines of a folder's part files, in the order of their names."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
