@@ -25,6 +25,12 @@ def whitespace_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
+def double_colon_fields(line: Column, limit: int) -> Column:
+    """A line split at `::` from the left into at most `limit` fields."""
+    # The JVM compiles a pattern for every row unless the separator is a single character.
+    return F.split(F.replace(line, F.lit("::"), F.lit("\n")), "\n", limit)
+
+
 def tail(values: Column) -> Column:
     """An array without its first element."""
     return F.slice(values, 2, F.size(values))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import edge_blocks
 from tallyloom.operators.graph import both_ways, links
-from tallyloom.operators.skew import PinnedTable, balanced_join
+from tallyloom.operators.skew import PinnedTable, balanced_join, balanced_joins
 from tallyloom.sources.scratch import Measured, checkpoint, materialize, measure
 
 # Send the block functions along with each task, so that executors need not have this package.
@@ -25,9 +25,9 @@ def _leaders(edges: DataFrame, seed: int) -> Measured:
 
 def _contract(edges: DataFrame, leaders: Measured) -> DataFrame:
     """The links between the leaders of the edges' ends."""
-    for end in ("src", "dst"):
-        edges = balanced_join(edges, leaders.rows.toDF(end, f"new_{end}"), end, size=leaders.size)
-    return links(edges.selectExpr("new_src AS src", "new_dst AS dst"))
+    lookups = {end: leaders.rows.toDF(end, f"new_{end}") for end in ("src", "dst")}
+    relabelled = balanced_joins(edges, lookups, size=leaders.size)
+    return links(relabelled.selectExpr("new_src AS src", "new_dst AS dst"))
 
 
 def _named_groups(members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.graph import both_ways
 from tallyloom.operators.ordinals import number_within
 from tallyloom.operators.ranking import counts
-from tallyloom.operators.skew import balanced_join, salted_join
+from tallyloom.operators.skew import balanced_join, balanced_joins, hot_keys, salted_join
 from tallyloom.sources.scratch import checkpoint, measure
 
 
@@ -19,16 +19,15 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links)
     partners, size, _ = measure(counts(both_ways(links), "src"))
-    for end in ("src", "dst"):
-        links = balanced_join(links, partners.toDF(end, f"{end}_n"), end, size=size)
-    upward = links.selectExpr(
+    lookups = {end: partners.toDF(end, f"{end}_n") for end in ("src", "dst")}
+    upward = balanced_joins(links, lookups, size=size).selectExpr(
         "if(src_n <= dst_n, src, dst) AS low", "if(src_n <= dst_n, dst, src) AS high"
     )
     lists = checkpoint(upward.groupBy("low").agg(F.expr("sort_array(collect_list(high)) above")))
     corners = lists.where("size(above) > 1").selectExpr("*", "explode(above) AS middle")
-    closed = salted_join(corners, lists.toDF("middle", "beyond"), "middle").selectExpr(
-        "low", "middle", "explode(array_intersect(above, beyond)) AS top"
-    )
+    onward = lists.toDF("middle", "beyond")
+    both = salted_join(corners, onward, "middle", hot_keys(corners, "middle"))
+    closed = both.selectExpr("low", "middle", "explode(array_intersect(above, beyond)) AS top")
     return (
         closed.selectExpr("explode(array(low, middle, top)) hero_id", "0L AS n", "1 AS triangle")
         .union(partners.selectExpr("src", "n", "0"))
@@ -37,6 +36,36 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     )
 
 
+def _rarest_first(edges: DataFrame, min_size: int) -> DataFrame:
+    """The members of each large enough circle, with its `size` and the `rest` from that one on."""
+    sizes = counts(edges, "src").where(F.col("n") >= min_size).toDF("src", "size")
+    members = balanced_joins(edges, {"src": sizes, "dst": counts(edges, "dst")})
+    ranked = checkpoint(members.selectExpr("src", "dst", "size", "struct(n, dst) AS rarity"))
+    return number_within(ranked, "src", "rarity", "place").selectExpr(
+        "src", "dst", "size", "size - place + 1 AS rest"
+    )
+
+
+def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The circles `small` and `src` that share an early enough member, and their summed `sizes`."""
+    # Slightly low, so that rounding errs toward proposing a candidate.
+    threshold = min_jaccard * (1 - 1e-9)
+    # Two circles must share this part of their summed sizes. If a member is the first that they
+    # share, its `rest` in each is the most that they can.
+    part = f"{threshold / (1 + threshold)!r}D"
+    larger = members.where(f"rest >= {threshold!r}D * size")
+    smaller = members.where(f"rest >= {part} * 2 * size").selectExpr(
+        "src AS small", "dst", "size AS small_size", "rest AS small_rest"
+    )
+    return (
+        salted_join(larger, smaller, "dst", hot_keys(larger, "dst"))
+        .where("small_size < size OR (small_size = size AND small < src)")
+        .where(f"least(rest, small_rest) >= {part} * (size + small_size)")
+        .selectExpr("small", "src", "size + small_size AS sizes")
+        .distinct()
+    )
+
+
 def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
     """hero1 < hero2 and `jaccard` for all circles of `min_size` or more that overlap enough.
 
@@ -48,31 +77,11 @@ def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) ->
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must lie above 0 and be at most 1")
-    edges = checkpoint(edges)
-    sizes = counts(edges, "src").where(F.col("n") >= min_size).toDF("src", "size")
-    members = balanced_join(balanced_join(edges, sizes, "src"), counts(edges, "dst"), "dst")
-    by_rarity = checkpoint(members.selectExpr("src", "dst", "size", "struct(n, dst) AS rarity"))
-    members = checkpoint(
-        number_within(by_rarity, "src", "rarity", "place").selectExpr(
-            "src", "dst", "size", "size - place + 1 AS rest"
-        )
-    )
-
-    # `rest` bounds the overlap if this member is the first shared one. The slack errs toward
-    # proposing a candidate.
-    share = f"{min_jaccard / (1 + min_jaccard) * (1 - 1e-9)!r}D"
-    larger = members.where(f"rest >= {min_jaccard * (1 - 1e-9)!r}D * size")
-    smaller = members.where(f"rest >= {share} * 2 * size")
-    candidates = (
-        salted_join(larger, smaller.toDF("small", "dst", "small_size", "small_rest"), "dst")
-        .where("small_size < size OR (small_size = size AND small < src)")
-        .where(f"least(rest, small_rest) >= {share} * (size + small_size)")
-        .selectExpr("small", "src", "size + small_size AS sizes")
-        .distinct()
-    )
+    members, size, _ = measure(_rarest_first(checkpoint(edges), min_size))
+    candidates = checkpoint(_candidates(members, min_jaccard))
     circles = members.select("src", "dst")
     return (
-        balanced_join(checkpoint(candidates), circles.toDF("small", "dst"), "small")
+        balanced_join(candidates, circles.toDF("small", "dst"), "small", size=size)
         .join(circles.hint("merge"), ["src", "dst"], "left_semi")
         .groupBy("small", "src", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS jaccard"))

@@ -10,8 +10,8 @@ from tallyloom.functions.numeric import at_decimals, cosine
 from tallyloom.operators.cooccurrence import PAIR, SelfProduct, both_directions, supported_totals
 from tallyloom.operators.ranking import add_up, top_k_per_group
 from tallyloom.operators.ratings import HAS_IDS
-from tallyloom.operators.skew import balanced_join
-from tallyloom.sources.scratch import checkpoint
+from tallyloom.operators.skew import balanced_join, fits_broadcast
+from tallyloom.sources.scratch import checkpoint, measure
 
 # Two movies are neighbours when their score and their number of common ratings exceed these.
 MIN_SCORE = 0.97
@@ -58,10 +58,15 @@ def best_first(tie_breaker: str) -> list[Column]:
     return [at_decimals(F.col("score"), 9).desc(), F.desc("strength"), F.asc(tie_breaker)]
 
 
+def single_cells(ratings: DataFrame) -> DataFrame:
+    """Each raw rating as a cell of its own."""
+    moments = [f"{term} AS {name}" for name, term in MOMENTS.items()]
+    return ratings.where(HAS_IDS).selectExpr("user_id", "movie_id", *moments)
+
+
 def rating_cells(ratings: DataFrame) -> DataFrame:
-    """Fold raw ratings into cells, so that repeated rows never multiply the work."""
-    sums = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()]
-    return ratings.where(HAS_IDS).groupBy("user_id", "movie_id").agg(*sums)
+    """Raw ratings folded into one cell per user and movie, so that repeats never multiply work."""
+    return add_up(single_cells(ratings), "user_id", "movie_id")
 
 
 def pair_scores(ratings: DataFrame) -> DataFrame:
@@ -96,17 +101,20 @@ def sums_against(anchor: DataFrame, others: DataFrame, shared: str, compared: st
     `anchor` holds the cells of one movie (`shared` is user_id and `compared` is movie_id) or of
     one user (the reverse). The work is linear in the cells.
     """
-    first = anchor.selectExpr(shared, *(f"{name} AS {name}1" for name in MOMENTS))
-    second = others.selectExpr(shared, compared, *(f"{name} AS {name}2" for name in MOMENTS))
+    first, size, _ = measure(anchor.selectExpr(shared, *(f"{m} AS {m}1" for m in MOMENTS)))
+    if not fits_broadcast(size, len(first.columns)):
+        # The others have to be shuffled after all, so fold their repeats first.
+        others = checkpoint(add_up(others, shared, compared))
+    second = others.selectExpr(shared, compared, *(f"{m} AS {m}2" for m in MOMENTS))
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in MOMENT_TERMS.items()]
-    return balanced_join(second, first, shared).groupBy(compared).agg(*sums)
+    return balanced_join(second, first, shared, size=size).groupBy(compared).agg(*sums)
 
 
 def scores_against_movie(ratings: DataFrame, movie_id: int) -> DataFrame:
     """movie_id, score and strength of every movie that shares a rater with the given one."""
-    cells = checkpoint(rating_cells(ratings))
     is_anchor = F.col("movie_id") == movie_id
-    sums = sums_against(cells.where(is_anchor), cells.where(~is_anchor), "user_id", "movie_id")
+    anchor, others = rating_cells(ratings.where(is_anchor)), single_cells(ratings.where(~is_anchor))
+    sums = sums_against(anchor, others, "user_id", "movie_id")
     return sums.select("movie_id", score(), "strength")
 
 

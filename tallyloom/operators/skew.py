@@ -5,7 +5,7 @@ counted and found small is broadcast, so the large side does not move at all. Ot
 are shuffled, with every hot key cut into slices and its lookup rows copied to each slice.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,25 +67,49 @@ def fits_broadcast(size: int, values_per_row: int) -> bool:
     return size * values_per_row <= BROADCAST_VALUES
 
 
-def _slice_counts(rows: DataFrame, key: str) -> Column:
-    slices = long_map(hot_keys(rows, key))
-    return F.coalesce(F.try_element_at(slices, F.col(key).cast("bigint")), F.lit(1))
+def _slices(key: str, hot: Mapping[int, int]) -> Column:
+    return F.coalesce(F.try_element_at(long_map(hot), F.col(key).cast("bigint")), F.lit(1))
 
 
-def _salted(rows: DataFrame, slices: Column) -> DataFrame:
+def _salted(rows: DataFrame, key: str, hot: Mapping[int, int]) -> DataFrame:
     # The salt depends on the row alone, so a retried task sends each row to the same place.
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), slices))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), _slices(key, hot)))
 
 
-def _copied(lookup: DataFrame, slices: Column) -> DataFrame:
-    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+def _copied(lookup: DataFrame, key: str, hot: Mapping[int, int]) -> DataFrame:
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _slices(key, hot) - 1)))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on an integer key that shuffles hot keys in slices."""
-    slices = _slice_counts(rows, key)
-    copies = _copied(lookup, slices).hint("merge")
-    return _salted(rows, slices).join(copies, [key, "salt"], how).drop("salt")
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[int, int], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that shuffles both sides, the `hot` keys in slices."""
+    if not hot:
+        return rows.join(lookup.hint("merge"), key, how)
+    copies = _copied(lookup, key, hot).hint("merge")
+    return _salted(rows, key, hot).join(copies, [key, "salt"], how).drop("salt")
+
+
+def balanced_joins(
+    rows: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    how: str = "inner",
+    size: int | None = None,
+    values_per_row: int | None = None,
+) -> DataFrame:
+    """Join a lookup to each of the named integer columns: broadcast if small enough, else salted.
+
+    Each lookup is checkpointed and counted, unless `size` already gives a bound on their rows. Give
+    `values_per_row` when they hold arrays.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        lookup, bound, *_ = measure(lookup) if size is None else (lookup, size)
+        if fits_broadcast(bound, values_per_row or len(lookup.columns)):
+            joined = joined.join(F.broadcast(lookup), key, how)
+        else:
+            joined = salted_join(joined, lookup, key, hot_keys(rows, key), how)
+    return joined
 
 
 def balanced_join(
@@ -96,16 +120,8 @@ def balanced_join(
     size: int | None = None,
     values_per_row: int | None = None,
 ) -> DataFrame:
-    """A broadcast join if the lookup is small enough, else a salted one.
-
-    The lookup is checkpointed and counted, unless `size` already gives a bound on its rows. Give
-    `values_per_row` when it holds arrays.
-    """
-    if size is None:
-        lookup, size, _ = measure(lookup)
-    if fits_broadcast(size, values_per_row or len(lookup.columns)):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    """`balanced_joins` for a single lookup."""
+    return balanced_joins(rows, {key: lookup}, how, size, values_per_row)
 
 
 class PinnedTable:
@@ -129,9 +145,9 @@ class PinnedTable:
         """The inner join with a table of numbers that has at most `size` rows."""
         if fits_broadcast(size, values_per_row or len(other.columns)):
             return self._cached.join(F.broadcast(other), self._key).drop("salt")
-        if self._slices is None:
+        if self._hot is None:
             self._partition()
-        copies = _copied(other, self._slices).hint("merge")
+        copies = _copied(other, self._key, self._hot).hint("merge")
         return self._cached.join(copies, [self._key, "salt"]).drop("salt")
 
     def replace(self, rows: DataFrame) -> None:
@@ -143,13 +159,13 @@ class PinnedTable:
     def _pin(self, rows: DataFrame) -> None:
         self.rows = checkpoint(rows)
         self._cached = self.rows.persist()
-        self._slices = None
+        self._hot = None
 
     def _partition(self) -> None:
-        self._slices = _slice_counts(self.rows, self._key)
+        self._hot = hot_keys(self.rows, self._key)
         self._cached.unpersist()
         self._cached = (
-            _salted(self.rows, self._slices)
+            _salted(self.rows, self._key, self._hot)
             .repartition(shuffle_width(self.rows.sparkSession), self._key, "salt")
             .sortWithinPartitions(self._key, "salt")
             .persist()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import latest
 from tallyloom.sources.outputs import output_folder, publish
-from tallyloom.sources.ratings import parse_feed
+from tallyloom.sources.ratings import stored_feed
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.versioned import VersionedTable
@@ -18,7 +18,7 @@ def rating_feed_load(
 ) -> DataFrame:
     """Load the raw feed into `feed_ratings` and `quarantine`, with a verdict for every line."""
     output_dir = output_folder(spark, output_dir)
-    feed = parse_feed(read_table(spark, data_dir, "rating_lines"))
+    feed = stored_feed(spark, data_dir)
     loaded = publish(feed.rows, output_dir, "feed_ratings").withColumn("status", F.lit("ok"))
     refused = publish(feed.rejected, output_dir, "quarantine")
     verdicts = loaded.unionByName(refused, allowMissingColumns=True)
@@ -91,7 +91,7 @@ def ratings_upsert(
     output_dir = output_folder(spark, output_dir)
     standing = StandingRatings(spark, f"{output_dir}/standing_ratings")
     standing.load(read_table(spark, data_dir, "ratings"))
-    feed = parse_feed(read_table(spark, data_dir, "rating_lines"))
+    feed = stored_feed(spark, data_dir)
     rejected = VersionedTable(spark, f"{output_dir}/rejected_lines", feed.rejected.schema.toDDL())
     rejected.commit(feed.rejected, delivery)
     standing.apply(standing.changes(feed.rows), delivery)

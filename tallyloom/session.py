@@ -23,3 +23,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, work: float, per_task: int, max_widths: int = 1) -> int:
+    """Tasks enough for a known amount of work, up to a multiple of the session's shuffle width."""
+    return min(max_widths * shuffle_width(spark), int(work / per_task) + 1)

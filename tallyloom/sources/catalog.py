@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.fields import ID
+from tallyloom.functions.fields import ID, double_colon_fields
 from tallyloom.functions.text import ascii_only
 from tallyloom.sources.lines import Parsed, sift
 from tallyloom.sources.tables import SCHEMAS
@@ -45,7 +45,7 @@ def parse_titles(lines: DataFrame) -> Parsed:
     """Parse `movie::title::...` lines into line_no, movie_id and title, dropping all non-ASCII."""
     text = ascii_only(F.col("line"))
     valid, rejected = sift(lines, text.rlike(rf"\A{ID}::"))
-    fields = F.split(text, "::", 3)
+    fields = double_colon_fields(text, 3)
     rows = valid.select(
         "line_no",
         F.get(fields, 0).try_cast("bigint").alias("movie_id"),

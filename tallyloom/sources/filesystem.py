@@ -22,6 +22,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def move_if_present(spark: SparkSession, path: str, destination: str) -> None:
+    """Move a file or folder, if there is one, to a new path on the same store."""
+    store, location = _locate(spark, path)
+    if store.exists(location):
+        _, target = _locate(spark, destination)
+        if not (store.mkdirs(target.getParent()) and store.rename(location, target)):
+            raise OSError(f"could not move {path} to {destination}")
+
+
 def discard_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application just wrote removed when the application ends."""
     store, location = _locate(spark, folder)

@@ -1,7 +1,14 @@
-"""The folder into which a job writes its tables and files."""
+"""The folder into which a job writes its tables and files.
+
+A rerun replaces an output but destroys nothing: what stood at its path is kept in `_superseded`.
+"""
+
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.filesystem import move_if_present
 from tallyloom.sources.scratch import new_folder
 
 
@@ -10,15 +17,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write the Parquet table `<output_dir>/<name>` and read it back. A rerun replaces it."""
+def _vacant_path(spark: SparkSession, output_dir: str, name: str) -> str:
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    move_if_present(spark, path, f"{output_dir}/_superseded/{name}/{version}")
+    return path
+
+
+def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write the Parquet table `<output_dir>/<name>` and read it back."""
+    path = _vacant_path(rows.sparkSession, output_dir, name)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_text(lines: DataFrame, output_dir: str, name: str) -> str:
-    """Write the `line` column to the folder `<output_dir>/<name>`. A rerun replaces it."""
-    path = f"{output_dir}/{name}"
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the `line` column to the folder `<output_dir>/<name>` and return its path."""
+    path = _vacant_path(lines.sparkSession, output_dir, name)
+    lines.select("line").write.text(path)
     return path

@@ -7,17 +7,18 @@ from tallyloom.functions.fields import (
     DECIMAL,
     ID,
     UNIX_SECONDS,
+    double_colon_fields,
     fits,
     parse_long,
     whitespace_fields,
 )
-from tallyloom.sources.lines import Parsed, sift
+from tallyloom.sources.lines import Parsed, on_all_cores, sift
+from tallyloom.sources.tables import read_table
 
 FILE_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 # A null is spelled out, so that the files also suit readers that split at runs of white space.
 FILE_OPTIONS = {"sep": "\t", "nullValue": "\\N"}
 
-FEED_SEPARATOR = "::"
 FEED_LINE = rf"\A{ID}::{ID}::{DECIMAL}(?:::|\z)"
 
 
@@ -45,7 +46,7 @@ def rating_line(*columns: str) -> Column:
 
 
 def _feed_fault(line: Column) -> Column:
-    fields = F.split(line, FEED_SEPARATOR, 4)
+    fields = double_colon_fields(line, 4)
     return (
         F.when(line.isNull() | (F.trim(line) == ""), "blank")
         .when(F.size(fields) < 3, "too_few_fields")
@@ -62,12 +63,16 @@ def parse_feed(lines: DataFrame) -> Parsed:
     """
     line = F.col("line")
     valid, rejected = sift(lines, line.rlike(FEED_LINE))
-    fields = F.split(line, FEED_SEPARATOR, 5)
-    rows = valid.select(
+    rows = valid.select("line_no", double_colon_fields(line, 5).alias("fields")).select(
         "line_no",
-        F.get(fields, 0).try_cast("bigint").alias("user_id"),
-        F.get(fields, 1).try_cast("bigint").alias("movie_id"),
-        F.get(fields, 2).try_cast("double").alias("rating"),
-        parse_long(F.get(fields, 3), UNIX_SECONDS).alias("rated_at"),
+        F.expr("try_cast(get(fields, 0) AS bigint) AS user_id"),
+        F.expr("try_cast(get(fields, 1) AS bigint) AS movie_id"),
+        F.expr("try_cast(get(fields, 2) AS double) AS rating"),
+        parse_long(F.get("fields", 3), UNIX_SECONDS).alias("rated_at"),
     )
     return Parsed(rows, rejected.withColumn("status", _feed_fault(line)))
+
+
+def stored_feed(spark: SparkSession, data_dir: str) -> Parsed:
+    """A data folder's `rating_lines` table, parsed."""
+    return parse_feed(on_all_cores(read_table(spark, data_dir, "rating_lines")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyloom.sources import versioned
+from tallyloom.sources.outputs import publish
 from tallyloom.sources.scratch import materialize, shared_folder
 from tallyloom.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
@@ -37,6 +38,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_publishing_again_replaces_the_table_and_keeps_the_old_one(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    assert publish(spark.range(2), str(tmp_path), "numbers").count() == 2
+    (earlier,) = (tmp_path / "_superseded" / "numbers").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 def test_a_repeated_delivery_is_ignored(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert table.read().count() == 0
