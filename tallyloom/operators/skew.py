@@ -104,7 +104,9 @@ def balanced_joins(
     """
     joined = rows
     for key, lookup in lookups.items():
-        lookup, bound, *_ = measure(lookup) if size is None else (lookup, size)
+        bound = size
+        if size is None:
+            lookup, bound, _ = measure(lookup)
         if fits_broadcast(bound, values_per_row or len(lookup.columns)):
             joined = joined.join(F.broadcast(lookup), key, how)
         else:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph import distinct_edges, preferred_names
+from tallyloom.operators.graph import distinct_edges, edge_entries, preferred_names
+from tallyloom.operators.ranking import add_up, counts
 from tallyloom.operators.skew import PinnedTable
 from tallyloom.operators.traversal import Search, search, single_source
 from tallyloom.sources.heroes import read_adjacency, stored_adjacency
@@ -93,11 +94,14 @@ def degrees_of_separation(
     """
     graph = read_adjacency(spark, graph_path)
     publish(graph.rejected, output_folder(spark, output_dir), "rejected_lines")
-    return search_log(graph.rows, source, target, max_steps).selectExpr(
+    entering = edge_entries(graph.rows).where(F.col("dst") == target)
+    expanded = _distances(graph.rows, source, max_steps, target).where(f"distance < {max_steps:d}")
+    hits = counts(entering, F.expr("src AS hero_id")).join(expanded, "hero_id")
+    return add_up(hits.drop("hero_id"), "distance").selectExpr(
         f"{source:d}L AS source_id",
         f"{target:d}L AS target_id",
-        "min(iteration) FILTER (WHERE hits > 0) AS degrees",
-        "coalesce(sum(hits), 0) AS hits",
+        "min(distance) + 1 AS degrees",
+        "coalesce(min_by(n, distance), 0) AS hits",
     )
 
 

@@ -125,7 +125,7 @@ def item_based_cross_validation(
         named_struct('movie_id', movie1, 'fold', fold1, 'rating', rating1, 'evidence', rating2),
         named_struct('movie_id', movie2, 'fold', fold2, 'rating', rating2, 'evidence', rating1))"""
     predictions = (
-        cell_pairs_among(cells, neighbours)
+        cell_pairs_among(cells, neighbours, values_per_row=folds + 2)
         .where("fold1 != fold2")
         .selectExpr("user_id", "scores", f"inline({either_way})")
         .selectExpr("* EXCEPT (scores)", "scores[fold - 1] AS score")

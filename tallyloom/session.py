@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs leave a checkpoint per step; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Running counts have a key for every word or movie; keep them off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a call site costs several JVM calls for every Column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,35 +3,28 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    store, location = _locate(spark, folder)
-    if not store.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with a prefix; none if it does not exist."""
+    store, pattern = locate(spark, f"{folder}/{prefix}*")
+    return sorted(status.getPath().getName() for status in store.globStatus(pattern) or ())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location, False).close()
 
 
 def move_if_present(spark: SparkSession, path: str, destination: str) -> None:
     """Move a file or folder, if there is one, to a new path on the same store."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     if store.exists(location):
-        _, target = _locate(spark, destination)
+        _, target = locate(spark, destination)
         if not (store.mkdirs(target.getParent()) and store.rename(location, target)):
             raise OSError(f"could not move {path} to {destination}")
-
-
-def discard_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this application just wrote removed when the application ends."""
-    store, location = _locate(spark, folder)
-    store.deleteOnExit(location)

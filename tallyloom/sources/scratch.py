@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.filesystem import discard_at_exit
+from tallyloom.sources.filesystem import locate
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +40,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the tables materialized inside the block last only until it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into a scratch Parquet table.
+    """Compute `rows` now into a new scratch table that lasts as long as the application or scope.
 
     This costs a little more than `checkpoint`, but readers can prune columns and the optimizer
     sees the true size instead of an estimate.
@@ -44,7 +57,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
-    discard_at_exit(spark, folder)
+    store, own_folder = locate(spark, folder)
+    if scope := _scope.get():
+        scope.callback(store.delete, own_folder, True)
+    else:
+        store.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -56,7 +73,9 @@ class Measured(NamedTuple):
     metrics: dict
 
 
-def measure(rows: DataFrame, save=checkpoint, **metrics: Column) -> Measured:
+def measure(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> Measured:
     """Save `rows` with `save`, taking their number and the named aggregates in the same pass."""
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]

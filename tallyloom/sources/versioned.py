@@ -11,17 +11,32 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.filesystem import child_names, create_marker
 
-# The most change sets that a reader of a keyed table has to lay over the last snapshot.
-MAX_CHANGE_SETS = 8
+# Every 8th delivery is written together with the 7 before it, every 64th with the 63 before it,
+# and so on. Both the folders to read and the rewrites of a row then grow only logarithmically.
+FOLD_EVERY = 8
 
 
 class _Commit(NamedTuple):
-    number: str
-    kind: str
+    """A folder that holds the rows of one delivery and of the `span` - 1 deliveries before it."""
+
+    span: int
     folder: str
     delivery: str
 
 
+def _span(number: int) -> int:
+    return 1 if number % FOLD_EVERY else FOLD_EVERY * _span(number // FOLD_EVERY)
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one has taken in, oldest first."""
+    live, end = [], len(commits)
+    while end > 0:
+        live.insert(0, commits[end - 1])
+        end -= live[0].span
+    return live
+
+
 class VersionedTable:
     """A table that one writer changes by named deliveries.
 
@@ -29,9 +44,8 @@ class VersionedTable:
     a stopped write leaves the table as it was, and a delivery that comes again is recognised by
     its name. Nothing is overwritten or removed.
 
-    Without `keys`, a delivery's rows are appended. With `keys`, they replace all earlier rows of
-    the same keys. Only the changed rows are written, and every few deliveries they are folded into
-    a new snapshot.
+    Without `keys`, a delivery's rows are appended. With `keys`, which must not be null, they
+    replace all earlier rows of the same keys. Either way a delivery holds only what it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
@@ -39,64 +53,62 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._seen: list[_Commit] = []
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that the table has taken, oldest first."""
-        return [unquote(commit.delivery) for commit in self._commits()]
+        return [commit.delivery for commit in self._commits()]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those whose key columns match one of its rows."""
-
-        def scan(commits: Sequence[_Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        live = self._live(self._commits())
-        if not self._keys or len(live) <= 1:
-            return scan(live)
-        return self._overlay([scan([commit]) for commit in live])
+        layers = [self._scan(commit.folder) for commit in _live(self._commits())] or [self._scan()]
+        if only is not None:
+            layers = [layer.join(only, only.columns, "left_semi") for layer in layers]
+        return self._overlay(layers)
 
     def commit(self, rows: DataFrame, delivery: str) -> None:
         """Take a delivery's rows, unless a delivery of that name was taken before."""
         commits = self._commits()
-        name = quote(delivery, safe="")
-        if any(commit.delivery == name for commit in commits):
+        if any(commit.delivery == delivery for commit in commits):
             return
-        live = self._live(commits)
-        kind = "changes" if live else "snapshot"
-        if self._keys and len(live) > MAX_CHANGE_SETS:
-            kind = "snapshot"
-            rows = self._overlay([*(self._scan([commit]) for commit in live), rows])
-        commit = _Commit(f"{len(commits):010d}", kind, uuid.uuid4().hex, name)
-        rows.write.parquet(f"{self._path}/{commit.folder}")
-        create_marker(self._spark, f"{self._path}/_commits/{'.'.join(commit)}")
+        number = len(commits) + 1
+        span, name = _span(number), uuid.uuid4().hex
+        folded = [self._scan(commit.folder) for commit in _live(commits[number - span :])]
+        self._overlay([*folded, rows]).write.parquet(f"{self._path}/{name}")
+        marker = f"{number:010d}.{span}.{name}.{quote(delivery, safe='')}"
+        create_marker(self._spark, f"{self._path}/_commits/{marker}")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to act on."""
         commits = self._commits()
-        old = commits[: len(commits) - len(self._live(commits))]
-        return [f"{self._path}/{commit.folder}" for commit in old]
+        live = set(_live(commits))
+        return [commit.folder for commit in commits if commit not in live]
 
     def _commits(self) -> list[_Commit]:
-        markers = child_names(self._spark, f"{self._path}/_commits")
-        return [_Commit(*marker.split(".", 3)) for marker in markers]
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self._path}/{commit.folder}" for commit in commits]
+        """All commits so far. After the first call only the markers of new ones are fetched."""
+        commits = list(self._seen)
+        prefix = f"{len(commits) + 1:010d}" if commits else ""
+        while markers := child_names(self._spark, f"{self._path}/_commits", prefix):
+            for _, span, name, delivery in (marker.split(".", 3) for marker in markers):
+                commits.append(_Commit(int(span), f"{self._path}/{name}", unquote(delivery)))
+            prefix = f"{len(commits) + 1:010d}"
+        # Replaced whole, because a stream's thread and a reader may both be here.
+        self._seen = commits
+        return commits
+
+    def _scan(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's rows from the last layer that has the key. The first layer is not sorted."""
-        snapshot, *change_sets = layers
-        tagged = [rows.selectExpr("*", f"{i} AS layer") for i, rows in enumerate(change_sets)]
+        """Each key's rows from the last layer that has the key."""
+        if not self._keys or len(layers) == 1:
+            return reduce(DataFrame.unionByName, layers)
+        # The first layer is by far the largest, so it is only filtered and stays out of the window.
+        base, *later = layers
+        tagged = [rows.selectExpr("*", f"{i} AS layer") for i, rows in enumerate(later)]
         changes = reduce(DataFrame.unionByName, tagged)
-        unchanged = snapshot.join(changes, self._keys, "left_anti").select(snapshot.columns)
-        if len(change_sets) > 1:
+        unchanged = base.join(changes, self._keys, "left_anti").select(base.columns)
+        if len(later) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("layer"))
             changes = changes.withColumn("layer", F.rank().over(newest_first)).where("layer = 1")
         return unchanged.unionByName(changes.drop("layer"))

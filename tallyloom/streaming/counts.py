@@ -1,6 +1,7 @@
 """Running counts, held in Spark's state store. Each batch writes only the counts that changed."""
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class RunningCounts(StreamJob):
 class WordCounts(RunningCounts):
     """Keep word frequencies current as text files arrive."""
 
-    @property
+    @cached_property
     def results(self) -> VersionedTable:
         return self.table("word_counts", "word string, n bigint", ["word"])
 
@@ -53,7 +54,7 @@ class WordCounts(RunningCounts):
 class DailyMovieCounts(RunningCounts):
     """Count and average each movie's ratings per UTC day of event time as feed files arrive."""
 
-    @property
+    @cached_property
     def results(self) -> VersionedTable:
         schema = "rated_on date, movie_id bigint, n bigint, mean_rating double"
         return self.table("daily_counts", schema, ["rated_on", "movie_id"])
@@ -83,7 +84,7 @@ class PopularMovies(RunningCounts):
         self._titles = read_titles(spark, data_dir)
         self._k = k
 
-    @property
+    @cached_property
     def results(self) -> VersionedTable:
         return self.table("chart", "place int, movie_id bigint, title string, n bigint", ["place"])
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyloom.operators.ranking import add_up
 from tallyloom.sources.lines import file_order
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.versioned import VersionedTable
 
 
@@ -52,7 +52,7 @@ class StreamJob(ABC):
             self.source()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(lambda batch, number: self.update(batch, f"batch-{number}"))
+            .foreachBatch(self._process)
             .trigger(**trigger)
             .start()
         )
@@ -74,6 +74,10 @@ class StreamJob(ABC):
         """One of this job's tables."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.update(batch, f"batch-{number}")
+
 
 def in_file_order(batch: DataFrame) -> DataFrame:
     """A batch of arriving text as line_no and line."""

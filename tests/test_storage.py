@@ -1,13 +1,15 @@
 """Scratch space and versioned tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyloom.sources import versioned
 from tallyloom.sources.outputs import publish
-from tallyloom.sources.scratch import materialize, shared_folder
+from tallyloom.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyloom.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
@@ -28,6 +30,18 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    def new_table():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    before = new_table()
+    with scratch_scope():
+        inside = new_table()
+        assert inside.exists()
+    assert before.exists() and new_table().exists() and not inside.exists()
+
+
 def test_a_cluster_uses_its_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"})
     assert shared_folder(session) == "hdfs:///scratch"
@@ -54,17 +68,26 @@ def test_a_repeated_delivery_is_ignored(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(1, "2024/01.a"), (1, "b")])
 
 
-def test_keyed_deliveries_replace_rows_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+def test_appended_rows_survive_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 3)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for number in range(13):
+        table.commit(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert sorted(row.id for row in table.read().collect()) == list(range(13))
+    assert len(table.superseded()) == 10
+
+
+def test_keyed_deliveries_replace_rows_also_when_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
-    for number in range(6):
+    for number in range(7):
         rows = {key: [(key, f"{number}a"), (key, f"{number}b")] for key in (0, number % 4)}
         expected.update(rows)
         table.commit(spark.createDataFrame(sum(rows.values(), []), SCHEMA), str(number))
         assert_same_rows(table.read().collect(), sum(expected.values(), []))
     assert_same_rows(table.read(only=spark.range(1, 2).toDF("key")).collect(), expected[1])
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
