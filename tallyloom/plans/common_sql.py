@@ -61,16 +61,6 @@ titles AS (
     GROUP BY 1
 )"""
 
-MEMBER_FIELDS = """
-members AS (
-    SELECT n[1] AS person_id, f[2] AS person_name, n[3] AS age, n[4] AS friends
-    FROM (
-        SELECT string_split(line, ',') AS f,
-               [CASE WHEN regexp_full_match(x, ' *[+-]?[0-9]{1,18} *')
-                THEN TRY_CAST(trim(x) AS BIGINT) END FOR x IN f] AS n
-        FROM people_lines)
-)"""
-
 WORDS = r"""
 words AS (
     SELECT book_id, unnest(regexp_extract_all(lower(line), '[\p{L}\p{N}_]+')) AS word
