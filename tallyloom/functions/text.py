@@ -13,6 +13,11 @@ def words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
+def each_word(line: str) -> Column:
+    """Generator: one row, with the column `word`, for every word in the named column."""
+    return F.explode(words(F.col(line))).alias("word")
+
+
 def ascii_only(text: Column) -> Column:
     """`text` without its non-ASCII characters. Bytes that are not valid UTF-8 go too."""
     return F.regexp_replace(text, r"[^\x00-\x7F]+", "")

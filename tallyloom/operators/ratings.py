@@ -1,8 +1,10 @@
 """Steps that most jobs on ratings start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.ranking import latest
+from tallyloom.sources.scratch import checkpoint
+from tallyloom.sources.tables import read_table
 
 LOWEST_RATING = 1
 HIGHEST_RATING = 5
@@ -16,6 +18,12 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest(usable, ["user_id", "movie_id"], ["rated_at", "line_no"])
 
 
+def rating_matrix(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """A data folder's current ratings as user_id, movie_id, rating and `also`, checkpointed."""
+    current = current_ratings(read_table(spark, data_dir, "ratings"))
+    return checkpoint(current.select("user_id", "movie_id", "rating", *also))
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """A row of `movies` for each of its set flags, with the flag's position as genre_id."""
     return (

@@ -16,6 +16,8 @@ from tallyloom.sources.scratch import checkpoint, measure
 # Two movies are neighbours when their score and their number of common ratings exceed these.
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
+# The movie whose neighbours are listed unless another is named.
+DEFAULT_MOVIE = 50
 
 # A cell stands for all rows of one user and movie: how many there are, how many have a rating,
 # and the sum and the sum of squares of those ratings.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import at_decimals
-from tallyloom.functions.text import ascii_only, words
+from tallyloom.functions.text import ascii_only, each_word
 from tallyloom.operators.ranking import counts, top_k_per_group
 from tallyloom.operators.skew import balanced_join
 from tallyloom.session import shuffle_width
@@ -13,11 +13,6 @@ from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.tables import read_table
 
 
-def word_occurrences(lines: DataFrame, *kept: str) -> DataFrame:
-    """One row for every word of every line, with the `kept` columns."""
-    return lines.select(*kept, F.explode(words(F.col("line"))).alias("word"))
-
-
 def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "book_lines"))
 
@@ -28,7 +23,7 @@ def word_counts(spark: SparkSession, books_path: str) -> DataFrame:
     `display` is the word without its non-ASCII characters. Words that leave nothing to display are
     dropped, and words that merely look alike stay apart. Ties share their `count_rank`.
     """
-    vocabulary = checkpoint(counts(word_occurrences(read_lines(spark, books_path)), "word"))
+    vocabulary = checkpoint(counts(read_lines(spark, books_path).select(each_word("line")), "word"))
     shown = vocabulary.withColumn("display", ascii_only(F.col("word"))).where("display != ''")
     # T occurrences allow at most √(2T) different counts, so this window stays small.
     rarer = F.sum("count").over(Window.orderBy("n")) - F.col("count")
@@ -39,7 +34,7 @@ def word_counts(spark: SparkSession, books_path: str) -> DataFrame:
 
 def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the words that most set each book apart, by count times inverse book frequency."""
-    occurrences = word_occurrences(_stored_lines(spark, data_dir), "book_id")
+    occurrences = _stored_lines(spark, data_dir).select("book_id", each_word("line"))
     usage = materialize(counts(occurrences, "book_id", "word"))
     books = usage.select(F.count_distinct("book_id")).scalar()
     spread = materialize(usage.groupBy("word").agg(F.expr("count(*) AS n_books")))
@@ -62,7 +57,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
     # Merging in two levels keeps any one task from reading the sketches of all others.
     merger = F.pmod(F.spark_partition_id(), shuffle_width(spark))
     sketches = (
-        word_occurrences(_stored_lines(spark, data_dir))
+        _stored_lines(spark, data_dir)
+        .select(each_word("line"))
         .withColumn("merger", merger)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) sketch"), F.expr("count(*) n"))

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ranking import latest
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.ratings import stored_feed
-from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.versioned import VersionedTable
-
-_KEY = ["user_id", "movie_id"]
+from tallyloom.stores.ratings import StandingRatings
 
 
 def rating_feed_load(
@@ -22,61 +19,7 @@ def rating_feed_load(
     loaded = publish(feed.rows, output_dir, "feed_ratings").withColumn("status", F.lit("ok"))
     refused = publish(feed.rejected, output_dir, "quarantine")
     verdicts = loaded.unionByName(refused, allowMissingColumns=True)
-    return verdicts.select("line_no", "status", *_KEY, "rating", "rated_at")
-
-
-class StandingRatings:
-    """A stored table with the newest rating of each user and movie.
-
-    `outcome` says where a rating came from: 'kept' from the initial load, 'updated' by the feed,
-    or 'inserted' by the feed for a user and movie that the initial load lacked.
-    """
-
-    SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint, outcome string"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self.SCHEMA, _KEY)
-
-    def read(self) -> DataFrame:
-        """The standing ratings."""
-        return self._table.read()
-
-    def load(self, ratings: DataFrame) -> None:
-        """Fill a new table from typed ratings. A table that is already in use is left alone."""
-        if self._table.deliveries():
-            return
-        newest = self._newest(ratings.dropna(subset=[*_KEY, "rating"]))
-        rows = newest.selectExpr(*_KEY, "double(rating) AS rating", "rated_at", "'kept' AS outcome")
-        self._table.commit(rows, "initial load")
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        """The feed's ratings that would come to stand, each with the rating it `replaces`.
-
-        A line wins against a stored rating that is not newer. A missing time is the earliest.
-        """
-        arrived = materialize(self._newest(feed).drop("line_no"))
-        stored = self._table.read(only=arrived.select(*_KEY)).selectExpr(
-            *_KEY, "rating AS replaces", "rated_at AS stored_at", "outcome AS origin"
-        )
-        return (
-            arrived.join(stored, _KEY, "left")
-            .where("stored_at IS NULL OR rated_at >= stored_at")
-            .selectExpr(
-                *_KEY,
-                "rating",
-                "rated_at",
-                "if(origin IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
-                "replaces",
-            )
-        )
-
-    def apply(self, changes: DataFrame, delivery: str) -> None:
-        """Store the result of `changes`, once for each delivery name."""
-        self._table.commit(changes.drop("replaces"), delivery)
-
-    @staticmethod
-    def _newest(ratings: DataFrame) -> DataFrame:
-        return latest(ratings, _KEY, ["rated_at", "line_no"])
+    return verdicts.select("line_no", "status", "user_id", "movie_id", "rating", "rated_at")
 
 
 def ratings_upsert(

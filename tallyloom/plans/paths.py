@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyloom.operators.graph import distinct_edges, edge_entries, preferred_names
 from tallyloom.operators.ranking import add_up, counts
 from tallyloom.operators.skew import PinnedTable
-from tallyloom.operators.traversal import Search, search, single_source
+from tallyloom.operators.traversal import search, single_source
 from tallyloom.sources.heroes import read_adjacency, stored_adjacency
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.search import StoredSearch
 
 # The default question: from this hero to that one, in at most so many steps.
 SOURCE = 5306
@@ -34,7 +34,7 @@ def bfs_distances(
     return _distances(read_adjacency(spark, graph_path).rows, source, max_steps)
 
 
-def search_log(adjacency: DataFrame, source: int, target: int, max_steps: int) -> DataFrame:
+def _search_log(adjacency: DataFrame, source: int, target: int, max_steps: int) -> DataFrame:
     """iteration, `processed` records and `hits` on the target, for each step of a search.
 
     A step follows every edge, repeats too, that leaves the heroes found in the step before. Its
@@ -77,7 +77,7 @@ def bfs_progress(
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Report, step by step, how many records a search handles and how often it meets the target."""
-    return search_log(read_adjacency(spark, graph_path).rows, source, target, max_steps)
+    return _search_log(read_adjacency(spark, graph_path).rows, source, target, max_steps)
 
 
 def degrees_of_separation(
@@ -127,32 +127,6 @@ def bfs_round_state(
     )
 
 
-class StoredSearch:
-    """A search from one hero that stores every finished step, so that a later run can go on."""
-
-    SCHEMA = "hero_id bigint, distance int, found_in_run int"
-
-    def __init__(self, spark: SparkSession, path: str, source: int):
-        self._start = single_source(spark, source, "0 AS distance", "1 AS found_in_run")
-        self._table = VersionedTable(spark, f"{path}/from_{source}", self.SCHEMA)
-
-    def read(self) -> DataFrame:
-        """Everyone found so far, with their distance and the run that found them."""
-        return self._table.read()
-
-    def run(self, edges: PinnedTable, until_step: int | None = None) -> None:
-        """Go on from the last stored step, to `until_step` or until nobody new is found."""
-        self._table.commit(self._start, "0")
-        last_run = "coalesce(max(found_in_run) FILTER (WHERE distance > 0), 0)"
-        (run,) = self.read().selectExpr(f"{last_run} + 1").first()
-        running = Search(edges, self.read().drop("found_in_run"))
-        # The step that finds nobody is stored too, and marks the search as finished.
-        finished = str(running.step + 1) in self._table.deliveries()
-        while not finished and running.goes_on(until_step):
-            found = running.advance().selectExpr("*", f"{run} AS found_in_run")
-            self._table.commit(found, str(running.step))
-
-
 def bfs_resume(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from tallyloom.functions.numeric import at_decimals, cosine
 from tallyloom.operators.cooccurrence import PAIR, cell_pairs_among, supported_totals
 from tallyloom.operators.ordinals import RangeIndex
 from tallyloom.operators.ranking import counts, top_k_per_group
-from tallyloom.operators.ratings import current_ratings
+from tallyloom.operators.ratings import rating_matrix
 from tallyloom.operators.similarity import (
     MIN_SCORE,
     MIN_STRENGTH,
@@ -17,14 +17,7 @@ from tallyloom.operators.similarity import (
 )
 from tallyloom.operators.skew import balanced_join, by_key, hot_keys
 from tallyloom.operators.splits import hold_out_first, with_folds
-from tallyloom.plans.similarity import rating_matrix
 from tallyloom.sources.scratch import checkpoint, materialize, measure
-from tallyloom.sources.tables import read_table
-
-
-def ordered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """user_id, movie_id, line_no and the current rating, checkpointed for repeated use."""
-    return checkpoint(current_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at"))
 
 
 def _neighbour_lists(
@@ -75,7 +68,7 @@ def holdout_neighbour_hits(
 
     The holdout and the columns are those of `holdout_popularity_hits`, so the two can be compared.
     """
-    train, test = hold_out_first(ordered_ratings(spark, data_dir))
+    train, test = hold_out_first(rating_matrix(spark, data_dir, "line_no"))
     lists = _neighbour_lists(train.drop("line_no"), min_score, min_strength, neighbours, k)
     return (
         test.join(lists.hint("merge"), ["user_id", "movie_id"], "left")
@@ -118,7 +111,7 @@ def item_based_cross_validation(
 
     A rating without any such neighbour is predicted by the training mean.
     """
-    cells = with_folds(ordered_ratings(spark, data_dir), folds).drop("line_no")
+    cells = with_folds(rating_matrix(spark, data_dir, "line_no"), folds).drop("line_no")
     neighbours = _fold_neighbours(cells, folds, min_score, min_strength)
     # Of two ratings in different folds, each is evidence for the other.
     either_way = """array(
@@ -165,7 +158,7 @@ def holdout_popularity_hits(
     No list is built. A movie's place in a user's list is its overall rank less the number of
     better-ranked movies that the user has already seen.
     """
-    train, test = hold_out_first(ordered_ratings(spark, data_dir), held_out, min_ratings)
+    train, test = hold_out_first(rating_matrix(spark, data_dir, "line_no"), held_out, min_ratings)
     popularity, size, _ = measure(counts(train, "movie_id"))
     chart = RangeIndex(popularity, F.expr("struct(-n AS rarity, movie_id)"), size)
     ranks = checkpoint(chart.numbered("rank").drop("n"))

@@ -4,34 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import fahrenheit
+from tallyloom.operators.readings import STATION_DAY, reported_minimums, trusted_readings
 from tallyloom.sources.outputs import output_folder
 from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.versioned import VersionedTable
 from tallyloom.sources.weather import read_weather
-
-_STATION_DAY = ["station_id", "obs_date"]
+from tallyloom.stores.weather import DailyWeather
 
 
 def _degrees(tenths: str, name: str) -> Column:
     return fahrenheit(F.expr(tenths)).alias(name)
 
 
-def reported_minimums(weather: DataFrame) -> DataFrame:
-    """Every row with a value whose type contains 'TMIN', flagged and corrected ones too."""
-    return weather.where("contains(entry_type, 'TMIN') AND tenths IS NOT NULL")
-
-
-def trusted_readings(weather: DataFrame, *entry_types: str) -> DataFrame:
-    """The last row of each station, day and type, unless it is flagged or has no value."""
-    return (
-        weather.where(F.col("entry_type").isin(*entry_types))
-        .groupBy(*_STATION_DAY, "entry_type")
-        .agg(F.expr("max_by(if(quality_flag IS NULL, tenths, NULL), line_no) AS tenths"))
-        .where("tenths IS NOT NULL")
-    )
-
-
 def min_temperature(spark: SparkSession, weather_path: str) -> DataFrame:
     """Report each station's lowest minimum in degrees Fahrenheit, from weather files."""
     return (
@@ -45,7 +29,7 @@ def min_temperature(spark: SparkSession, weather_path: str) -> DataFrame:
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each station's lows, highs and frost days by month, after corrections."""
     readings = trusted_readings(read_table(spark, data_dir, "weather"), "TMIN", "TMAX").selectExpr(
-        *_STATION_DAY,
+        *STATION_DAY,
         "trunc(obs_date, 'month') AS month_start",
         "if(entry_type = 'TMIN', tenths, NULL) AS low",
         "if(entry_type = 'TMAX', tenths, NULL) AS high",
@@ -91,53 +75,6 @@ def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class DailyWeather:
-    """A stored table of one row per station and day that takes late and corrected readings.
-
-    Every value is stored with the line it came from, so deliveries may come in any order.
-    """
-
-    TYPES = {"min_f": "TMIN", "max_f": "TMAX", "rain_mm": "PRCP"}
-    SCHEMA = ", ".join(
-        ["station_id string, obs_date date, readings bigint"]
-        + [f"{name} double, {name}_line bigint" for name in TYPES]
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self.SCHEMA, _STATION_DAY)
-
-    def read(self) -> DataFrame:
-        """The standing values of each station and day, and how many readings were `replaced`."""
-        standing = " + ".join(f"int({name}_line IS NOT NULL)" for name in self.TYPES)
-        return self._table.read().selectExpr(
-            *_STATION_DAY, *self.TYPES, f"readings - ({standing}) AS replaced"
-        )
-
-    def merge(self, weather: DataFrame, delivery: str) -> None:
-        """Merge weather rows into the days that they touch, once for each delivery name."""
-        if delivery in self._table.deliveries():
-            return
-        arrived = materialize(self._combine(self._as_days(weather)))
-        stored = self._table.read(only=arrived.select(*_STATION_DAY))
-        self._table.commit(self._combine(arrived.unionByName(stored)), delivery)
-
-    def _as_days(self, weather: DataFrame) -> DataFrame:
-        tenths = F.col("tenths")
-        columns = {"readings": F.lit(1)}
-        for name, entry_type in self.TYPES.items():
-            is_type = F.col("entry_type") == entry_type
-            value = tenths / 10 if entry_type == "PRCP" else fahrenheit(tenths)
-            columns[name] = F.when(is_type, value)
-            columns[f"{name}_line"] = F.when(is_type, F.col("line_no"))
-        return weather.where(F.col("entry_type").isin(*self.TYPES.values())).withColumns(columns)
-
-    def _combine(self, days: DataFrame) -> DataFrame:
-        merged = ["sum(readings) AS readings"]
-        for name in self.TYPES:
-            merged += [f"max_by({name}, {name}_line) {name}", f"max({name}_line) {name}_line"]
-        return days.groupBy(*_STATION_DAY).agg(*map(F.expr, merged))
-
-
 def weather_daily_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:

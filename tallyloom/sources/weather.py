@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-FILE_SCHEMA = "station_id string, obs_date date, entry_type string, tenths int, quality_flag string"
+FILE_SCHEMA = "station_id string, day string, entry_type string, tenths int, quality_flag string"
 FILE_OPTIONS = {"escape": '"'}
 
 
-def with_required_text(fields: DataFrame) -> DataFrame:
-    """Station and type are never missing, so an empty field there is empty text and not null."""
-    return fields.fillna("", ["station_id", "entry_type"])
-
-
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless comma-separated station, date, type, value and flag by position."""
-    return with_required_text(spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS))
+    """Read headerless comma-separated station, date, type, value and flag by position.
+
+    A date may be written with or without hyphens. Station and type are never missing, so an empty
+    field there is empty text and not null.
+    """
+    return spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS).selectExpr(
+        "coalesce(station_id, '') AS station_id",
+        "try_to_date(replace(day, '-'), 'yyyyMMdd') AS obs_date",
+        "coalesce(entry_type, '') AS entry_type",
+        "tenths",
+        "quality_flag",
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import utc_day
+from tallyloom.functions.text import each_word
 from tallyloom.operators.ranking import counts, labelled, top_k
-from tallyloom.plans.books import word_occurrences
 from tallyloom.sources import ratings
 from tallyloom.sources.tables import read_titles
 from tallyloom.sources.versioned import VersionedTable
@@ -48,7 +48,7 @@ class WordCounts(RunningCounts):
         return self.table("word_counts", "word string, n bigint", ["word"])
 
     def source(self) -> DataFrame:
-        return counts(word_occurrences(self.lines()), "word")
+        return counts(self.lines().select(each_word("line")), "word")
 
 
 class DailyMovieCounts(RunningCounts):

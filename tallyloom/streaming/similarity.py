@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.similarity import (
     CELL_SCHEMA,
+    DEFAULT_MOVIE,
     MIN_SCORE,
     MIN_STRENGTH,
     is_neighbour,
@@ -12,7 +13,6 @@ from tallyloom.operators.similarity import (
     score,
     sums_against,
 )
-from tallyloom.plans.similarity import DEFAULT_MOVIE
 from tallyloom.sources import ratings
 from tallyloom.sources.scratch import materialize
 from tallyloom.streaming.job import StreamJob, add_to

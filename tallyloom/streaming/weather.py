@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import fahrenheit
-from tallyloom.plans.weather import reported_minimums
+from tallyloom.operators.readings import reported_minimums
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.sources.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob

@@ -106,6 +106,12 @@ def test_import_keeps_leading_zeros_of_codes(spark, text_file):
     assert imported.collect() == [(1, 24, None, "cook", "00210")]
 
 
+def test_import_reads_dates_with_and_without_hyphens(spark, text_file):
+    path = text_file("weather", ["A,18000102,TMIN,-5,", "A,1800-01-02,TMAX,,S"])
+    days = [row.obs_date for row in import_table(spark, "weather", path).collect()]
+    assert days == [datetime.date(1800, 1, 2)] * 2
+
+
 def test_import_refuses_an_unknown_table(spark):
     with pytest.raises(ValueError, match="unknown table"):
         import_table(spark, "films", "anywhere")
