@@ -23,7 +23,7 @@ def _leaders(edges: DataFrame, seed: int) -> Measured:
     return measure(offers.groupBy("id").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader")))
 
 
-def _contract(edges: DataFrame, leaders: Measured) -> DataFrame:
+def _merge_ends(edges: DataFrame, leaders: Measured) -> DataFrame:
     """The links between the leaders of the edges' ends."""
     lookups = {end: leaders.rows.toDF(end, f"new_{end}") for end in ("src", "dst")}
     relabelled = balanced_joins(edges, lookups, size=leaders.size)
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         passes.append(_leaders(edges, seed))
         # A written table resets the size estimate, which these joins would otherwise cube.
-        edges, remaining, _ = measure(_contract(edges, passes[-1]), materialize)
+        edges, remaining, _ = measure(_merge_ends(edges, passes[-1]), materialize)
         if remaining == 0:
             break
 

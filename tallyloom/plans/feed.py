@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.ratings import stored_feed
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.sources.versioned import VersionedTable, fingerprint
 from tallyloom.stores.ratings import StandingRatings
 
 
@@ -22,19 +22,18 @@ def rating_feed_load(
     return verdicts.select("line_no", "status", "user_id", "movie_id", "rating", "rated_at")
 
 
-def ratings_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "feed"
-) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the raw feed into the stored ratings, keeping the newest of each user and movie.
 
     The first run fills `standing_ratings` from the ratings table. Later runs on the same output
-    folder merge further feeds, each under its own `delivery` name. Bad lines go to
-    `rejected_lines`.
+    folder merge further feeds, and recognise by its content one that was merged before. Bad lines
+    go to `rejected_lines`.
     """
     output_dir = output_folder(spark, output_dir)
     standing = StandingRatings(spark, f"{output_dir}/standing_ratings")
     standing.load(read_table(spark, data_dir, "ratings"))
     feed = stored_feed(spark, data_dir)
+    delivery = fingerprint(read_table(spark, data_dir, "rating_lines"))
     rejected = VersionedTable(spark, f"{output_dir}/rejected_lines", feed.rejected.schema.toDDL())
     rejected.commit(feed.rejected, delivery)
     standing.apply(standing.changes(feed.rows), delivery)

@@ -39,6 +39,7 @@ def friends_by_age_rounded(spark: SparkSession, people_path: str) -> DataFrame:
     means = people.groupBy("age").agg(
         F.expr("avg(age) AS age_avg"), rounded_mean(F.col("friends"), 2).alias("friends_avg")
     )
+    # The window sees only the finished report, one row for each age.
     return means.withColumn("place", F.row_number().over(Window.orderBy("age"))).orderBy("age")
 
 

@@ -30,6 +30,7 @@ LAST_UNIX_SECOND = 9_999_999_999
 def rating_histogram(spark: SparkSession, ratings_path: str) -> DataFrame:
     """Count how often each rating value was given, in ascending order, from ratings files."""
     order = F.asc_nulls_last("rating")
+    # The window sees only the finished report, one row for each rating value.
     return (
         counts(read_spaced_ratings(spark, ratings_path), "rating")
         .withColumn("place", F.row_number().over(Window.orderBy(order)))

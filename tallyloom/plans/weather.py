@@ -78,19 +78,21 @@ def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_daily_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Merge the weather table into the stored table `daily_weather`, in several deliveries.
+    """Merge the weather table's new lines into the stored `daily_weather`, in several deliveries.
 
-    Each delivery is a range of line numbers and is named after it, so a stopped or repeated run
-    merges only what is missing.
+    A delivery is a range of lines and is named after the last one, so a later run on the same
+    output folder, after a stop or after the table has grown, takes up only what follows it.
     """
     if deliveries < 1:
         raise ValueError("deliveries must be at least 1")
     daily = DailyWeather(spark, f"{output_folder(spark, output_dir)}/daily_weather")
     weather = read_table(spark, data_dir, "weather")
+    if merged := daily.deliveries():
+        weather = weather.where(F.col("line_no") > int(merged[-1]))
     first, last = weather.selectExpr("min(line_no)", "max(line_no)").first()
     if first is not None:
         span = (last - first) // deliveries + 1
         for start in range(first, last + 1, span):
             stop = min(start + span - 1, last)
-            daily.merge(weather.where(F.col("line_no").between(start, stop)), f"{start}-{stop}")
+            daily.merge(weather.where(F.col("line_no").between(start, stop)), str(stop))
     return daily.read()

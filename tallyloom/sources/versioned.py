@@ -37,6 +37,12 @@ def _live(commits: Sequence[_Commit]) -> list[_Commit]:
     return live
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A delivery name that depends only on the content of distinct rows, not on their order."""
+    size, digest = rows.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
+    return f"{size}-{digest}"
+
+
 class VersionedTable:
     """A table that one writer changes by named deliveries.
 

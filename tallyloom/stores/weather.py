@@ -24,6 +24,10 @@ class DailyWeather:
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self.SCHEMA, STATION_DAY)
 
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries merged so far, oldest first."""
+        return self._table.deliveries()
+
     def read(self) -> DataFrame:
         """The standing values of each station and day, and how many readings were `replaced`."""
         standing = " + ".join(f"int({name}_line IS NOT NULL)" for name in self.TYPES)
@@ -33,7 +37,7 @@ class DailyWeather:
 
     def merge(self, weather: DataFrame, delivery: str) -> None:
         """Merge weather rows into the days that they touch, once for each delivery name."""
-        if delivery in self._table.deliveries():
+        if delivery in self.deliveries():
             return
         arrived = materialize(self._combine(self._as_days(weather)))
         stored = self._table.read(only=arrived.select(*STATION_DAY))

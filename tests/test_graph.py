@@ -11,6 +11,7 @@ from tallyloom.operators.skew import PinnedTable
 from tallyloom.plans import heroes, network, paths
 from tallyloom.plans.common_sql import GRAPH
 from tallyloom.sources.heroes import stored_adjacency
+from tallyloom.stores.search import StoredSearch
 from tests.comparison import assert_same_rows, run_sql, sample_dir
 from tests.datasets import adjacency_lines, numbered
 
@@ -96,7 +97,7 @@ def test_separation(spark, text_file, source, target, max_steps, degrees, hits,
 def test_a_stored_search_never_repeats_a_finished_step(spark, data_dir, tmp_path):
     def run(lines, until_step):
         edges = distinct_edges(stored_adjacency(spark, data_dir(hero_graph=numbered(lines))))
-        stored = paths.StoredSearch(spark, str(tmp_path), source=1)
+        stored = StoredSearch(spark, str(tmp_path), source=1)
         with PinnedTable(edges, "src") as pinned:
             stored.run(pinned, until_step)
         return sorted(stored.read().collect())

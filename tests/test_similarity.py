@@ -12,6 +12,7 @@ from tallyloom.operators.cooccurrence import cell_pairs_among, supported_totals
 from tallyloom.operators.similarity import pair_scores
 from tallyloom.plans import similarity
 from tallyloom.sources.ratings import FILE_SCHEMA
+from tallyloom.stores.similarity import PairScores
 from tests.comparison import assert_same_rows, text_lines
 
 RATINGS = [(1, 10, 5), (1, 20, 4), (1, 30, 1), (2, 10, 3), (2, 20, 3), (3, 10, 4), (3, 30, 5)]
@@ -99,7 +100,7 @@ def test_an_export_holds_all_pairs_and_can_be_queried(spark, text_file, tmp_path
 
 def test_stored_scores_do_not_depend_on_the_deliveries(spark, matrix, tmp_path):
     rows = [(*cell, 0) for cell in matrix + matrix[::7]]
-    store = similarity.PairScores(spark, str(tmp_path))
+    store = PairScores(spark, str(tmp_path))
     for part in (0, 1, 1, 2, 0):
         store.merge(spark.createDataFrame(rows[part::3], FILE_SCHEMA), f"part {part}")
     at_once = pair_scores(spark.createDataFrame(rows, FILE_SCHEMA))

@@ -6,6 +6,7 @@ import pytest
 
 from tallyloom.plans import feed, ratings, splits, weather
 from tallyloom.sources.tables import SCHEMAS
+from tallyloom.stores.weather import DailyWeather
 from tests.comparison import assert_same_rows, text_lines
 from tests.datasets import numbered
 
@@ -80,7 +81,7 @@ def test_feeds_merge_once_and_never_replace_a_newer_rating(spark, data_dir, tmp_
     }
     for name in ("monday", "tuesday", "monday"):
         folder = data_dir(ratings=stored, rating_lines=numbered(feeds[name]))
-        result = feed.ratings_upsert(spark, folder, str(tmp_path), name)
+        result = feed.ratings_upsert(spark, folder, str(tmp_path))
     assert sorted(result.collect()) == [
         (1, 1, 1.0, 100, "kept"),
         (1, 2, 3.0, 100, "updated"),
@@ -94,7 +95,15 @@ def test_weather_deliveries_may_repeat_and_come_out_of_order(spark, tmp_path):
     day = datetime.date(2024, 1, 1)
     values = [("TMIN", 50), ("PRCP", 25), ("TMIN", None), ("TMAX", 0), ("TMAX", 100), ("SNOW", 1)]
     rows = numbered(("A", day, entry_type, tenths, None) for entry_type, tenths in values)
-    daily = weather.DailyWeather(spark, str(tmp_path))
+    daily = DailyWeather(spark, str(tmp_path))
     for start in (4, 0, 2, 0):
         daily.merge(spark.createDataFrame(rows[start : start + 2], SCHEMAS["weather"]), str(start))
     assert_same_rows(daily.read().collect(), [("A", day, None, 50.0, 2.5, 2)])
+
+
+def test_a_grown_weather_table_is_merged_from_where_the_last_run_ended(spark, data_dir, tmp_path):
+    day = datetime.date(2024, 1, 1)
+    rows = numbered(("A", day, "PRCP", tenths, None) for tenths in (10, 20, 30, 40, 50))
+    for size in (3, 5, 5):
+        daily = weather.weather_daily_upsert(spark, data_dir(weather=rows[:size]), str(tmp_path))
+        assert daily.collect() == [("A", day, None, None, float(size), size - 1)]
