@@ -53,8 +53,8 @@ def within_budget(rows: DataFrame, is_candidate: Column, budget: int) -> Column:
 
 def hold_out_first(ratings: DataFrame, held_out: int = 10, min_ratings: int = 20) -> Split:
     """Test on the first `held_out` ratings, by line_no, of each user who has `min_ratings`."""
-    if not 0 < held_out <= min_ratings:
-        raise ValueError("held_out must lie between 1 and min_ratings")
+    if not 0 < held_out < min_ratings:
+        raise ValueError("held_out must be at least 1 and leave each user a rating to train on")
     lines = ratings.select("user_id", "line_no")
     last_test_lines = (
         top_k_per_group(lines, "user_id", ["line_no"], min_ratings)

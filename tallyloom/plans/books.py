@@ -7,11 +7,13 @@ from tallyloom.functions.numeric import at_decimals
 from tallyloom.functions.text import ascii_only, each_word
 from tallyloom.operators.ranking import counts, top_k_per_group
 from tallyloom.operators.skew import balanced_join
-from tallyloom.session import shuffle_width
 from tallyloom.sources.lines import on_all_cores, read_lines
 from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.tables import read_table
 
+# Sketches are merged in two levels, so that no task has to read those of all others.
+SKETCH_MERGERS = 512
+
 
 def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "book_lines"))
@@ -54,8 +56,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
     admits none below half of it.
     """
     counters = 20 * one_in
-    # Merging in two levels keeps any one task from reading the sketches of all others.
-    merger = F.pmod(F.spark_partition_id(), shuffle_width(spark))
+    merger = F.pmod(F.spark_partition_id(), SKETCH_MERGERS)
     sketches = (
         _stored_lines(spark, data_dir)
         .select(each_word("line"))

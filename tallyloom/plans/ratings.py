@@ -16,7 +16,7 @@ from tallyloom.operators.ratings import (
     current_ratings,
     movie_genres,
 )
-from tallyloom.operators.skew import balanced_join
+from tallyloom.operators.skew import balanced_join, balanced_joins
 from tallyloom.sources.outputs import output_folder, publish, publish_text
 from tallyloom.sources.ratings import rating_line, read_ratings, read_spaced_ratings
 from tallyloom.sources.scratch import checkpoint, measure
@@ -223,16 +223,17 @@ def ratings_release(
         .join(read_table(spark, data_dir, "viewers").dropna(), "user_id", "left_semi")
     )
 
-    def renumber(rows: DataFrame, ids: DataFrame, entity: str) -> tuple[DataFrame, int]:
-        key = f"{entity}_id"
-        ids, size, _ = measure(ids.select(key))
-        index = RangeIndex(ids, F.col(key), size)
-        numbers = publish(index.numbered(f"{entity}_no"), output_dir, f"{entity}_map")
-        return balanced_join(rows, numbers, key, size=size), size
-
-    kept, n_users = renumber(current, users, "user")
-    kept, n_movies = renumber(kept, kept.select("movie_id").distinct(), "movie")
-    release = checkpoint(kept.select("user_no", "movie_no", "rating", "rated_at", "line_no"))
+    def publish_numbers(ids: DataFrame, entity: str) -> tuple[DataFrame, int]:
+        ids, size, _ = measure(ids.select(f"{entity}_id").distinct())
+        numbers = RangeIndex(ids, F.col(f"{entity}_id"), size).numbered(f"{entity}_no")
+        return publish(numbers, output_dir, f"{entity}_map"), size
+
+    user_map, n_users = publish_numbers(users, "user")
+    kept = balanced_join(current, user_map, "user_id", "left_semi", n_users)
+    movie_map, n_movies = publish_numbers(kept, "movie")
+    maps = {"user_id": user_map, "movie_id": movie_map}
+    numbered = balanced_joins(current, maps, size=max(n_users, n_movies))
+    release = checkpoint(numbered.select("user_no", "movie_no", "rating", "rated_at", "line_no"))
     line = rating_line("user_no", "movie_no", "rating", "rated_at")
     publish_text(release.orderBy("line_no").select(line), output_dir, "ratings")
     totals = release.selectExpr(

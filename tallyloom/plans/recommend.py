@@ -15,7 +15,7 @@ from tallyloom.operators.similarity import (
     best_neighbours,
     neighbour_pairs,
 )
-from tallyloom.operators.skew import balanced_join, by_key, hot_keys
+from tallyloom.operators.skew import balanced_join, balanced_joins, by_key, fits_broadcast, hot_keys
 from tallyloom.operators.splits import hold_out_first, with_folds
 from tallyloom.sources.scratch import checkpoint, materialize, measure
 
@@ -40,7 +40,11 @@ def _neighbour_lists(
         order = [at_decimals(F.col("weight"), 6).desc(), "candidate"]
         return top_k_per_group(candidates.where("NOT seen"), "user_id", order, k)
 
-    lists = by_key(matrix, "user_id", hot_keys(matrix, "user_id"), recommend)
+    if fits_broadcast(size, len(ballots.columns)):
+        # The join leaves rows where they are, so with users gathered first no vote is shuffled.
+        lists = by_key(matrix, "user_id", hot_keys(matrix, "user_id"), recommend)
+    else:
+        lists = recommend(matrix)
     return lists.selectExpr("user_id", "place", "candidate AS movie_id", "weight", "sources")
 
 
@@ -162,22 +166,18 @@ def holdout_popularity_hits(
     popularity, size, _ = measure(counts(train, "movie_id"))
     chart = RangeIndex(popularity, F.expr("struct(-n AS rarity, movie_id)"), size)
     ranks = checkpoint(chart.numbered("rank").drop("n"))
-
-    def ranked(ratings: DataFrame) -> DataFrame:
-        return balanced_join(ratings, ranks, "movie_id", size=size).select("user_id", "rank")
-
-    targets = ranked(test).groupBy("user_id").agg(F.expr("collect_list(rank) AS targets"))
-    seen = ranked(train).unionByName(test.select("user_id"), allowMissingColumns=True)
+    targets = (
+        balanced_join(test, ranks, "movie_id", "left", size)
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(rank) AS targets"))
+    )
     places = ", ".join(
         f"max(get(targets, {i})) - count_if(rank < get(targets, {i}))" for i in range(held_out)
     )
-    found = (
-        balanced_join(seen, targets, "user_id", values_per_row=held_out + 1)
+    return (
+        balanced_joins(train, {"user_id": targets, "movie_id": ranks}, values_per_row=held_out + 1)
         .groupBy("user_id")
         .agg(F.expr(f"array({places}) AS places"))
-        .selectExpr("user_id", f"filter(places, place -> place <= {k:d}) AS places")
-    )
-    users = test.select("user_id").distinct()
-    return users.join(found, "user_id", "left").selectExpr(
-        "user_id", "coalesce(array_size(places), 0) AS hits", "int(array_min(places)) AS first_hit"
+        .selectExpr("user_id", f"filter(places, place -> place <= {k:d}) AS listed")
+        .selectExpr("user_id", "size(listed) AS hits", "int(array_min(listed)) AS first_hit")
     )
