@@ -77,11 +77,10 @@ def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) ->
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must lie above 0 and be at most 1")
-    members, size, _ = measure(_rarest_first(checkpoint(edges), min_size))
-    candidates = checkpoint(_candidates(members, min_jaccard))
+    members = checkpoint(_rarest_first(checkpoint(edges), min_size))
     circles = members.select("src", "dst")
     return (
-        balanced_join(candidates, circles.toDF("small", "dst"), "small", size=size)
+        balanced_join(circles.toDF("small", "dst"), _candidates(members, min_jaccard), "small")
         .join(circles.hint("merge"), ["src", "dst"], "left_semi")
         .groupBy("small", "src", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS jaccard"))

@@ -1,6 +1,7 @@
 """Repeatable train/test splits by file order. Nothing here is random."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ordinals import RangeIndex
 from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.operators.skew import balanced_join
+from tallyloom.session import side_by_side
 from tallyloom.sources.outputs import publish_text
 from tallyloom.sources.ratings import rating_line
 from tallyloom.sources.scratch import checkpoint
@@ -80,6 +82,9 @@ def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output_dir: st
     line = rating_line("user_id", "movie_id", "rating", "rated_at")
     in_order = ratings.orderBy("user_id", "movie_id", "line_no")
     lines = checkpoint(in_order.select(line, F.array(*tests.values()).alias("is_test")))
-    for index, name in enumerate(tests):
-        publish_text(lines.where(f"is_test[{index}]"), output_dir, f"{name}.test")
-        publish_text(lines.where(f"NOT is_test[{index}]"), output_dir, f"{name}.base")
+    writes = [
+        partial(publish_text, lines.where(belongs), output_dir, f"{name}.{suffix}")
+        for index, name in enumerate(tests)
+        for suffix, belongs in (("test", f"is_test[{index}]"), ("base", f"NOT is_test[{index}]"))
+    ]
+    side_by_side(ratings.sparkSession, writes)

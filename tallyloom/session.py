@@ -1,9 +1,12 @@
-"""Session settings."""
+"""Session settings, and how work is spread over a session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_ACTIONS = 5
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,3 +35,11 @@ def shuffle_width(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: float, per_task: int, max_widths: int = 1) -> int:
     """Tasks enough for a known amount of work, up to a multiple of the session's shuffle width."""
     return min(max_widths * shuffle_width(spark), int(work / per_task) + 1)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        # Wrapped one by one, which gives each its own copy of the caller's job group and tags.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
