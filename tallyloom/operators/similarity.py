@@ -71,12 +71,12 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return add_up(single_cells(ratings), "user_id", "movie_id")
 
 
-def pair_scores(ratings: DataFrame) -> DataFrame:
-    """movie1, movie2, score and num_pairs for all movies that share a rater, from raw ratings.
+def pair_scores(cells: DataFrame) -> DataFrame:
+    """movie1, movie2, score and num_pairs for all movies that share a rater, from stored cells.
 
     Repeated rows multiply pairs and any value counts. Each sum skips only its own null terms.
     """
-    sums = SelfProduct(checkpoint(rating_cells(ratings))).totals(MOMENT_TERMS)
+    sums = SelfProduct(cells).totals(MOMENT_TERMS)
     return sums.select(*PAIR, score(), F.expr("strength AS num_pairs"))
 
 
@@ -112,11 +112,11 @@ def sums_against(anchor: DataFrame, others: DataFrame, shared: str, compared: st
     return balanced_join(second, first, shared, size=size).groupBy(compared).agg(*sums)
 
 
-def scores_against_movie(ratings: DataFrame, movie_id: int) -> DataFrame:
+def scores_against_movie(cells: DataFrame, movie_id: int) -> DataFrame:
     """movie_id, score and strength of every movie that shares a rater with the given one."""
     is_anchor = F.col("movie_id") == movie_id
-    anchor, others = rating_cells(ratings.where(is_anchor)), single_cells(ratings.where(~is_anchor))
-    sums = sums_against(anchor, others, "user_id", "movie_id")
+    anchor = add_up(cells.where(is_anchor), "user_id", "movie_id")
+    sums = sums_against(anchor, cells.where(~is_anchor), "user_id", "movie_id")
     return sums.select("movie_id", score(), "strength")
 
 

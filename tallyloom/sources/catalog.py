@@ -15,7 +15,8 @@ FILE_SCHEMA = ", ".join(
     [TITLE_SCHEMA, "release_date string, video_release_date string, url string"]
     + [f"{flag} int" for flag in FLAG_FIELDS]
 )
-FILE_OPTIONS = {"sep": "|", "encoding": "ISO-8859-1", "escape": '"'}
+SIDE_FILE_OPTIONS = {"sep": "|", "escape": '"'}
+FILE_OPTIONS = {**SIDE_FILE_OPTIONS, "encoding": "ISO-8859-1"}
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -32,13 +33,13 @@ def read_catalog_titles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_genres(spark: SparkSession, path: str) -> DataFrame:
     """Read `name|id` lines."""
-    genres = spark.read.csv(path, schema="genre string, genre_id bigint", **FILE_OPTIONS)
+    genres = spark.read.csv(path, schema="genre string, genre_id bigint", **SIDE_FILE_OPTIONS)
     return genres.select("genre_id", "genre")
 
 
 def read_viewers(spark: SparkSession, path: str) -> DataFrame:
     """Read `user|age|gender|occupation|zip` lines. Codes stay text and keep their leading zeros."""
-    return spark.read.csv(path, schema=SCHEMAS["viewers"], **FILE_OPTIONS)
+    return spark.read.csv(path, schema=SCHEMAS["viewers"], **SIDE_FILE_OPTIONS)
 
 
 def parse_titles(lines: DataFrame) -> Parsed:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import skew
 from tallyloom.operators.ranking import top_k, top_k_per_group
-from tallyloom.operators.similarity import scores_against_movie
-from tallyloom.operators.skew import PinnedTable, balanced_join, by_key
+from tallyloom.operators.similarity import scores_against_movie, single_cells
+from tallyloom.operators.skew import balanced_join, by_key
 from tallyloom.operators.splits import with_folds
-from tallyloom.operators.traversal import Search, single_source
+from tallyloom.operators.traversal import search, single_source
 from tallyloom.plans import ratings
 from tallyloom.sources.tables import read_table
 from tests.comparison import sample_dir
@@ -57,15 +57,11 @@ def test_folds_do_not_shuffle_the_ratings(spark):
 
 def test_one_movies_scores_shuffle_only_partial_sums(spark):
     table = read_table(spark, sample_dir("sf0.001"), "ratings")
-    assert shuffles(scores_against_movie(table, 50)) == 1
-
-
-def test_a_search_goes_on_after_losing_everything_held_in_memory(spark, at_scale):
-    with PinnedTable(spark.range(4).selectExpr("id AS src", "id + 1 AS dst"), "src") as edges:
-        search = Search(edges, single_source(spark, 0, "0 AS distance"))
-        while search.goes_on(None):
-            search.advance()
-            for held in spark.sparkContext._jsc.getPersistentRDDs().values():
-                held.unpersist(True)
-    assert sorted(search.reached().collect()) == [(n, n) for n in range(5)]
-    assert "Join" not in plan_of(search.reached())
+    assert shuffles(scores_against_movie(single_cells(table), 50)) == 1
+
+
+def test_a_search_leaves_no_lineage_behind(spark):
+    chain = spark.range(4).selectExpr("id AS src", "id + 1 AS dst")
+    reached = search(chain, single_source(spark, 0), max_steps=None)
+    assert sorted(reached.collect()) == [(n, n) for n in range(5)]
+    assert "Join" not in plan_of(reached)

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tallyloom.operators.cooccurrence import cell_pairs_among, supported_totals
-from tallyloom.operators.similarity import pair_scores
+from tallyloom.operators.similarity import pair_scores, rating_cells
 from tallyloom.plans import similarity
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.stores.similarity import PairScores
@@ -103,5 +103,5 @@ def test_stored_scores_do_not_depend_on_the_deliveries(spark, matrix, tmp_path):
     store = PairScores(spark, str(tmp_path))
     for part in (0, 1, 1, 2, 0):
         store.merge(spark.createDataFrame(rows[part::3], FILE_SCHEMA), f"part {part}")
-    at_once = pair_scores(spark.createDataFrame(rows, FILE_SCHEMA))
+    at_once = pair_scores(rating_cells(spark.createDataFrame(rows, FILE_SCHEMA)))
     assert_same_rows(store.read().drop("old_pairs").collect(), at_once.collect())
