@@ -40,6 +40,7 @@ def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     usage = materialize(counts(occurrences, "book_id", "word"))
     books = usage.select(F.count_distinct("book_id")).scalar()
     spread = materialize(usage.groupBy("word").agg(F.expr("count(*) AS n_books")))
+    # Both sides are plain scans, the shape in which adaptive execution splits a hot word's rows.
     weighted = usage.join(spread, "word").withColumn(
         "weight", F.col("n") * F.ln(books / F.col("n_books"))
     )
