@@ -34,13 +34,20 @@ def _forecast_reach(edges: DataFrame) -> DataFrame:
 
 
 def _stratify(weights: DataFrame, strata: int) -> DataFrame:
-    """Sort heroes into strata of like weight, each with about the same total."""
+    """Sort heroes into strata of like weight, each with about the same total.
+
+    The very heaviest are like nobody else. They form one more stratum, which is searched in full.
+    """
     # Grades a few percent wide: the logarithm leaves at most some hundreds for the window.
     graded = checkpoint(weights.withColumn("grade", F.expr("floor(16 * log2(weight))")))
-    totals = graded.groupBy("grade").agg(F.expr("sum(weight) AS total"))
-    middle = "sum(total) OVER (ORDER BY grade) - total / 2"
-    grades = totals.selectExpr("grade", f"least(int({strata} * ({middle})), {strata - 1}) stratum")
-    return balanced_join(graded, grades, "grade").selectExpr("src AS hero_id", "stratum")
+    heaviest = graded.orderBy(F.desc("weight"), "src").take(MASK_BITS)
+    is_heaviest = F.col("src").isin([hero.src for hero in heaviest])
+    totals = graded.where(~is_heaviest).groupBy("grade").agg(F.expr("sum(weight) AS total"))
+    middle = "(sum(total) OVER (ORDER BY grade) - total / 2) / sum(total) OVER ()"
+    grades = totals.selectExpr("grade", f"least(int({strata} * {middle}), {strata - 1}) AS stratum")
+    stratum = F.when(is_heaviest, strata).otherwise(F.col("stratum"))
+    members = balanced_join(graded, grades, "grade", "left")
+    return members.select(F.expr("src AS hero_id"), stratum.alias("stratum"))
 
 
 def pairs_within_distance(edges: DataFrame, max_steps: int, strata: int, seed: int) -> DataFrame:
@@ -49,11 +56,12 @@ def pairs_within_distance(edges: DataFrame, max_steps: int, strata: int, seed: i
     Exact searches over all edges start from 64 pseudo-random heroes of each stratum, and each
     stands for its share of the stratum. The estimate is unbiased. Stratifying by forecast reach
     removes most of the variance that hubs cause, and a message stays as small as one number for
-    each stratum, where a counting sketch of the same accuracy would take a kilobyte.
+    each stratum, where a counting sketch of the same accuracy would take a kilobyte. The pairs
+    at distance 1 are simply counted.
     """
     if max_steps < 1 or strata < 1:
         raise ValueError("max_steps and strata must be at least 1")
-    masks = [f"mask_{stratum}" for stratum in range(strata)]
+    masks = [f"mask_{stratum}" for stratum in range(strata + 1)]
     with PinnedTable(edges, "src") as pinned:
         members = _stratify(_forecast_reach(pinned.rows), strata)
         sizes = dict(counts(members, "stratum").collect())
@@ -61,12 +69,14 @@ def pairs_within_distance(edges: DataFrame, max_steps: int, strata: int, seed: i
         bits = [f"if(stratum = {i}, shiftleft(1L, place - 1), 0) {m}" for i, m in enumerate(masks)]
         levels = list(search_many(pinned, drawn.selectExpr("hero_id", *bits), masks, max_steps))
 
-    stands_for = [max(sizes.get(stratum, 0) / MASK_BITS, 1.0) for stratum in range(strata)]
+    stands_for = [max(sizes.get(stratum, 0) / MASK_BITS, 1.0) for stratum in range(len(masks))]
     pairs = " + ".join(f"{n!r}D * bit_count({mask})" for n, mask in zip(stands_for, masks))
     every_distance = edges.sparkSession.range(1, max_steps + 1, numPartitions=1)
     return (
         reduce(DataFrame.union, levels)
+        .where("distance > 1")
         .selectExpr("distance", f"{pairs} AS pairs")
+        .union(pinned.rows.where("src != dst").selectExpr("1", "1D"))
         .union(every_distance.selectExpr("int(id)", "0D"))
         .groupBy("distance")
         .agg(F.expr("sum(pairs) AS pairs"))

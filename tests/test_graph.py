@@ -159,6 +159,15 @@ def test_the_separation_profile_is_close(spark, awkward_dir, tables):
     assert list(estimates) == sorted(estimates) == pytest.approx(exact, rel=0.05)
 
 
+def test_the_separation_profile_is_close_despite_one_huge_hub(spark, data_dir):
+    ring = 3000
+    edges = [(n, (n + 1) % ring) for n in range(ring)] + [(ring, n) for n in range(0, ring, 4)]
+    folder = data_dir(hero_graph=adjacency_lines(edges))
+    found = sorted(network.approx_separation_profile(spark, folder, max_steps=3).collect())
+    exact = [distance * (ring + ring // 4) for distance in (1, 2, 3)]
+    assert [row.pairs_estimate for row in found] == pytest.approx(exact, rel=0.05)
+
+
 def test_betweenness_is_exact_when_everyone_is_a_pivot(spark, data_dir, either_scale):
     draw = random.Random(5)
     edges = [(draw.randrange(14), draw.randrange(14)) for _ in range(40)]
