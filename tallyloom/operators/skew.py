@@ -5,7 +5,7 @@ counted and found small is broadcast, so the large side does not move at all. Ot
 are shuffled, with every hot key cut into slices and its lookup rows copied to each slice.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +90,27 @@ def salted_join(
     return _salted(rows, key, hot).join(copies, [key, "salt"], how).drop("salt")
 
 
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+) -> DataFrame:
+    """A join that slices the hot keys of `rows`, for keys and lookups of any type and width.
+
+    The keys must have the same types on both sides. `rows` are sampled first, so they should be a
+    scan or a checkpoint.
+    """
+    slot = F.xxhash64(*keys)
+    hot = hot_keys(rows.select(slot.alias("slot")), "slot", size)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salted = _salted(rows.withColumn("slot", slot), "slot", hot).drop("slot")
+    copies = _copied(lookup.withColumn("slot", slot), "slot", hot).drop("slot")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def balanced_joins(
     rows: DataFrame,
     lookups: Mapping[str, DataFrame],

@@ -5,13 +5,17 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.session import setting
 from tallyloom.sources.filesystem import locate
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,23 +52,47 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts as long as the application or scope."""
+    folder = new_folder(spark, label)
+    store, own_folder = locate(spark, folder)
+    store.mkdirs(own_folder)
+    if scope := _scope.get():
+        scope.callback(store.delete, own_folder, True)
+    else:
+        store.deleteOnExit(own_folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a new scratch table that lasts as long as the application or scope.
 
     This costs a little more than `checkpoint`, but readers can prune columns and the optimizer
-    sees the true size instead of an estimate.
+    sees the true size instead of an estimate. Spark frees the shuffle files behind it at once.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    store, own_folder = locate(spark, folder)
-    if scope := _scope.get():
-        scope.callback(store.delete, own_folder, True)
-    else:
-        store.deleteOnExit(own_folder)
+    folder = scratch_folder(spark, "table")
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step so that its result is materialized and its other scratch tables go."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        with ExitStack() as scope:
+            outer = _scope.set(scope)
+            try:
+                rows = step(*args, **kwargs)
+            finally:
+                _scope.reset(outer)
+            return materialize(rows)
+
+    return run
+
+
 class Measured(NamedTuple):
     """Saved rows with their number and any further aggregates taken while saving them."""
 
