@@ -26,11 +26,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_words() -> Column:
+def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a window which the text holds more than once."""
 
     def window(start: Column) -> Column:
-        return F.slice("words", start + 1, WINDOW_WORDS)
+        return F.slice(words, start + 1, WINDOW_WORDS)
 
     def repeated_starts(ordered: Column) -> Column:
         def same(this: Column, other: Column) -> Column:
@@ -51,9 +51,9 @@ def _repeated_words() -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(counted)
 
     width = F.lit(WINDOW_WORDS)
-    starts = F.sequence(F.lit(0), F.size("words") - width)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    return F.when(F.size("words") > width, _let(hashes, count)).otherwise(0)
+    return F.when(F.size(words) > width, _let(hashes, count)).otherwise(0)
 
 
 class Signal(NamedTuple):
@@ -68,7 +68,7 @@ SIGNALS = {
     "lines": Signal(lambda: F.filter(F.split("text", "\n"), lambda s: s.rlike(f"[^{SPACE}]"))),
     "n_words": Signal(lambda: F.size("words"), ("words",)),
     "word_chars": Signal(lambda: F.length(F.concat_ws("", "words")), ("words",)),
-    "n_repeat_words": Signal(_repeated_words, ("words",)),
+    "n_repeat_words": Signal(lambda: _let(F.col("words"), _repeated_words), ("words",)),
     "n_lines": Signal(lambda: F.size("lines"), ("lines",)),
     "n_dup_lines": Signal(lambda: F.size("lines") - F.size(F.array_distinct("lines")), ("lines",)),
     "n_symbols": Signal(lambda: F.regexp_count("text", F.lit("[#*$%&|<>]"))),

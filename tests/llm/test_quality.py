@@ -65,6 +65,11 @@ def test_the_cascade_is_one_native_pass_that_splits_words_once(spark, odd_dir):
     assert plan_of(kept).count(r"[^\x20\x09-\x0D]+") == 1
 
 
+def test_a_filter_on_a_signal_does_not_split_the_text_again_for_every_window(spark, odd_dir):
+    report = quality.quality_report(read_documents(spark, odd_dir), RULES)
+    assert "slice(regexp_extract_all" not in plan_of(report.where("n_repeat_words > 0"))
+
+
 def test_verdicts_agree_with_labelled_documents(spark):
     folder = sample_dir("sf0.1")
     labels = dict(table_rows(folder, "labels", "doc_id", "quality"))
