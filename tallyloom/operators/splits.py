@@ -11,7 +11,7 @@ from tallyloom.operators.ordinals import RangeIndex
 from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.operators.skew import balanced_join
 from tallyloom.session import side_by_side
-from tallyloom.sources.outputs import publish_text
+from tallyloom.sources.outputs import replacing
 from tallyloom.sources.ratings import rating_line
 from tallyloom.sources.scratch import checkpoint
 
@@ -76,15 +76,19 @@ def hold_out_first(ratings: DataFrame, held_out: int = 10, min_ratings: int = 20
 def write_splits(ratings: DataFrame, tests: Mapping[str, Column], output_dir: str) -> None:
     """Write the folders `<name>.test` and `<name>.base` for each named test condition.
 
-    Each holds tab-separated user, movie, rating and time, sorted by user and movie across its
-    part files. The ratings are sorted once for all sets. A rerun replaces the sets.
+    Each holds the ratings' own `line` if they have one, or else tab-separated user, movie, rating
+    and time, sorted by user and movie across its part files. The ratings are sorted once for all
+    sets. A rerun replaces the sets once it has written all of them.
     """
-    line = rating_line("user_id", "movie_id", "rating", "rated_at")
+    fields = "user_id", "movie_id", "rating", "rated_at"
+    line = "line" if "line" in ratings.columns else rating_line(*fields)
     in_order = ratings.orderBy("user_id", "movie_id", "line_no")
     lines = checkpoint(in_order.select(line, F.array(*tests.values()).alias("is_test")))
-    writes = [
-        partial(publish_text, lines.where(belongs), output_dir, f"{name}.{suffix}")
+    sets = {
+        f"{name}.{suffix}": lines.where(belongs).select("line")
         for index, name in enumerate(tests)
         for suffix, belongs in (("test", f"is_test[{index}]"), ("base", f"NOT is_test[{index}]"))
-    ]
-    side_by_side(ratings.sparkSession, writes)
+    }
+    with replacing(ratings.sparkSession, output_dir, sets) as drafts:
+        writes = [partial(rows.write.text, drafts[name]) for name, rows in sets.items()]
+        side_by_side(ratings.sparkSession, writes)

@@ -1,9 +1,12 @@
 """The folder into which a job writes its tables and files.
 
-A rerun replaces an output but destroys nothing: what stood at its path is kept in `_superseded`.
+An output is written in `_pending` and takes its place only when it is whole, so a run that fails
+leaves the earlier one readable. A rerun destroys nothing: what it replaces goes to `_superseded`.
 """
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +20,26 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def _vacant_path(spark: SparkSession, output_dir: str, name: str) -> str:
-    path = f"{output_dir}/{name}"
+@contextmanager
+def replacing(spark: SparkSession, output_dir: str, names: Iterable[str]) -> Iterator[dict]:
+    """Give a path to write each named output to, and put them in place if the block succeeds."""
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    move_if_present(spark, path, f"{output_dir}/_superseded/{name}/{version}")
-    return path
+    drafts = {name: f"{output_dir}/_pending/{version}-{i}" for i, name in enumerate(names)}
+    yield drafts
+    for name, draft in drafts.items():
+        move_if_present(spark, f"{output_dir}/{name}", f"{output_dir}/_superseded/{name}/{version}")
+        move_if_present(spark, draft, f"{output_dir}/{name}")
 
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write the Parquet table `<output_dir>/<name>` and read it back."""
-    path = _vacant_path(rows.sparkSession, output_dir, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with replacing(rows.sparkSession, output_dir, [name]) as drafts:
+        rows.write.parquet(drafts[name])
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
 
 def publish_text(lines: DataFrame, output_dir: str, name: str) -> str:
     """Write the `line` column to the folder `<output_dir>/<name>` and return its path."""
-    path = _vacant_path(lines.sparkSession, output_dir, name)
-    lines.select("line").write.text(path)
-    return path
+    with replacing(lines.sparkSession, output_dir, [name]) as drafts:
+        lines.select("line").write.text(drafts[name])
+    return f"{output_dir}/{name}"

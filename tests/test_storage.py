@@ -59,6 +59,13 @@ def test_publishing_again_replaces_the_table_and_keeps_the_old_one(spark, tmp_pa
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_failed_rerun_leaves_the_published_table_readable(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(PySparkException, match="stop"):
+        publish(spark.range(8).where("id < 7 OR raise_error('stop')"), str(tmp_path), "numbers")
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
 def test_a_repeated_delivery_is_ignored(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert table.read().count() == 0

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.plans import feed, ratings, splits, weather
 from tallyloom.sources.tables import SCHEMAS
@@ -32,6 +33,21 @@ def test_folds_are_written_sorted_and_replace_earlier_ones(spark, data_dir, tmp_
         assert text_lines(tmp_path / f"fold{fold}.base") == as_file(set(LOG) - set(test))
 
 
+def test_a_rerun_that_fails_part_way_replaces_no_set(spark, data_dir, tmp_path, monkeypatch):
+    def write_some(writer, path):
+        if next(attempts) == 9:
+            raise OSError("disk full")
+        write(writer, path)
+
+    splits.kfold_split(spark, data_dir(ratings=LOG), str(tmp_path))
+    before = {folder: text_lines(folder) for folder in tmp_path.glob("fold*")}
+    attempts, write = iter(range(10)), DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", write_some)
+    with pytest.raises(OSError, match="disk full"):
+        splits.kfold_split(spark, data_dir(ratings=LOG[:5]), str(tmp_path))
+    assert {folder: text_lines(folder) for folder in tmp_path.glob("fold*")} == before
+
+
 def test_fewer_rows_than_folds(spark, data_dir):
     summary = splits.fold_summary(spark, data_dir(ratings=LOG[:3]))
     assert [row[:3] for row in summary.collect()] == [(1, 1, 2), (2, 1, 2), (4, 1, 2)]
