@@ -6,6 +6,9 @@ A session, or a piece of one, is user_id, started_at, ended_at and its number of
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.matching import matching
+from tallyloom.sources.scratch import checkpoint
+
 
 def session_pieces(ratings: DataFrame, gap: int) -> DataFrame:
     """Fold timed ratings into one piece for each user and stretch of `gap` seconds.
@@ -40,3 +43,21 @@ def merge_sessions(pieces: DataFrame, gap: int) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def session_changes(stored: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
+    """The sessions that new pieces create or change, and with `n` 0 the stored ones they absorb.
+
+    Only stored sessions in or next to a piece's stretch take part, so the rest of a user's history
+    is neither gathered in one task nor written again.
+    """
+    stretches = pieces.selectExpr("user_id", f"floor(started_at / {gap:d}) AS stretch")
+    reach = f"sequence(floor(started_at / {gap:d}) - 1, floor(ended_at / {gap:d}) + 1)"
+    spanned = stored.where("n > 0").withColumn("stretch", F.explode(F.expr(reach)))
+    touched = checkpoint(matching(spanned, stretches).drop("stretch").distinct())
+    merged = merge_sessions(pieces.unionByName(touched), gap)
+    return (
+        merged.unionByName(touched.withColumn("n", F.lit(0)))
+        .groupBy("user_id", "started_at")
+        .agg(F.expr("max(ended_at) AS ended_at"), F.expr("max(n) AS n"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.ratings import stored_feed
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.versioned import VersionedTable, fingerprint
+from tallyloom.stores.versioned import VersionedTable, fingerprint
 from tallyloom.stores.ratings import StandingRatings
 
 

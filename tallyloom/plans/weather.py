@@ -7,8 +7,9 @@ from tallyloom.functions.numeric import fahrenheit
 from tallyloom.operators.readings import STATION_DAY, reported_minimums, trusted_readings
 from tallyloom.sources.outputs import output_folder
 from tallyloom.sources.scratch import checkpoint, materialize
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.sources.weather import read_weather
+from tallyloom.stores.lines import LineLog
 from tallyloom.stores.weather import DailyWeather
 
 
@@ -80,19 +81,21 @@ def weather_daily_upsert(
 ) -> DataFrame:
     """Merge the weather table's new lines into the stored `daily_weather`, in several deliveries.
 
-    A delivery is a range of lines and is named after the last one, so a later run on the same
-    output folder, after a stop or after the table has grown, takes up only what follows it.
+    A delivery is a range of lines. Each line counts once, as `merged_lines` records, so a later run
+    on the same output folder may bring the grown table or only further lines, in any order.
     """
     if deliveries < 1:
         raise ValueError("deliveries must be at least 1")
-    daily = DailyWeather(spark, f"{output_folder(spark, output_dir)}/daily_weather")
+    output_dir = output_folder(spark, output_dir)
+    daily = DailyWeather(spark, f"{output_dir}/daily_weather")
+    log = LineLog(spark, f"{output_dir}/merged_lines", SCHEMAS["weather"])
     weather = read_table(spark, data_dir, "weather")
-    if merged := daily.deliveries():
-        weather = weather.where(F.col("line_no") > int(merged[-1]))
     first, last = weather.selectExpr("min(line_no)", "max(line_no)").first()
     if first is not None:
         span = (last - first) // deliveries + 1
         for start in range(first, last + 1, span):
             stop = min(start + span - 1, last)
-            daily.merge(weather.where(F.col("line_no").between(start, stop)), str(stop))
+            log.admit(weather.where(F.col("line_no").between(start, stop)), f"to {stop}")
+    for rows, delivery in log.pending(daily.deliveries()):
+        daily.merge(rows, delivery)
     return daily.read()

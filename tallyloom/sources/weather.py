@@ -1,21 +1,24 @@
 """Weather files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-FILE_SCHEMA = "station_id string, day string, entry_type string, tenths int, quality_flag string"
+FILE_SCHEMA = (
+    "station_id string, obs_date string, entry_type string, tenths int, quality_flag string"
+)
 FILE_OPTIONS = {"escape": '"'}
 
 
-def read_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless comma-separated station, date, type, value and flag by position.
+def typed_readings(fields: DataFrame) -> DataFrame:
+    """The fields of weather files as readings, with any further columns.
 
     A date may be written with or without hyphens. Station and type are never missing, so an empty
     field there is empty text and not null.
     """
-    return spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS).selectExpr(
-        "coalesce(station_id, '') AS station_id",
-        "try_to_date(replace(day, '-'), 'yyyyMMdd') AS obs_date",
-        "coalesce(entry_type, '') AS entry_type",
-        "tenths",
-        "quality_flag",
-    )
+    day = F.expr("try_to_date(replace(obs_date, '-'), 'yyyyMMdd')")
+    return fields.fillna("", ["station_id", "entry_type"]).withColumn("obs_date", day)
+
+
+def read_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless comma-separated station, date, type, value and flag by position."""
+    return typed_readings(spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.ranking import latest
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 
 _KEY = ["user_id", "movie_id"]
+_ARRIVAL = "struct<modified: timestamp, file: string>"
+_NO_ARRIVAL = f"CAST(NULL AS {_ARRIVAL}) AS arrival"
 
 
 class StandingRatings:
@@ -16,40 +18,49 @@ class StandingRatings:
     or 'inserted' by the feed for a user and movie that the initial load lacked.
     """
 
-    SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint, outcome string"
+    SCHEMA = (
+        "user_id bigint, movie_id bigint, rating double, rated_at bigint, outcome string, "
+        f"arrival {_ARRIVAL}"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self.SCHEMA, _KEY)
 
     def read(self) -> DataFrame:
         """The standing ratings."""
-        return self._table.read()
+        return self._table.read().drop("arrival")
 
     def load(self, ratings: DataFrame) -> None:
         """Fill a new table from typed ratings. A table that is already in use is left alone."""
         if self._table.deliveries():
             return
-        newest = self._newest(ratings.dropna(subset=[*_KEY, "rating"]))
-        rows = newest.selectExpr(*_KEY, "double(rating) AS rating", "rated_at", "'kept' AS outcome")
+        newest = latest(ratings.dropna(subset=[*_KEY, "rating"]), _KEY, ["rated_at", "line_no"])
+        rows = newest.selectExpr(
+            *_KEY, "double(rating) AS rating", "rated_at", "'kept' AS outcome", _NO_ARRIVAL
+        )
         self._table.commit(rows, "initial load")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The feed's ratings that would come to stand, each with the rating it `replaces`.
 
-        A line wins against a stored rating that is not newer. A missing time is the earliest.
+        The newer rating wins, and a missing time is the earliest. Ties go to the later `arrival`,
+        if the feed gives its files' times and paths, and then to the later line or delivery.
         """
-        arrived = materialize(self._newest(feed).drop("line_no"))
+        if "arrival" not in feed.columns:
+            feed = feed.selectExpr("*", _NO_ARRIVAL)
+        arrived = materialize(latest(feed, _KEY, ["rated_at", "arrival", "line_no"]).drop("line_no"))
         stored = self._table.read(only=arrived.select(*_KEY)).selectExpr(
-            *_KEY, "rating AS replaces", "rated_at AS stored_at", "outcome AS origin"
+            *_KEY, "rating AS replaces", "struct(rated_at, arrival) AS since", "outcome AS origin"
         )
         return (
             arrived.join(stored, _KEY, "left")
-            .where("stored_at IS NULL OR rated_at >= stored_at")
+            .where("since IS NULL OR struct(rated_at, arrival) >= since")
             .selectExpr(
                 *_KEY,
                 "rating",
                 "rated_at",
                 "if(origin IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
+                "arrival",
                 "replaces",
             )
         )
@@ -57,7 +68,3 @@ class StandingRatings:
     def apply(self, changes: DataFrame, delivery: str) -> None:
         """Store the result of `changes`, once for each delivery name."""
         self._table.commit(changes.drop("replaces"), delivery)
-
-    @staticmethod
-    def _newest(ratings: DataFrame) -> DataFrame:
-        return latest(ratings, _KEY, ["rated_at", "line_no"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.skew import PinnedTable
 from tallyloom.operators.traversal import Search, single_source
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 
 
 class StoredSearch:

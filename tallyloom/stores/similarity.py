@@ -11,8 +11,8 @@ from tallyloom.operators.similarity import (
     rating_cells,
     score,
 )
-from tallyloom.sources.scratch import checkpoint
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.stores.versioned import VersionedTable
 
 
 class PairScores:
@@ -28,9 +28,13 @@ class PairScores:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._cells = VersionedTable(spark, f"{path}/cells", CELL_SCHEMA)
+        self._cells = VersionedTable(spark, f"{path}/cells", CELL_SCHEMA, order=["user_id"])
         self._sums = VersionedTable(spark, f"{path}/sums", self.SCHEMA, PAIR)
 
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries merged so far, oldest first."""
+        return self._cells.deliveries()
+
     def read(self) -> DataFrame:
         """Each pair's score, num_pairs and `old_pairs`, its count before the last delivery."""
         is_fresh = F.col("last_delivery").isin(self._sums.deliveries()[-1:])
@@ -41,13 +45,13 @@ class PairScores:
 
     def merge(self, ratings: DataFrame, delivery: str) -> None:
         """Add a delivery of ratings, once for each delivery name."""
-        earlier = self._cells.deliveries()
+        earlier = self.deliveries()
         if delivery in earlier:
             return
         arrived = checkpoint(rating_cells(ratings.dropna(subset=["rating"])))
         if earlier:
-            stored = self._cells.read(only=arrived.select("user_id").distinct())
-            sums = self._plus_stored(added_pair_sums(arrived, stored))
+            stored = self._cells.read(only=arrived.select("user_id"))
+            sums = self._plus_stored(materialize(added_pair_sums(arrived, stored)))
         else:
             sums = added_pair_sums(arrived).selectExpr("*", "strength AS last_added")
         # The cells go last: a run stopped in between recomputes the same sums and skips them.
@@ -55,6 +59,7 @@ class PairScores:
         self._cells.commit(arrived, delivery)
 
     def _plus_stored(self, added: DataFrame) -> DataFrame:
-        both = added.alias("added").join(self._sums.read().alias("stored"), PAIR, "left")
+        stored = self._sums.read(only=added.select(*PAIR))
+        both = added.alias("added").join(stored.alias("stored"), PAIR, "left")
         sums = [f"added.{name} + coalesce(stored.{name}, 0) AS {name}" for name in MOMENT_TERMS]
         return both.selectExpr(*PAIR, *sums, "added.strength AS last_added")

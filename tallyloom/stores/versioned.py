@@ -9,6 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.matching import matching
 from tallyloom.sources.filesystem import child_names, create_marker
 
 # Every 8th delivery is written together with the 7 before it, every 64th with the 63 before it,
@@ -37,6 +38,12 @@ def _live(commits: Sequence[_Commit]) -> list[_Commit]:
     return live
 
 
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all layers, each with the number of its `layer`."""
+    tagged = [rows.selectExpr("*", f"{number} AS layer") for number, rows in enumerate(layers)]
+    return reduce(DataFrame.unionByName, tagged)
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A delivery name that depends only on the content of distinct rows, not on their order."""
     size, digest = rows.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
@@ -52,13 +59,23 @@ class VersionedTable:
 
     Without `keys`, a delivery's rows are appended. With `keys`, which must not be null, they
     replace all earlier rows of the same keys. Either way a delivery holds only what it changes.
+
+    Files are sorted by `order`, by default the keys, so that a read of nearby keys skips the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._order = list(order or keys)
         self._seen: list[_Commit] = []
 
     def deliveries(self) -> list[str]:
@@ -66,11 +83,14 @@ class VersionedTable:
         return [commit.delivery for commit in self._commits()]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those whose key columns match one of its rows."""
+        """The current rows; with `only`, just those whose key columns match one of its rows.
+
+        Only the matching rows are shuffled then, however long the table's history.
+        """
         layers = [self._scan(commit.folder) for commit in _live(self._commits())] or [self._scan()]
-        if only is not None:
-            layers = [layer.join(only, only.columns, "left_semi") for layer in layers]
-        return self._overlay(layers)
+        if only is None:
+            return self._overlay(layers)
+        return self._newest(matching(_stacked(layers), only), len(layers))
 
     def commit(self, rows: DataFrame, delivery: str) -> None:
         """Take a delivery's rows, unless a delivery of that name was taken before."""
@@ -80,7 +100,9 @@ class VersionedTable:
         number = len(commits) + 1
         span, name = _span(number), uuid.uuid4().hex
         folded = [self._scan(commit.folder) for commit in _live(commits[number - span :])]
-        self._overlay([*folded, rows]).write.parquet(f"{self._path}/{name}")
+        layer = self._overlay([*folded, rows])
+        layer = layer.sortWithinPartitions(self._order) if self._order else layer
+        layer.write.parquet(f"{self._path}/{name}")
         marker = f"{number:010d}.{span}.{name}.{quote(delivery, safe='')}"
         create_marker(self._spark, f"{self._path}/_commits/{marker}")
 
@@ -111,10 +133,12 @@ class VersionedTable:
             return reduce(DataFrame.unionByName, layers)
         # The first layer is by far the largest, so it is only filtered and stays out of the window.
         base, *later = layers
-        tagged = [rows.selectExpr("*", f"{i} AS layer") for i, rows in enumerate(later)]
-        changes = reduce(DataFrame.unionByName, tagged)
+        changes = _stacked(later)
         unchanged = base.join(changes, self._keys, "left_anti").select(base.columns)
-        if len(later) > 1:
+        return unchanged.unionByName(self._newest(changes, len(later)))
+
+    def _newest(self, stacked: DataFrame, layers: int) -> DataFrame:
+        if self._keys and layers > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("layer"))
-            changes = changes.withColumn("layer", F.rank().over(newest_first)).where("layer = 1")
-        return unchanged.unionByName(changes.drop("layer"))
+            stacked = stacked.withColumn("layer", F.rank().over(newest_first)).where("layer = 1")
+        return stacked.drop("layer")

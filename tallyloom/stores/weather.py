@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import fahrenheit
 from tallyloom.operators.readings import STATION_DAY
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 
 
 class DailyWeather:
@@ -22,7 +22,8 @@ class DailyWeather:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, self.SCHEMA, STATION_DAY)
+        # A delivery covers a few days of all stations, so the files are in order of date.
+        self._table = VersionedTable(spark, path, self.SCHEMA, STATION_DAY, STATION_DAY[::-1])
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, oldest first."""

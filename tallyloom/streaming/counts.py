@@ -11,7 +11,7 @@ from tallyloom.functions.text import each_word
 from tallyloom.operators.ranking import counts, labelled, top_k
 from tallyloom.sources import ratings
 from tallyloom.sources.tables import read_titles
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob
 
 

@@ -4,11 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallyloom.operators.sessions import merge_sessions, session_pieces
-from tallyloom.plans.feed import StandingRatings
+from tallyloom.operators.sessions import session_changes, session_pieces
 from tallyloom.sources.ratings import parse_feed
 from tallyloom.sources.scratch import checkpoint, materialize
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
+from tallyloom.stores.ratings import StandingRatings
 from tallyloom.streaming.job import StreamJob, add_to, in_file_order
 
 SESSION_GAP_SECONDS = 1800
@@ -23,7 +23,7 @@ class FeedIngest(StreamJob):
     @cached_property
     def _events(self) -> VersionedTable:
         schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-        return self.table("events", schema)
+        return self.table("events", schema, order=["user_id", "movie_id"])
 
     @cached_property
     def _rejected(self) -> VersionedTable:
@@ -48,7 +48,11 @@ class FeedIngest(StreamJob):
 
 
 class RatingHistogram(StreamJob):
-    """Keep the histogram of standing ratings current while users add and change ratings."""
+    """Keep the histogram of standing ratings current while users add and change ratings.
+
+    Of two lines with the same time, the one in the later file stands: by modification time, then
+    by path, whether or not the files come in the same batch.
+    """
 
     @cached_property
     def _standing(self) -> StandingRatings:
@@ -62,7 +66,9 @@ class RatingHistogram(StreamJob):
         return self.lines()
 
     def update(self, batch: DataFrame, name: str) -> None:
-        changes = checkpoint(self._standing.changes(parse_feed(in_file_order(batch)).rows))
+        feed = parse_feed(in_file_order(batch)).rows
+        feed = feed.selectExpr("*", "struct(line_no.modified, line_no.file) AS arrival")
+        changes = checkpoint(self._standing.changes(feed))
         moves = changes.selectExpr("stack(2, rating, 1L, replaces, -1L) AS (rating, n)").dropna()
         add_to(self._histogram, moves, "rating", name)
         self._standing.apply(changes, name)
@@ -74,13 +80,14 @@ class RatingHistogram(StreamJob):
 class RatingSessions(StreamJob):
     """Group each user's arriving ratings into sittings separated by half an hour of silence.
 
-    A late line may extend a stored sitting or unite two.
+    A late line may extend a stored sitting or unite two. A batch writes only the sittings near its
+    own lines.
     """
 
     @cached_property
     def _sessions(self) -> VersionedTable:
         schema = "user_id bigint, started_at bigint, ended_at bigint, n bigint"
-        return self.table("sessions", schema, ["user_id"])
+        return self.table("sessions", schema, ["user_id", "started_at"])
 
     def source(self) -> DataFrame:
         return self.lines()
@@ -89,8 +96,7 @@ class RatingSessions(StreamJob):
         ratings = parse_feed(in_file_order(batch)).rows
         arrived = materialize(session_pieces(ratings, SESSION_GAP_SECONDS))
         stored = self._sessions.read(only=arrived.select("user_id"))
-        sessions = merge_sessions(arrived.unionByName(stored), SESSION_GAP_SECONDS)
-        self._sessions.commit(sessions, name)
+        self._sessions.commit(session_changes(stored, arrived, SESSION_GAP_SECONDS), name)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().where("n > 0")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyloom.operators.graph import distinct_edges
 from tallyloom.sources.heroes import parse_adjacency
 from tallyloom.sources.scratch import checkpoint, materialize
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob, add_to
 
 
@@ -16,7 +16,7 @@ class HeroDegree(StreamJob):
 
     @cached_property
     def _edges(self) -> VersionedTable:
-        return self.table("edges", "src bigint, dst bigint")
+        return self.table("edges", "src bigint, dst bigint", order=["src", "dst"])
 
     @cached_property
     def _degrees(self) -> VersionedTable:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tallyloom.operators.ranking import add_up
 from tallyloom.sources.lines import file_order
 from tallyloom.sources.scratch import materialize, scratch_scope
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 
 
 class StreamJob(ABC):
@@ -70,9 +70,11 @@ class StreamJob(ABC):
         """The arriving text as `line`, with the `origin` that `in_file_order` needs."""
         return self.reader().text(self.inbox).selectExpr("_metadata AS origin", "value AS line")
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> VersionedTable:
         """One of this job's tables."""
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, order)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -80,8 +82,9 @@ class StreamJob(ABC):
 
 
 def in_file_order(batch: DataFrame) -> DataFrame:
-    """A batch of arriving text as line_no and line."""
-    return batch.select(file_order("origin").alias("line_no"), "line")
+    """A batch of arriving text as line_no, which also says when its file was `modified`, and line."""
+    line_no = file_order("origin").withField("modified", batch["origin.file_modification_time"])
+    return batch.select(line_no.alias("line_no"), "line")
 
 
 def add_to(table: VersionedTable, increments: DataFrame, key: str, name: str) -> None:

@@ -1,5 +1,7 @@
 """One movie's similarity to all others, kept current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ class SimilarMovies(StreamJob):
     ):
         super().__init__(spark, inbox, output_dir, max_files)
         self._movie_id = movie_id
-        self._cells = self.table("cells", CELL_SCHEMA)
+        self._own = self.table("own_cells", CELL_SCHEMA, order=["user_id"])
+        self._others = self.table("other_cells", CELL_SCHEMA, order=["user_id"])
         schema = "movie_id bigint, strength bigint, sum_xy double, sum_xx double, sum_yy double"
         self._sums = self.table("sums", schema, ["movie_id"])
 
@@ -41,16 +44,16 @@ class SimilarMovies(StreamJob):
 
     def update(self, batch: DataFrame, name: str) -> None:
         arrived = materialize(rating_cells(batch))
-        stored = self._cells.read()
         is_own = F.col("movie_id") == self._movie_id
-
-        def pair_up(own: DataFrame, others: DataFrame) -> DataFrame:
-            return sums_against(own.where(is_own), others.where(~is_own), "user_id", "movie_id")
-
+        own, others = arrived.where(is_own), arrived.where(~is_own)
+        earlier_own = self._own.read(only=others.select("user_id"))
+        earlier_others = self._others.read(only=own.select("user_id"))
+        pair_up = partial(sums_against, shared="user_id", compared="movie_id")
         # Every new pair has a new rating on at least one side.
-        added = pair_up(arrived, arrived.unionByName(stored)).union(pair_up(stored, arrived))
+        added = pair_up(own, others.unionByName(earlier_others)).union(pair_up(earlier_own, others))
         add_to(self._sums, added, "movie_id", name)
-        self._cells.commit(arrived, name)
+        self._own.commit(own, name)
+        self._others.commit(others, name)
 
     def result(self) -> DataFrame:
         scores = self._sums.read().select("movie_id", score(), "strength")

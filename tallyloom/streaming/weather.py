@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import fahrenheit
 from tallyloom.operators.readings import reported_minimums
-from tallyloom.sources.tables import SCHEMAS
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.sources import weather
+from tallyloom.sources.scratch import checkpoint
+from tallyloom.stores.versioned import VersionedTable
 from tallyloom.streaming.job import StreamJob
 
 
 class RecordLows(StreamJob):
-    """Raise an alert whenever a station's minimum falls, as Parquet files of weather rows arrive.
+    """Raise an alert whenever a station's minimum falls, as comma-separated weather files arrive.
 
-    Rows are compared by line_no within a batch. Files should arrive in that order too: an alert,
-    once raised, is not taken back.
+    Each line has its line_no as a sixth field, by which lines are compared within a batch. Files
+    should arrive in that order too: an alert, once raised, is not taken back.
     """
 
     @cached_property
@@ -24,23 +25,33 @@ class RecordLows(StreamJob):
         schema = "line_no bigint, station_id string, obs_date date, min_f double, previous_f double"
         return self.table("alerts", schema)
 
+    @cached_property
+    def _records(self) -> VersionedTable:
+        return self.table("records", "station_id string, record_f double", ["station_id"])
+
     def source(self) -> DataFrame:
-        return reported_minimums(self.reader().schema(SCHEMAS["weather"]).parquet(self.inbox))
+        schema = f"{weather.FILE_SCHEMA}, line_no bigint"
+        fields = self.reader().csv(self.inbox, schema, **weather.FILE_OPTIONS)
+        numbered = F.coalesce("line_no", F.raise_error("a weather line lacks its line_no"))
+        return reported_minimums(weather.typed_readings(fields)).withColumn("line_no", numbered)
 
     def update(self, batch: DataFrame, name: str) -> None:
         # Only a value's first report can be a record, so the window sees one row per temperature.
-        first_reports = batch.groupBy("station_id", fahrenheit(F.col("tenths")).alias("min_f")).agg(
-            F.expr("min(line_no) AS line_no"), F.expr("min_by(obs_date, line_no) AS obs_date")
+        first_reports = checkpoint(
+            batch.groupBy("station_id", fahrenheit(F.col("tenths")).alias("min_f")).agg(
+                F.expr("min(line_no) AS line_no"), F.expr("min_by(obs_date, line_no) AS obs_date")
+            )
         )
-        records = self._alerts.read().groupBy("station_id").agg(F.expr("min(min_f) AS record_f"))
+        records = self._records.read(only=first_reports.select("station_id"))
         earlier = Window.partitionBy("station_id").orderBy("line_no")
         lowest_earlier = F.min("min_f").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        alerts = (
+        alerts = checkpoint(
             first_reports.join(records, "station_id", "left")
             .withColumn("previous_f", F.least("record_f", lowest_earlier))
             .where("previous_f IS NULL OR min_f < previous_f")
         )
         self._alerts.commit(alerts.drop("record_f"), name)
+        self._records.commit(alerts.groupBy("station_id").agg(F.expr("min(min_f) record_f")), name)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyloom.operators import skew
+from tallyloom.operators import matching, skew
 from tallyloom.operators.ranking import top_k, top_k_per_group
 from tallyloom.operators.similarity import scores_against_movie, single_cells
 from tallyloom.operators.skew import balanced_join, by_key
@@ -12,6 +12,7 @@ from tallyloom.operators.splits import with_folds
 from tallyloom.operators.traversal import search, single_source
 from tallyloom.plans import ratings
 from tallyloom.sources.tables import read_table
+from tallyloom.stores.versioned import VersionedTable
 from tests.comparison import sample_dir
 
 
@@ -65,3 +66,35 @@ def test_a_search_leaves_no_lineage_behind(spark):
     reached = search(chain, single_source(spark, 0), max_steps=None)
     assert sorted(reached.collect()) == [(n, n) for n in range(5)]
     assert "Join" not in plan_of(reached)
+
+
+def stored_history(spark, folder, size) -> VersionedTable:
+    """A table of two layers in which user 0 holds a third of the rows."""
+    table = VersionedTable(spark, str(folder), "user bigint, item bigint", ["user", "item"])
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS user", "id AS item")
+    table.commit(rows, "first")
+    table.commit(rows.where("item < 100"), "second")
+    return table
+
+
+def test_a_delivery_reads_stored_rows_within_its_bounds_and_in_place(spark, tmp_path):
+    plan = plan_of(stored_history(spark, tmp_path, 1000).read(only=spark.range(4, 6).toDF("user")))
+    assert "GreaterThanOrEqual(user,4), LessThanOrEqual(user,5)" in plan
+    assert not re.search(r"\bExchange ", plan.split("BroadcastHashJoin", 1)[1])
+
+
+def test_keys_too_many_to_broadcast_move_no_more_of_a_longer_history(
+    spark, tmp_path, at_scale, monkeypatch
+):
+    def counting(rows, *rest):
+        moved.append(rows.count())
+        return skew.spread_join(rows, *rest)
+
+    moved = []
+    monkeypatch.setattr(matching, "spread_join", counting)
+    keys = spark.range(1, 601).selectExpr("if(id = 600, 999999, id) AS user")
+    for size in (10_000, 100_000):
+        table = stored_history(spark, tmp_path / str(size), size)
+        assert table.read(only=keys).count() == 400
+    assert moved[0] <= moved[1] < 1.1 * 400
+    assert "salt" in plan_of(table.read(only=spark.range(2).toDF("user")))

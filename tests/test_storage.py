@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyloom.sources import versioned
+from tallyloom.stores import versioned
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.scratch import materialize, scratch_scope, shared_folder
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key bigint, value string"

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyloom.plans import feed, ratings, splits, weather
+from tallyloom.plans import feed, ratings, similarity, splits, weather
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.stores.weather import DailyWeather
 from tests.comparison import assert_same_rows, text_lines
@@ -123,3 +123,29 @@ def test_a_grown_weather_table_is_merged_from_where_the_last_run_ended(spark, da
     for size in (3, 5, 5):
         daily = weather.weather_daily_upsert(spark, data_dir(weather=rows[:size]), str(tmp_path))
         assert daily.collect() == [("A", day, None, None, float(size), size - 1)]
+
+
+def test_weather_lines_below_the_last_merged_one_are_merged_or_refused(spark, data_dir, tmp_path):
+    def merge(*lines):
+        rows = [(line, station, datetime.date(2024, 1, 1), "PRCP", 5, None) for line, station in lines]
+        daily = weather.weather_daily_upsert(spark, data_dir(weather=rows), str(tmp_path), 1)
+        return sorted(row.station_id for row in daily.collect())
+
+    assert merge((5, "A")) == ["A"]
+    assert merge((1, "B")) == ["A", "B"]
+    with pytest.raises(ValueError, match="line 1 was merged before"):
+        merge((1, "C"), (2, "D"))
+    assert merge() == ["A", "B"]
+
+
+def test_a_refresh_counts_each_rating_once_whatever_its_start(spark, data_dir, tmp_path):
+    rows = numbered((user, movie, 4, 10 * user) for user in (1, 2, 3) for movie in (7, 8))
+
+    def refresh(size, start):
+        folder = data_dir(ratings=rows[:size])
+        (pair,) = similarity.movie_similarity_refresh(spark, folder, str(tmp_path), start, 0).collect()
+        return pair.num_pairs, pair.old_pairs
+
+    assert refresh(4, start=20) == refresh(4, start=20) == (2, 1)
+    assert refresh(6, start=20) == (3, 2)
+    assert refresh(6, start=30) == (3, 3)

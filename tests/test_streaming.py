@@ -2,13 +2,13 @@
 
 import datetime
 import math
+import os
 from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.sources.tables import SCHEMAS
-from tallyloom.sources.versioned import VersionedTable
+from tallyloom.stores.versioned import VersionedTable
 from tallyloom.streaming.counts import DailyMovieCounts, PopularMovies, WordCounts
 from tallyloom.streaming.feed import FeedIngest, RatingHistogram, RatingSessions
 from tallyloom.streaming.heroes import HeroDegree
@@ -17,6 +17,7 @@ from tallyloom.streaming.weather import RecordLows
 from tests.comparison import assert_same_rows
 
 DAY_ONE, DAY_TWO = datetime.date(1970, 1, 1), datetime.date(1970, 1, 2)
+FIRST_ALERTS = [(1, "A", DAY_ONE, 50.0, None), (2, "A", DAY_ONE, 32.0, 50.0)]
 
 
 class Delivery(NamedTuple):
@@ -67,6 +68,23 @@ STORIES = {
         Delivery(["1 2 2 1", "3", "x"], [(1, 3, 1), (3, 0, 0)]),
         Delivery(["1 2 4", "2 1"], [(1, 5, 2), (2, 1, 1), (3, 0, 0)]),
     ],
+    PopularMovies: [
+        Delivery(
+            [f"1\t{movie}\t3\t0" for movie in (1, 1, 1, 2, 2, 3, 3, "")],
+            [(1, 1, None, 3), (2, 2, None, 2)],
+        ),
+        Delivery([f"1\t{movie}\t3\t0" for movie in (3, 3, 4)], [(1, 3, "Third", 4), (2, 1, None, 3)]),
+    ],
+    RecordLows: [
+        Delivery(
+            [f"A,19700101,{rest}" for rest in ("TMIN,0,,2", "TMIN,100,,1", "TMIN,50,,3", "tmin,-9,,4")],
+            FIRST_ALERTS,
+        ),
+        Delivery(
+            [f"A,1970-01-02,{rest}" for rest in ("TMIN,0,,5", "GTMIN,-100,S,6", "TMIN,-100,,7", "TMIN,,,8")],
+            [*FIRST_ALERTS, (6, "A", DAY_TWO, 14.0, 32.0)],
+        ),
+    ],
 }
 
 
@@ -75,9 +93,16 @@ def folders(tmp_path):
     return f"{tmp_path}/inbox", f"{tmp_path}/output"
 
 
+@pytest.fixture
+def new_job(spark, folders, data_dir):
+    """Make a job of some class on the test's folders, as a restart would."""
+    chart = {"data_dir": data_dir(movies=[(3, "Third", None, None, None, None)]), "k": 2}
+    return lambda kind: kind(spark, *folders, **(chart if kind is PopularMovies else {}))
+
+
 @pytest.mark.parametrize("job_class", STORIES)
 def test_a_crash_after_a_commit_loses_and_recounts_nothing(
-    spark, text_file, folders, monkeypatch, job_class
+    new_job, text_file, monkeypatch, job_class
 ):
     commit = VersionedTable.commit
 
@@ -90,17 +115,17 @@ def test_a_crash_after_a_commit_loses_and_recounts_nothing(
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(VersionedTable, "commit", commit_then_crash)
-                job_class(spark, *folders).catch_up()
-        job = job_class(spark, *folders)
+                new_job(job_class).catch_up()
+        job = new_job(job_class)
         job.catch_up()
         assert_same_rows(job.result().collect(), delivery.result)
 
 
 @pytest.mark.parametrize("job_class", STORIES)
-def test_one_batch_gives_the_same_result_as_several(spark, text_file, folders, job_class):
+def test_one_batch_gives_the_same_result_as_several(new_job, text_file, job_class):
     for number, delivery in enumerate(STORIES[job_class]):
         text_file(f"inbox/{number}", delivery.lines)
-    job = job_class(spark, *folders)
+    job = new_job(job_class)
     job.catch_up()
     assert_same_rows(job.result().collect(), STORIES[job_class][-1].result)
 
@@ -118,26 +143,25 @@ def test_a_running_job_picks_up_files_and_sets_bad_lines_aside(spark, text_file,
     assert_same_rows(rejected, [("oops", "too_few_fields"), ("1::2::x", "bad_rating")])
 
 
-def test_a_movie_climbs_into_the_chart_with_earlier_ratings(spark, text_file, folders, data_dir):
-    catalog = data_dir(movies=[(3, "Third", None, None, None, None)])
-    deliveries = [
-        ([1, 1, 1, 2, 2, 3, 3, ""], [(1, 1, None, 3), (2, 2, None, 2)]),
-        ([3, 3, 4], [(1, 3, "Third", 4), (2, 1, None, 3)]),
-    ]
-    for number, (movies, chart) in enumerate(deliveries):
-        text_file(f"inbox/{number}", [f"1\t{movie}\t3\t0" for movie in movies])
-        job = PopularMovies(spark, *folders, data_dir=catalog, k=2)
+@pytest.mark.parametrize("batches", [[(9, 10)], [(9,), (10,)], [(10,), (9,)]])
+def test_the_later_file_wins_a_tie_in_whatever_batch(new_job, text_file, batches):
+    for batch in batches:
+        for number in batch:
+            path = text_file(f"inbox/feed-{number}", [f"1::1::{number / 2}::9"])
+            os.utime(path, (1_700_000_000 + number,) * 2)
+        job = new_job(RatingHistogram)
         job.catch_up()
-        assert job.result().collect() == chart
+    assert job.result().collect() == [(5.0, 1)]
 
 
-def test_only_a_strictly_lower_minimum_raises_an_alert(spark, folders):
-    deliveries = [[(1, "TMIN", 100), (2, "TMIN", 0), (3, "TMIN", 50), (4, "tmin", -500)]]
-    deliveries += [[(5, "TMIN", 0), (6, "GTMIN", -100), (7, "TMIN", -100), (8, "TMIN", None)]]
-    for delivery in deliveries:
-        rows = [(line, "A", DAY_ONE, kind, tenths, None) for line, kind, tenths in delivery]
-        spark.createDataFrame(rows, SCHEMAS["weather"]).write.parquet(folders[0], mode="append")
-        job = RecordLows(spark, *folders)
-        job.catch_up()
-    alerts = job.result().select("line_no", "min_f", "previous_f").collect()
-    assert_same_rows(alerts, [(1, 50.0, None), (2, 32.0, 50.0), (6, 14.0, 32.0)])
+def test_a_batch_rewrites_only_the_sessions_it_touches(spark, new_job, text_file, tmp_path):
+    text_file("inbox/0", [f"1::1::3::{day * 86_400}" for day in range(50)])
+    new_job(RatingSessions).catch_up()
+    before = set(tmp_path.glob("output/sessions/*"))
+    text_file("inbox/1", ["1::1::3::86000"])
+    job = new_job(RatingSessions)
+    job.catch_up()
+    (layer,) = set(tmp_path.glob("output/sessions/*")) - before
+    written = [(1, 86_000, 86_400, 2), (1, 86_400, 86_400, 0)]
+    assert_same_rows(spark.read.parquet(str(layer)).collect(), written)
+    assert job.result().count() == 50
