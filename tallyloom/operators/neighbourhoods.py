@@ -1,5 +1,8 @@
 """What neighbourhoods have in common: triangles and overlapping circles."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,10 @@ from tallyloom.operators.graph import both_ways
 from tallyloom.operators.ordinals import number_within
 from tallyloom.operators.ranking import counts
 from tallyloom.operators.skew import balanced_join, balanced_joins, hot_keys, salted_join
-from tallyloom.sources.scratch import checkpoint, measure
+from tallyloom.sources.scratch import checkpoint, materialize, measure
+
+# A key is lengthened if it would propose this many times more pairs than that adds entries.
+LENGTHEN_RATIO = 4
 
 
 def triangle_counts(links: DataFrame) -> DataFrame:
@@ -46,24 +52,46 @@ def _rarest_first(edges: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
-    """The circles `small` and `src` that share an early enough member, and their summed `sizes`."""
+def _candidates(members: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+    """The circles `small` and `src` that share early enough members, and their summed `sizes`.
+
+    A circle has an entry for each `key`, a guess at the first members that it shares with another.
+    Keys start as one member. One that many circles have is lengthened by each possible next member.
+    """
     # Slightly low, so that rounding errs toward proposing a candidate.
     threshold = min_jaccard * (1 - 1e-9)
-    # Two circles must share this part of their summed sizes. If a member is the first that they
-    # share, its `rest` in each is the most that they can.
-    part = f"{threshold / (1 + threshold)!r}D"
-    larger = members.where(f"rest >= {threshold!r}D * size")
-    smaller = members.where(f"rest >= {part} * 2 * size").selectExpr(
-        "src AS small", "dst", "size AS small_size", "rest AS small_rest"
-    )
-    return (
-        salted_join(larger, smaller, "dst", hot_keys(larger, "dst"))
-        .where("small_size < size OR (small_size = size AND small < src)")
-        .where(f"least(rest, small_rest) >= {part} * (size + small_size)")
-        .selectExpr("small", "src", "size + small_size AS sizes")
-        .distinct()
-    )
+    # Two circles must share this part of their summed sizes.
+    part = threshold / (1 + threshold)
+    longest = max(math.ceil(2 * part * min_size), 1)
+    fits_larger, fits_smaller = f"most >= {threshold!r}D * size", f"most >= {2 * part!r}D * size"
+
+    def proposals(entries: DataFrame) -> DataFrame:
+        smaller = entries.where(fits_smaller).toDF("key", "small", "small_size", "small_most")
+        return (
+            salted_join(entries, smaller, "key", hot_keys(entries, "key"))
+            .where("small_size < size OR (small_size = size AND small < src)")
+            .where(f"least(most, small_most) >= {part!r}D * (size + small_size)")
+            .selectExpr("small", "src", "size + small_size AS sizes")
+        )
+
+    # `most` is what two circles can share at most if the key lists the first members they share.
+    entries = members.selectExpr("dst AS key", "src", "size", "rest AS most").where(fits_larger)
+    fewest, found = f"ceil({threshold!r}D * size)", []
+    for length in range(1, longest):
+        costs = entries.groupBy("key").agg(
+            F.expr(f"count(*) / 2 * count_if({fits_smaller}) AS pairs"),
+            F.expr(f"sum(most - {fewest} + 1) AS added"),
+        )
+        crowded, size, _ = measure(costs.where(f"pairs > {LENGTHEN_RATIO} * added").select("key"))
+        if size == 0:
+            break
+        found.append(proposals(balanced_join(entries, crowded, "key", "left_anti", size)))
+        guesses = balanced_join(entries, crowded, "key", "left_semi", size).selectExpr(
+            "key", "src", f"explode(sequence({fewest}, most)) AS most"
+        )
+        longer = guesses.withColumn("rest", F.col("most") - length).join(members, ["src", "rest"])
+        entries = materialize(longer.selectExpr("xxhash64(key, dst) AS key", "src", "size", "most"))
+    return reduce(DataFrame.union, found, proposals(entries)).distinct()
 
 
 def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
@@ -79,8 +107,9 @@ def overlapping_circles(edges: DataFrame, min_jaccard: float, min_size: int) ->
         raise ValueError("min_jaccard must lie above 0 and be at most 1")
     members = checkpoint(_rarest_first(checkpoint(edges), min_size))
     circles = members.select("src", "dst")
+    candidates = _candidates(members, min_jaccard, min_size)
     return (
-        balanced_join(circles.toDF("small", "dst"), _candidates(members, min_jaccard), "small")
+        balanced_join(circles.toDF("small", "dst"), candidates, "small")
         .join(circles.hint("merge"), ["src", "dst"], "left_semi")
         .groupBy("small", "src", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS jaccard"))

@@ -3,11 +3,20 @@
 Ratings are not centred, and a user who rated only one of two movies does not enter either norm.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import at_decimals, cosine
-from tallyloom.operators.cooccurrence import PAIR, SelfProduct, both_directions, supported_totals
+from tallyloom.operators.cooccurrence import (
+    PAIR,
+    SelfProduct,
+    both_directions,
+    of_popular_movies,
+    supported_totals,
+    totals_among,
+)
 from tallyloom.operators.ranking import add_up, top_k_per_group
 from tallyloom.operators.ratings import HAS_IDS
 from tallyloom.operators.skew import balanced_join, fits_broadcast
@@ -16,6 +25,8 @@ from tallyloom.sources.scratch import checkpoint, measure
 # Two movies are neighbours when their score and their number of common ratings exceed these.
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
+# About three standard errors of a cosine near MIN_SCORE, times the root of its number of raters.
+SCORE_DOUBT = 0.1
 # The movie whose neighbours are listed unless another is named.
 DEFAULT_MOVIE = 50
 
@@ -120,13 +131,41 @@ def scores_against_movie(cells: DataFrame, movie_id: int) -> DataFrame:
     return sums.select("movie_id", score(), "strength")
 
 
-def neighbour_pairs(
-    current: DataFrame, min_score: float, min_strength: int, min_audience: int = 0
-) -> DataFrame:
+def _neighbours(sums: DataFrame, min_score: float, min_strength: int) -> DataFrame:
+    return sums.select(*PAIR, score(), "strength").where(is_neighbour(min_score, min_strength))
+
+
+def neighbour_pairs(current: DataFrame, min_score: float, min_strength: int) -> DataFrame:
     """movie1, movie2, score and strength of all neighbours, from one rating per user and movie."""
     cells = current.select("user_id", "movie_id", "rating")
-    sums = supported_totals(cells, RATING_TERMS, min_strength, min_audience)
-    return sums.select(*PAIR, score(), "strength").where(is_neighbour(min_score, min_strength))
+    return _neighbours(supported_totals(cells, RATING_TERMS, min_strength), min_score, min_strength)
+
+
+def estimated_neighbour_pairs(
+    current: DataFrame, min_score: float, min_strength: int, one_in: int, tolerance: float
+) -> DataFrame:
+    """Nearly what `neighbour_pairs` gives, pairing all ratings of only one user in `one_in`.
+
+    That sample rules out the pairs that fall clearly short. It settles those that are clearly alike
+    and so strong that three standard errors of their strength are within `tolerance` of it. For the
+    doubtful rest the other users' ratings are added, which makes their values exact.
+    """
+    cells = of_popular_movies(current.select("user_id", "movie_id", "rating"), min_strength)
+    is_drawn, undrawn = F.expr(f"pmod(xxhash64(user_id, 0), {one_in:d}) = 0"), 1 - 1 / one_in
+    # Even a pair that only just has the strength passes this bar nineteen times in twenty.
+    expected = (min_strength + 1) / one_in
+    bar = math.ceil(expected - 1.5 * math.sqrt(expected * undrawn)) - 1
+    doubt = SCORE_DOUBT / F.sqrt("strength")
+    sampled = supported_totals(cells.where(is_drawn), RATING_TERMS, bar)
+    sampled = checkpoint(sampled.where(score() + doubt > min_score))
+
+    enough = max(undrawn * (3 / tolerance) ** 2, min_strength)
+    is_settled = (F.col("strength") > enough) & (score() - doubt > min_score)
+    doubtful = sampled.where(~is_settled)
+    rest = totals_among(cells.where(~is_drawn), doubtful.select(*PAIR), RATING_TERMS)
+    exact = add_up(doubtful.unionByName(rest), *PAIR)
+    settled = sampled.where(is_settled).withColumn("strength", F.col("strength") * one_in)
+    return _neighbours(exact.unionByName(settled), min_score, min_strength)
 
 
 def best_neighbours(pairs: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import at_decimals
 from tallyloom.functions.text import ascii_only, each_word
 from tallyloom.operators.ranking import counts, top_k_per_group
-from tallyloom.operators.skew import balanced_join
+from tallyloom.operators.skew import balanced_join, spread_join
 from tallyloom.sources.lines import on_all_cores, read_lines
 from tallyloom.sources.scratch import checkpoint, materialize
 from tallyloom.sources.tables import read_table
@@ -40,8 +40,7 @@ def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     usage = materialize(counts(occurrences, "book_id", "word"))
     books = usage.select(F.count_distinct("book_id")).scalar()
     spread = materialize(usage.groupBy("word").agg(F.expr("count(*) AS n_books")))
-    # Both sides are plain scans, the shape in which adaptive execution splits a hot word's rows.
-    weighted = usage.join(spread, "word").withColumn(
+    weighted = spread_join(usage, spread, ["word"]).withColumn(
         "weight", F.col("n") * F.ln(books / F.col("n_books"))
     )
     best = top_k_per_group(weighted, "book_id", [at_decimals(F.col("weight"), 6).desc(), "word"], k)

@@ -47,10 +47,24 @@ def test_quantiles(spark, folder):
             assert first <= last and first - slack <= share * row.n <= last + slack
 
 
-def test_similar_pairs_are_missed_only_within_the_margin(spark, folder):
+def test_similar_pairs_are_found_with_close_values(spark, folder):
     sql = f"""WITH {NEIGHBOURS} SELECT movie_id, similar_id, score, strength FROM neighbours
               WHERE movie_id < similar_id"""
-    found = similarity.approx_movie_similarity(spark, folder).collect()
+    exact = {row[:2]: row[2:] for row in run_sql(folder, sql)[1]}
+    found = {row[:2]: row[2:] for row in similarity.approx_movie_similarity(spark, folder).collect()}
+    assert len(found.keys() - exact.keys()) <= 0.005 * len(found)
+    close = [
+        pair
+        for pair, (score, strength) in exact.items()
+        if found.get(pair) == (pytest.approx(score, abs=0.01), pytest.approx(strength, rel=0.2))
+    ]
+    assert len(close) >= 0.97 * len(exact)
+
+
+def test_verified_pairs_are_exact_also_for_heavy_users(spark, awkward_dir, at_scale):
+    sql = f"""WITH {NEIGHBOURS} SELECT movie_id, similar_id, score, strength FROM neighbours
+              WHERE movie_id < similar_id"""
+    found = similarity.approx_movie_similarity(spark, awkward_dir, tolerance=1e-6).collect()
     pairs = {row[:2] for row in found}
-    expected = [row for row in run_sql(folder, sql)[1] if row[3] > 60 or row[:2] in pairs]
-    assert_same_rows(found, expected)
+    assert found
+    assert_same_rows(found, [row for row in run_sql(awkward_dir, sql)[1] if row[:2] in pairs])

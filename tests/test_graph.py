@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyloom.operators import neighbourhoods
 from tallyloom.operators.graph import distinct_edges
 from tallyloom.operators.skew import PinnedTable
 from tallyloom.plans import heroes, network, paths
@@ -42,7 +43,7 @@ def shortest_paths(circles, source):
     return distance, count
 
 
-def exact_betweenness(edges, max_steps):
+def exact_betweenness(edges):
     """By definition: for every two heroes, the share of their shortest paths through a third."""
     circles = circles_of(edges)
     routes = {hero: shortest_paths(circles, hero) for hero in {h for edge in edges for h in edge}}
@@ -51,7 +52,7 @@ def exact_betweenness(edges, max_steps):
         for middle, before in distance.items():
             onward, onward_count = routes[middle]
             for target, after in onward.items():
-                if before and after and before + after == distance[target] <= max_steps:
+                if before and after and before + after == distance[target]:
                     totals[middle] += count[middle] * onward_count[target] / count[target]
     return totals
 
@@ -148,6 +149,21 @@ def test_similar_heroes_equal_brute_force(spark, awkward_dir, either_scale, min_
     assert_same_rows(found.collect(), expected)
 
 
+def test_circles_of_hubs_propose_few_more_candidates_than_results(spark, data_dir, monkeypatch):
+    def counting(*arguments):
+        proposed.append(candidates(*arguments))
+        return proposed[0]
+
+    proposed, candidates, draw = [], neighbourhoods._candidates, random.Random(3)
+    monkeypatch.setattr(neighbourhoods, "_candidates", counting)
+    hubs = {hero: frozenset(draw.sample(range(12), 4)) for hero in range(100, 2100)}
+    lines = numbered(" ".join(map(str, [hero, hero, *own])) for hero, own in hubs.items())
+    expected = [(a, b, 4 / 6) for a, b in combinations(hubs, 2) if hubs[a] == hubs[b]]
+    found = network.approx_similar_heroes(spark, data_dir(hero_graph=lines))
+    assert_same_rows(found.collect(), expected)
+    assert proposed[0].count() < 2 * len(expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_the_separation_profile_is_close(spark, awkward_dir, tables):
     folder = sample_dir("sf0.01") if tables == "sample" else awkward_dir
@@ -171,17 +187,23 @@ def test_the_separation_profile_is_close_despite_one_huge_hub(spark, data_dir):
 def test_betweenness_is_exact_when_everyone_is_a_pivot(spark, data_dir, either_scale):
     draw = random.Random(5)
     edges = [(draw.randrange(14), draw.randrange(14)) for _ in range(40)]
-    folder = data_dir(hero_graph=adjacency_lines(edges))
-    found = network.approx_hero_betweenness(spark, folder, pivots=28, max_steps=None)
-    assert_same_rows(found.collect(), exact_betweenness(edges, max_steps=14).items())
+    found = network.approx_hero_betweenness(spark, data_dir(hero_graph=adjacency_lines(edges)))
+    assert_same_rows(found.collect(), exact_betweenness(edges).items())
+
+
+def test_betweenness_counts_paths_of_any_length(spark, data_dir):
+    chain = adjacency_lines((n, n + 1) for n in range(15))
+    found = network.approx_hero_betweenness(spark, data_dir(hero_graph=chain))
+    assert_same_rows(found.collect(), [(n, float(n * (15 - n))) for n in range(16)])
 
 
 def test_estimated_betweenness_finds_the_central_heroes(spark):
     folder = sample_dir("sf0.001")
-    exact = Counter(exact_betweenness(edges_of(folder), max_steps=10))
+    exact = Counter(exact_betweenness(edges_of(folder)))
     found = Counter(dict(network.approx_hero_betweenness(spark, folder).collect()))
-    assert found.total() == pytest.approx(exact.total(), rel=0.15)
-    assert len(dict(found.most_common(10)).keys() & dict(exact.most_common(10)).keys()) >= 7
+    assert found != exact and found.total() == pytest.approx(exact.total(), rel=0.15)
+    for k, shared in ((10, 7), (100, 85)):
+        assert len(dict(found.most_common(k)).keys() & dict(exact.most_common(k)).keys()) >= shared
 
 
 def test_estimates_on_an_empty_network(spark, data_dir):
