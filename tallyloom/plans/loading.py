@@ -4,69 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.catalog import read_catalog, read_genres, read_viewers
-from tallyloom.sources.heroes import read_hero_names
-from tallyloom.sources.lines import file_order
+from tallyloom.sources import catalog, heroes, ratings, weather
+from tallyloom.sources.lines import Parsed, numbered_lines, parse_delimited
 from tallyloom.sources.outputs import output_folder, publish
-from tallyloom.sources.people import read_people
-from tallyloom.sources.ratings import read_ratings
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.people import read_people_table
 from tallyloom.sources.tables import SCHEMAS
-from tallyloom.sources.weather import read_weather
 
-
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-READERS = {
-    "ratings": read_ratings,
-    "rating_lines": _read_text,
-    "movies": read_catalog,
-    "title_lines": _read_text,
-    "genres": read_genres,
-    "viewers": read_viewers,
-    "people": read_people,
-    "people_lines": _read_text,
-    "weather": read_weather,
-    "book_lines": _read_text,
-    "hero_graph": _read_text,
-    "hero_names": read_hero_names,
+# The fields and options of the headerless files. Apart from `people`, other tables hold raw lines.
+DELIMITED = {
+    "ratings": (ratings.FILE_SCHEMA, ratings.FILE_OPTIONS),
+    "movies": (catalog.FILE_SCHEMA, catalog.FILE_OPTIONS),
+    "genres": (catalog.GENRE_SCHEMA, catalog.SIDE_FILE_OPTIONS),
+    "viewers": (SCHEMAS["viewers"], catalog.SIDE_FILE_OPTIONS),
+    "weather": (weather.FILE_SCHEMA, weather.FILE_OPTIONS, {"obs_date": weather.parse_day}),
+    "hero_names": (SCHEMAS["hero_names"], heroes.NAME_OPTIONS),
 }
+FINISHING = {"movies": catalog.with_flag_array, "weather": weather.typed_readings}
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Add line_no and file_no, both from 1, to a file scan. Files count in order of their paths.
-
-    A first pass counts the rows of each file block. Only those counts are sorted, never the rows.
-    """
-    placed = scan.withColumn("place", file_order())
-    blocks = placed.groupBy("place.file", "place.block").agg(
-        F.expr("count(*) AS n"), F.expr("min(place.row) AS first_row")
-    )
-    shifts = blocks.selectExpr(
-        "file",
-        "block",
-        "sum(n) OVER (ORDER BY file, block) - n - first_row + 1 AS shift",
-        "dense_rank() OVER (ORDER BY file) AS file_no",
-    )
-    numbered = placed.select("*", "place.*").join(materialize(shifts), ["file", "block"])
-    return numbered.select(F.expr("row + shift AS line_no"), "file_no", *scan.columns)
+def _parse(spark: SparkSession, table: str, path: str, first_line: int) -> Parsed:
+    lines = numbered_lines(spark, path).withColumn("line_no", F.col("line_no") + (first_line - 1))
+    if table not in DELIMITED:
+        return Parsed(lines.withColumnRenamed("file_no", "book_id"), lines.limit(0))
+    rows, rejected = parse_delimited(lines, *DELIMITED[table])
+    return Parsed(FINISHING[table](rows) if table in FINISHING else rows, rejected)
 
 
 def import_table(
-    spark: SparkSession, table: str, path: str, output_dir: str | None = None
+    spark: SparkSession,
+    table: str,
+    path: str,
+    output_dir: str | None = None,
+    first_line: int = 1,
+    columns: str = "",
 ) -> DataFrame:
     """Read raw files into the named table of the data folder `output_dir`, replacing that table.
 
-    Where the table has line numbers they follow the files' order. In `book_lines`, each file is a
-    book.
+    Lines that do not fit the table go to `rejected/<table>` with their raw text. Line numbers
+    follow the files' order from `first_line` on, and in `book_lines` each file is a book. For
+    member files, `columns` maps the names of their header, as in 'userID=person_id,name=person_name'.
     """
-    if table not in READERS:
-        raise ValueError(f"unknown table {table!r}; choose from {', '.join(READERS)}")
-    schema = StructType.fromDDL(SCHEMAS[table])
-    rows = READERS[table](spark, path)
-    if "line_no" in schema.names:
-        rows = number_lines(rows).withColumnRenamed("file_no", "book_id")
+    if table not in SCHEMAS:
+        raise ValueError(f"unknown table {table!r}; choose from {', '.join(SCHEMAS)}")
+    if table == "people":
+        renames = dict(pair.split("=") for pair in columns.split(",") if pair)
+        rows, rejected = read_people_table(spark, path, renames)
+    else:
+        rows, rejected = _parse(spark, table, path, first_line)
+    output_dir, schema = output_folder(spark, output_dir), StructType.fromDDL(SCHEMAS[table])
+    publish(rejected, output_dir, f"rejected/{table}")
     typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    return publish(typed, output_folder(spark, output_dir), f"{table}.parquet")
+    return publish(typed, output_dir, f"{table}.parquet")

@@ -6,37 +6,61 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ordinals import number_within
 from tallyloom.operators.ratings import HAS_IDS
 from tallyloom.operators.splits import split_label, with_folds, within_budget, write_splits
+from tallyloom.sources.lines import numbered_lines
 from tallyloom.sources.outputs import output_folder
-from tallyloom.sources.ratings import read_ratings
-from tallyloom.sources.scratch import checkpoint, measure
+from tallyloom.sources.ratings import read_ratings, with_rating_fields
+from tallyloom.sources.scratch import checkpoint, materialize, measure
 from tallyloom.sources.tables import read_table
 
 
-def _with_user_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = read_table(spark, data_dir, "ratings")
+def _ratings(spark: SparkSession, data_dir: str | None, ratings_path: str | None) -> DataFrame:
+    """A data folder's ratings, or those of raw files together with each one's unchanged `line`."""
+    if (data_dir is None) == (ratings_path is None):
+        raise ValueError("give either data_dir or ratings_path")
+    if data_dir is not None:
+        return read_table(spark, data_dir, "ratings")
+    return materialize(with_rating_fields(numbered_lines(spark, ratings_path).drop("file_no")))
+
+
+def _with_user_position(ratings: DataFrame) -> DataFrame:
     return number_within(ratings, "user_id", "line_no", "user_position")
 
 
 def kfold_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    folds: int = 5,
+    ratings_path: str | None = None,
 ) -> DataFrame:
-    """Cut the ratings into consecutive folds and write `fold<i>.test` and `fold<i>.base`."""
-    ratings = with_folds(read_table(spark, data_dir, "ratings"), folds)
+    """Cut the ratings into consecutive folds and write `fold<i>.test` and `fold<i>.base`.
+
+    Ratings come from a data folder, or from raw files, whose lines are then copied unchanged.
+    """
+    ratings = with_folds(_ratings(spark, data_dir, ratings_path), folds)
     tests = {f"fold{fold}": F.expr(f"fold = {fold}") for fold in range(1, folds + 1)}
     write_splits(ratings, tests, output_folder(spark, output_dir))
     return ratings
 
 
 def holdout_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out: int = 10
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    held_out: int = 10,
+    ratings_path: str | None = None,
 ) -> DataFrame:
-    """Write two disjoint holdouts: `a` tests on each user's first ratings and `b` on the next."""
+    """Write two disjoint holdouts: `a` tests on each user's first ratings and `b` on the next.
+
+    Ratings come from a data folder, or from raw files, whose lines are then copied unchanged.
+    """
     position = F.col("user_position")
     labels = {
         "split_a": split_label(position.between(1, held_out)),
         "split_b": split_label(position.between(held_out + 1, 2 * held_out)),
     }
-    ratings = checkpoint(_with_user_position(spark, data_dir)).withColumns(labels)
+    numbered = _with_user_position(_ratings(spark, data_dir, ratings_path))
+    ratings = checkpoint(numbered).withColumns(labels)
     tests = {"a": F.expr("split_a = 'test'"), "b": F.expr("split_b = 'test'")}
     write_splits(ratings, tests, output_folder(spark, output_dir))
     return ratings
@@ -44,19 +68,20 @@ def holdout_split(
 
 def holdout_split_capped(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     output_dir: str | None = None,
     name: str = "holdout",
     start: int = 1,
     stop: int = 10,
     max_test: int | None = None,
+    ratings_path: str | None = None,
 ) -> DataFrame:
     """Hold out each user's ratings `start` to `stop` until `max_test` rows are spent in file order.
 
     The budget defaults to a tenth of the rows, and 0 or less lifts it. Writes `<name>.test` and
-    `<name>.base`.
+    `<name>.base`. Ratings come from a data folder, or from raw files, whose lines stay unchanged.
     """
-    numbered, size, _ = measure(_with_user_position(spark, data_dir))
+    numbered, size, _ = measure(_with_user_position(_ratings(spark, data_dir, ratings_path)))
     budget = size // 10 if max_test is None else max_test
     is_test = within_budget(numbered, F.col("user_position").between(start, stop), budget)
     ratings = numbered.withColumn("split", split_label(is_test)).drop("user_position")

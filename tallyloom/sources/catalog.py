@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.fields import ID, double_colon_fields
 from tallyloom.functions.text import ascii_only
 from tallyloom.sources.lines import Parsed, sift
-from tallyloom.sources.tables import SCHEMAS
 
 GENRE_FLAGS = 19
 FLAG_FIELDS = [f"flag_{position}" for position in range(GENRE_FLAGS)]
@@ -15,16 +14,21 @@ FILE_SCHEMA = ", ".join(
     [TITLE_SCHEMA, "release_date string, video_release_date string, url string"]
     + [f"{flag} int" for flag in FLAG_FIELDS]
 )
+GENRE_SCHEMA = "genre string, genre_id bigint"
 SIDE_FILE_OPTIONS = {"sep": "|", "escape": '"'}
 FILE_OPTIONS = {**SIDE_FILE_OPTIONS, "encoding": "ISO-8859-1"}
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read all 24 fields of pipe-separated ISO-8859-1 catalog files, the flags as one array."""
-    fields = spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS)
+def with_flag_array(fields: DataFrame) -> DataFrame:
+    """The fields of catalog files with the flags as one array."""
     return fields.withColumn("genre_flags", F.array(*FLAG_FIELDS)).drop(*FLAG_FIELDS)
 
 
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read all 24 fields of pipe-separated ISO-8859-1 catalog files."""
+    return with_flag_array(spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS))
+
+
 def read_catalog_titles(spark: SparkSession, path: str) -> DataFrame:
     """Read movie_id and title from catalog files, whatever fields follow them."""
     titles = spark.read.csv(path, schema=TITLE_SCHEMA, **FILE_OPTIONS)
@@ -33,15 +37,10 @@ def read_catalog_titles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_genres(spark: SparkSession, path: str) -> DataFrame:
     """Read `name|id` lines."""
-    genres = spark.read.csv(path, schema="genre string, genre_id bigint", **SIDE_FILE_OPTIONS)
+    genres = spark.read.csv(path, schema=GENRE_SCHEMA, **SIDE_FILE_OPTIONS)
     return genres.select("genre_id", "genre")
 
 
-def read_viewers(spark: SparkSession, path: str) -> DataFrame:
-    """Read `user|age|gender|occupation|zip` lines. Codes stay text and keep their leading zeros."""
-    return spark.read.csv(path, schema=SCHEMAS["viewers"], **SIDE_FILE_OPTIONS)
-
-
 def parse_titles(lines: DataFrame) -> Parsed:
     """Parse `movie::title::...` lines into line_no, movie_id and title, dropping all non-ASCII."""
     text = ascii_only(F.col("line"))

@@ -4,10 +4,19 @@ Lines are a DataFrame of `line_no` and `line`. `line_no` is any value that sorts
 number in the tables, and a struct of file, block and row for lines read straight from files.
 """
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyloom.sources.scratch import materialize
+
+# A code point that Unicode reserves for internal use.
+_END_MARK = "\ufdd0"
 
 
 class Parsed(NamedTuple):
@@ -30,6 +39,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(file_order().alias("line_no"), F.expr("value AS line"))
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """line_no and file_no, both from 1, and line. Files count in order of their paths.
+
+    A first pass counts the rows of each file block. Only those counts are sorted, never the rows.
+    """
+    placed = read_lines(spark, path).select("line_no.*", "line")
+    blocks = placed.groupBy("file", "block").agg(
+        F.expr("count(*) AS n"), F.expr("min(row) AS first_row")
+    )
+    shifts = blocks.selectExpr(
+        "file",
+        "block",
+        "sum(n) OVER (ORDER BY file, block) - n - first_row + 1 AS shift",
+        "dense_rank() OVER (ORDER BY file) AS file_no",
+    )
+    numbered = placed.join(materialize(shifts), ["file", "block"])
+    return numbered.select(F.expr("row + shift AS line_no"), "file_no", "line")
+
+
 def on_all_cores(lines: DataFrame) -> DataFrame:
     """Spread lines that are costly to parse if their files are too few to keep every core busy."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
@@ -39,3 +67,32 @@ def on_all_cores(lines: DataFrame) -> DataFrame:
 def sift(lines: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:
     """The lines that pass a test and those that do not; an undecided test counts as failed."""
     return lines.where(is_valid), lines.where(~is_valid.eqNullSafe(True))
+
+
+def parse_delimited(
+    lines: DataFrame,
+    schema: str,
+    options: Mapping[str, str],
+    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> Parsed:
+    """Parse lines with Spark's CSV options into line_no and the schema's fields, losing nothing.
+
+    Further fields are ignored. A line is rejected, with a `status`, if it has too few, which an
+    unclosed quote causes too, or if a value does not fit its type or its entry in `parsers`.
+    """
+    fields = StructType.fromDDL(schema)
+    if "encoding" in options:
+        lines = lines.withColumn("line", F.decode(F.col("line").cast("binary"), options["encoding"]))
+    # The mark is one field too many, and so shows up only in lines that have too few.
+    marked = F.concat("line", F.lit(options.get("sep", ",") + _END_MARK))
+    texts = F.from_csv(marked, ", ".join(f"{name} string" for name in fields.names), options)
+    values = {f.name: F.col(f"texts.{f.name}").try_cast(f.dataType) for f in fields}
+    values |= {name: parse(F.col(f"texts.{name}")) for name, parse in (parsers or {}).items()}
+    is_short = reduce(or_, (F.col(f"texts.{name}").contains(_END_MARK) for name in values))
+    misfits = (F.isnotnull(f"texts.{name}") & F.isnull(value) for name, value in values.items())
+    status = F.when(is_short, "too_few_fields").when(reduce(or_, misfits), "bad_value")
+    # A generator keeps the filter from parsing the line again for every field that it tests.
+    judged = lines.withColumn("texts", F.explode(F.array(texts))).withColumn("status", status)
+    valid, rejected = sift(judged, F.isnull("status"))
+    rows = valid.select("line_no", *(value.alias(name) for name, value in values.items()))
+    return Parsed(rows, rejected.select("line_no", "line", "status"))

@@ -1,17 +1,47 @@
 """Member files: bare `id,name,age,friends` lines, and quoted files with a header."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.fields import INTEGER, parse_long
 from tallyloom.sources.lines import Parsed, sift
+from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import SCHEMAS
 
 FILE_OPTIONS = {"header": True, "escape": '"'}
+_RAW = "_raw_record"
+
+
+def _options(spark: SparkSession, path: str) -> dict:
+    """Files can be split between tasks only if no quoted field holds a line break."""
+    quotes = "length(value) - length(replace(value, '\"'))"
+    has_open_quote = not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    return {**FILE_OPTIONS, "multiLine": has_open_quote}
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:
     """Read comma-separated files, taking names from the header and types from the values."""
-    return spark.read.csv(path, inferSchema=True, **FILE_OPTIONS)
+    return spark.read.csv(path, inferSchema=True, **_options(spark, path))
+
+
+def read_people_table(spark: SparkSession, path: str, renames: Mapping[str, str]) -> Parsed:
+    """Read such files as the `people` table, after renaming columns of their header.
+
+    A record is rejected if it has too few or too many fields, or a value that does not fit.
+    """
+    options, table = _options(spark, path), StructType.fromDDL(SCHEMAS["people"])
+    header = [renames.get(name, name) for name in spark.read.csv(path, **options).columns]
+    if missing := [name for name in table.names if name not in header]:
+        raise ValueError(f"the header has no {', '.join(missing)}; map its names with `columns`")
+    fields = [table[n] if n in table.names else StructField(n, StringType()) for n in header]
+    schema = StructType(fields).add(_RAW, StringType())
+    # Stored whole, because Spark checks only the columns that a query reads.
+    records = materialize(spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAW, **options))
+    valid, rejected = sift(records, F.isnull(_RAW))
+    return Parsed(valid.select(table.names), rejected.select(F.col(_RAW).alias("line")))
 
 
 def parse_people(lines: DataFrame, require_id: bool = True) -> Parsed:

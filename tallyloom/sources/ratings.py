@@ -27,10 +27,10 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=FILE_SCHEMA, **FILE_OPTIONS)
 
 
-def read_spaced_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read the same four fields from lines in which any run of white space separates them."""
-    fields = spark.read.text(path).select(whitespace_fields(F.col("value")).alias("fields"))
-    return fields.selectExpr(
+def with_rating_fields(lines: DataFrame) -> DataFrame:
+    """Add the same four fields to lines in which any run of white space separates them."""
+    return lines.withColumn("fields", whitespace_fields(F.col("line"))).selectExpr(
+        *lines.columns,
         "try_cast(get(fields, 0) AS bigint) AS user_id",
         "try_cast(get(fields, 1) AS bigint) AS movie_id",
         "try_cast(get(fields, 2) AS int) AS rating",
@@ -38,6 +38,11 @@ def read_spaced_ratings(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_spaced_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read user, movie, rating and time from lines in which white space separates them."""
+    return with_rating_fields(spark.read.text(path).selectExpr("value AS line")).drop("line")
+
+
 def rating_line(*columns: str) -> Column:
     """The given columns as a `line` of a ratings file."""
     null = F.lit(FILE_OPTIONS["nullValue"])

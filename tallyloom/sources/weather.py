@@ -1,6 +1,6 @@
 """Weather files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_SCHEMA = (
@@ -9,14 +9,18 @@ FILE_SCHEMA = (
 FILE_OPTIONS = {"escape": '"'}
 
 
+def parse_day(text: Column) -> Column:
+    """A date written with or without hyphens, or null."""
+    return F.try_to_date(F.replace(text.cast("string"), F.lit("-")), "yyyyMMdd")
+
+
 def typed_readings(fields: DataFrame) -> DataFrame:
     """The fields of weather files as readings, with any further columns.
 
-    A date may be written with or without hyphens. Station and type are never missing, so an empty
-    field there is empty text and not null.
+    Station and type are never missing, so an empty field there is empty text and not null.
     """
-    day = F.expr("try_to_date(replace(obs_date, '-'), 'yyyyMMdd')")
-    return fields.fillna("", ["station_id", "entry_type"]).withColumn("obs_date", day)
+    named = fields.fillna("", ["station_id", "entry_type"])
+    return named.withColumn("obs_date", parse_day(F.col("obs_date")))
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_rounded_means_find_their_columns_by_name(spark, text_file):
     assert means.collect() == [(None, None, 4.0, 1), (19, 19.0, 1.67, 2)]
 
 
+def test_a_line_break_in_a_name_changes_no_mean(spark, text_file):
+    path = text_file("people", ["id,name,age,friends", '1,"A', 'B",30,10', "2,C,30,20"])
+    assert people.friends_by_age_rounded(spark, path).collect() == [(30, 30.0, 15.0, 1)]
+
+
 def test_sql_over_member_lines(spark, text_file, tmp_path):
     path = text_file("people", [*MEMBERS, "x,Gil,15,6"])
     teenagers = people.query_people(spark, path, output_dir=str(tmp_path))
@@ -112,6 +117,36 @@ def test_import_reads_dates_with_and_without_hyphens(spark, text_file):
     assert days == [datetime.date(1800, 1, 2)] * 2
 
 
+@pytest.mark.parametrize(
+    ("table", "good", "bad"),
+    [
+        ("ratings", "1\t2\t\t4", {"garbage": "too_few_fields", "1\t2\t4.5\t4": "bad_value"}),
+        ("movies", "1|Émur|||" + "|0" * 19, {'2|"Ópen|||' + "|0" * 19: "too_few_fields"}),
+        ("weather", "A,18000102,TMIN,-5,,,E,", {"A,18001302,TMIN,-5,": "bad_value"}),
+    ],
+)
+def test_import_sets_bad_lines_aside(spark, text_file, tmp_path, table, good, bad):
+    imported = import_table(spark, table, text_file("raw", [good, *bad], "latin-1"), str(tmp_path))
+    assert imported.count() == 1
+    rejected = spark.read.parquet(f"{tmp_path}/rejected/{table}")
+    assert dict(rejected.select("line", "status").collect()) == bad
+
+
+def test_import_maps_the_header_of_member_files(spark, text_file, tmp_path):
+    path = text_file("raw", ["userID,age,name,friends", '1,30,"A', 'B",10', "2,old,C,20"])
+    with pytest.raises(ValueError, match="no person_id, person_name"):
+        import_table(spark, "people", path)
+    columns = "userID=person_id,name=person_name"
+    imported = import_table(spark, "people", path, str(tmp_path), columns=columns)
+    assert imported.collect() == [(1, "A\nB", 30, 10)]
+    assert spark.read.parquet(f"{tmp_path}/rejected/people").collect() == [("2,old,C,20",)]
+
+
+def test_a_further_delivery_is_numbered_on(spark, text_file):
+    imported = import_table(spark, "hero_graph", text_file("raw", ["1 2", "3"]), first_line=10)
+    assert_same_rows(imported.collect(), [(10, "1 2"), (11, "3")])
+
+
 def test_import_refuses_an_unknown_table(spark):
     with pytest.raises(ValueError, match="unknown table"):
         import_table(spark, "films", "anywhere")

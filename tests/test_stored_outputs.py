@@ -48,6 +48,17 @@ def test_a_rerun_that_fails_part_way_replaces_no_set(spark, data_dir, tmp_path,
     assert {folder: text_lines(folder) for folder in tmp_path.glob("fold*")} == before
 
 
+def test_splits_of_raw_files_copy_their_lines_unchanged(spark, text_file, tmp_path):
+    lines = ["10 2  4.5 7", "9\t01\t3\t7\textra", "10\t1\t5\t7", "garbage"]
+    options = {"ratings_path": text_file("raw", lines), "output_dir": str(tmp_path)}
+    splits.kfold_split(spark, folds=2, **options)
+    splits.holdout_split(spark, held_out=1, **options)
+    splits.holdout_split_capped(spark, max_test=1, **options)
+    expected = {"fold1.test": [1, 0], "fold1.base": [3, 2], "b.test": [2], "holdout.test": [0]}
+    for name, indexes in expected.items():
+        assert text_lines(tmp_path / name) == [lines[index] for index in indexes]
+
+
 def test_fewer_rows_than_folds(spark, data_dir):
     summary = splits.fold_summary(spark, data_dir(ratings=LOG[:3]))
     assert [row[:3] for row in summary.collect()] == [(1, 1, 2), (2, 1, 2), (4, 1, 2)]
