@@ -11,7 +11,8 @@ from tallyloom.sources.scratch import materialize, measure
 
 # The most 64-bit words in the Bloom filter that stands in for keys too many to broadcast.
 SIEVE_WORDS = 2**22
-SIEVE_HASHES = 4
+SIEVE_WORDS_PER_KEY = 4
+SIEVE_HASHES = 6
 
 
 def _sieved(stored: DataFrame, keys: DataFrame, words: int) -> DataFrame:
@@ -45,5 +46,5 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     stored = stored.where(reduce(and_, bounds))
     if fits_broadcast(found["values"], 1):
         return stored.join(F.broadcast(keys), names, "left_semi").select(stored.columns)
-    passed = materialize(_sieved(stored, keys, min(size, SIEVE_WORDS)))
+    passed = materialize(_sieved(stored, keys, min(SIEVE_WORDS_PER_KEY * size, SIEVE_WORDS)))
     return spread_join(passed, keys, names, "left_semi").select(stored.columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.sources.scratch import checkpoint
+
 Order = Sequence[Column | str]
 
 
@@ -24,8 +26,13 @@ def top_k_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFr
 
 
 def labelled(chart: DataFrame, labels: DataFrame, key: str, k: int) -> DataFrame:
-    """A top-`k` chart with the columns of `labels`, null where it has none, still in order."""
-    return chart.join(labels, key, "left").orderBy("place").limit(k)
+    """A top-`k` chart with the columns of `labels`, null where it has none, still in order.
+
+    The chart's keys go to the labels, so that however many there are, they stay where they are.
+    """
+    chart = checkpoint(chart.limit(k))
+    wanted = labels.join(F.broadcast(chart.select(key)), key, "left_semi")
+    return chart.join(wanted, key, "left").orderBy("place").limit(k)
 
 
 def counts(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -20,6 +20,8 @@ BROADCAST_VALUES = 2_000_000
 # A key with fewer rows is never worth splitting, whatever its share.
 MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 200
+# Slices are dealt to tasks by hash. Several small ones even out where two large ones might meet.
+SLICE_FINENESS = 8
 
 
 def rows_per_slice(spark: SparkSession, size: int) -> int:
@@ -40,8 +42,8 @@ def hot_keys(rows: DataFrame, key: str, size: int | None = None) -> dict[int, in
         return {}
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     sampled = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    slices = sampled.selectExpr(key, f"ceil(count / {fraction * slice_rows!r}D) AS slices")
-    return dict(sorted(slices.where("slices > 1").collect()))
+    slices = F.ceil(SLICE_FINENESS * F.col("count") / (fraction * slice_rows)).alias("slices")
+    return dict(sorted(sampled.select(key, slices).where(f"slices > {SLICE_FINENESS}").collect()))
 
 
 def by_key(

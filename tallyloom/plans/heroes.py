@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import degrees, edge_table, heroes, hubs, preferred_names
-from tallyloom.operators.ranking import rows_at_minimum
-from tallyloom.sources.heroes import read_adjacency, read_hero_names, stored_adjacency
+from tallyloom.operators.ranking import labelled, rows_at_minimum
+from tallyloom.sources.heroes import (
+    read_adjacency,
+    read_adjacency_once,
+    read_hero_names,
+    stored_adjacency,
+)
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.scratch import checkpoint
 from tallyloom.sources.tables import read_table
@@ -31,7 +36,7 @@ def most_connected_hero(spark: SparkSession, graph_path: str, names_path: str) -
     """Name the hero with the most connections, from adjacency and name files."""
     winner = hubs(read_adjacency(spark, graph_path).rows, 1)
     names = preferred_names(read_hero_names(spark, names_path))
-    return winner.join(names, "hero_id", "left").select("hero_id", "hero_name", "connections")
+    return labelled(winner, names, "hero_id", 1).select("hero_id", "hero_name", "connections")
 
 
 def least_connected_heroes(spark: SparkSession, graph_path: str, names_path: str) -> DataFrame:
@@ -69,7 +74,7 @@ def hero_graph_load(
 ) -> DataFrame:
     """Store adjacency files as `edges`, `heroes` and `rejected_lines`, and return the edges."""
     output_dir = output_folder(spark, output_dir)
-    graph = read_adjacency(spark, graph_path)
+    graph = read_adjacency_once(spark, graph_path)
     publish(graph.rejected, output_dir, "rejected_lines")
     publish(heroes(graph.rows), output_dir, "heroes")
     return publish(edge_table(graph.rows), output_dir, "edges")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import distinct_edges, edge_entries, preferred_names
-from tallyloom.operators.ranking import add_up, counts
+from tallyloom.operators.ranking import add_up, counts, labelled
 from tallyloom.operators.skew import PinnedTable
-from tallyloom.operators.traversal import search, single_source
-from tallyloom.sources.heroes import read_adjacency, stored_adjacency
+from tallyloom.operators.traversal import search, search_levels, single_source
+from tallyloom.sources.heroes import read_adjacency, read_adjacency_once, stored_adjacency
 from tallyloom.sources.outputs import output_folder, publish
 from tallyloom.sources.tables import read_table
 from tallyloom.stores.search import StoredSearch
@@ -77,7 +77,7 @@ def bfs_progress(
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Report, step by step, how many records a search handles and how often it meets the target."""
-    return _search_log(read_adjacency(spark, graph_path).rows, source, target, max_steps)
+    return _search_log(read_adjacency_once(spark, graph_path).rows, source, target, max_steps)
 
 
 def degrees_of_separation(
@@ -92,7 +92,7 @@ def degrees_of_separation(
 
     An unreached target has null `degrees` and no `hits`. Bad lines go to `rejected_lines`.
     """
-    graph = read_adjacency(spark, graph_path)
+    graph = read_adjacency_once(spark, graph_path)
     publish(graph.rejected, output_folder(spark, output_dir), "rejected_lines")
     entering = edge_entries(graph.rows).where(F.col("dst") == target)
     expanded = _distances(graph.rows, source, max_steps, target).where(f"distance < {max_steps:d}")
@@ -157,15 +157,18 @@ def shortest_hero_path(
     """Show one shortest chain of named heroes, choosing the lowest id at every step back."""
     start = single_source(spark, source, f"{source:d}L AS previous")
     edges = distinct_edges(stored_adjacency(spark, data_dir))
-    reached = search(edges, start, max_steps, {"previous": "min(src)"}, target)
-    chain, hero_id = [], target
-    while source not in chain and (found := reached.where(f"hero_id = {hero_id:d}").collect()):
-        chain.append(hero_id)
-        hero_id = found[0].previous
-    on_path = F.col("hero_id").isin(chain)
-    names = preferred_names(read_table(spark, data_dir, "hero_names").where(on_path))
-    path = reached.where(on_path).join(names, "hero_id", "left")
-    return path.selectExpr("distance AS step", "hero_id", "hero_name").orderBy("step")
+    steps = 0 if source == target else max_steps
+    *nearer, last = search_levels(edges, start, steps, {"previous": "min(src)"}, target)
+    # At most one row, which collects the chain while it is joined back through the levels.
+    chain = last.where(F.col("hero_id") == target).selectExpr("previous", "array(hero_id) AS ids")
+    for level in reversed(nearer):
+        chain = level.join(F.broadcast(chain.toDF("hero_id", "ids")), "hero_id").selectExpr(
+            "previous", "array_prepend(ids, hero_id) AS ids"
+        )
+    path = chain.selectExpr("posexplode(ids) AS (place, hero_id)")
+    names = preferred_names(read_table(spark, data_dir, "hero_names"))
+    named = labelled(path, names, "hero_id", steps + 1)
+    return named.selectExpr("place AS step", "hero_id", "hero_name")
 
 
 def shortest_path_counts(

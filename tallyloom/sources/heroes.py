@@ -1,10 +1,11 @@
 """Adjacency lines and name files of the co-appearance network."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import tail, whitespace_fields
 from tallyloom.sources.lines import Parsed, on_all_cores, read_lines, sift
+from tallyloom.sources.scratch import checkpoint
 from tallyloom.sources.tables import SCHEMAS, read_table
 
 # One or more ids between spaces and tabs. The quantifiers are possessive, so that the JVM matches
@@ -13,14 +14,18 @@ ADJACENCY_LINE = r"\A[ \t]*+(?:[0-9]{1,18}+(?:[ \t]++|\z))++\z"
 NAME_OPTIONS = {"sep": " ", "escape": '"', "nullValue": "\\N"}
 
 
+def _ids() -> Column:
+    return whitespace_fields(F.col("line")).try_cast("array<bigint>")
+
+
+def _head_and_neighbours(lines: DataFrame) -> DataFrame:
+    return lines.select(F.get("ids", 0).alias("hero_id"), tail(F.col("ids")).alias("neighbours"))
+
+
 def parse_adjacency(lines: DataFrame) -> Parsed:
     """Parse `id neighbour neighbour ...` lines into hero_id and neighbours, one row per line."""
     valid, rejected = sift(lines, F.col("line").rlike(ADJACENCY_LINE))
-    ids = whitespace_fields(F.col("line")).try_cast("array<bigint>")
-    rows = valid.select(ids.alias("ids")).select(
-        F.get("ids", 0).alias("hero_id"), tail(F.col("ids")).alias("neighbours")
-    )
-    return Parsed(rows, rejected)
+    return Parsed(_head_and_neighbours(valid.select(_ids().alias("ids"))), rejected)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> Parsed:
@@ -28,6 +33,15 @@ def read_adjacency(spark: SparkSession, path: str) -> Parsed:
     return parse_adjacency(read_lines(spark, path))
 
 
+def read_adjacency_once(spark: SparkSession, path: str) -> Parsed:
+    """The same from a checkpoint, for a job that uses the rows or rejected lines several times."""
+    ids = F.when(F.col("line").rlike(ADJACENCY_LINE), _ids())
+    lines = read_lines(spark, path).withColumn("ids", ids)
+    lines = checkpoint(lines.selectExpr("ids", "if(ids IS NULL, struct(line_no, line), NULL) raw"))
+    valid, rejected = sift(lines, F.isnull("raw"))
+    return Parsed(_head_and_neighbours(valid), rejected.select("raw.*"))
+
+
 def stored_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of a data folder's `hero_graph` table, parsed."""
     return parse_adjacency(on_all_cores(read_table(spark, data_dir, "hero_graph"))).rows

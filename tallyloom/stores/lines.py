@@ -38,7 +38,7 @@ class LineLog:
         content = F.struct(*rows.columns)
         logged = self._table.read(only=rows.select("line_no"))
         both = rows.join(logged.select("line_no", content.alias("logged")), "line_no", "left")
-        clash = F.expr("min(line_no) FILTER (WHERE logged IS NOT NULL)")
+        clash = F.expr("min(if(logged IS NULL, NULL, line_no))")
         differing = both.where(~content.eqNullSafe(F.col("logged")))
         unseen, _, found = measure(differing, materialize, clash=clash)
         if found["clash"] is not None:

@@ -12,6 +12,8 @@ from tallyloom.sources.tables import SCHEMAS, table_path
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -5,12 +5,12 @@ import re
 from pyspark.sql import functions as F
 
 from tallyloom.operators import matching, skew
-from tallyloom.operators.ranking import top_k, top_k_per_group
+from tallyloom.operators.ranking import labelled, top_k, top_k_per_group
 from tallyloom.operators.similarity import scores_against_movie, single_cells
 from tallyloom.operators.skew import balanced_join, by_key
 from tallyloom.operators.splits import with_folds
-from tallyloom.operators.traversal import search, single_source
-from tallyloom.plans import ratings
+from tallyloom.operators.traversal import search, search_levels, single_source
+from tallyloom.plans import paths, ratings
 from tallyloom.sources.tables import read_table
 from tallyloom.stores.versioned import VersionedTable
 from tests.comparison import sample_dir
@@ -68,6 +68,24 @@ def test_a_search_leaves_no_lineage_behind(spark):
     assert "Join" not in plan_of(reached)
 
 
+def test_each_step_of_a_search_saves_only_what_it_finds(spark):
+    ring = spark.range(4).selectExpr("id AS src", "(id + 1) % 4 AS dst")
+    levels = search_levels(ring, single_source(spark, 0), max_steps=None)
+    assert [level.collect() for level in levels] == [[(n, n)] for n in range(4)] + [[]]
+    assert not any("Filter" in plan_of(level) for level in levels)
+
+
+def test_a_search_for_a_target_does_not_read_its_text_again(spark, text_file):
+    result = paths.degrees_of_separation(spark, text_file("graph", ["1 2", "2 3"]), 1, 3)
+    assert "FileScan" not in plan_of(result)
+
+
+def test_labels_are_picked_before_any_shuffle(spark, at_scale):
+    labels = spark.range(1000).selectExpr("id * 2 AS id", "string(id) AS label")
+    plan = plan_of(labelled(top_k(spark.range(9), ["id"], 3), labels, "id", 3))
+    assert not re.search(r"\bExchange ", plan.split("BroadcastHashJoin", 1)[1])
+
+
 def stored_history(spark, folder, size) -> VersionedTable:
     """A table of two layers in which user 0 holds a third of the rows."""
     table = VersionedTable(spark, str(folder), "user bigint, item bigint", ["user", "item"])

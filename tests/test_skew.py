@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordinals import RangeIndex, number_within
-from tallyloom.operators.skew import PinnedTable, balanced_join, hot_keys
+from tallyloom.operators.skew import PinnedTable, balanced_join, hot_keys, spread_join
+from tallyloom.session import setting
 from tests.comparison import assert_same_rows
 
 
@@ -32,6 +33,17 @@ def test_balanced_join_equals_a_plain_join(spark, skewed, either_scale, how):
     assert_same_rows(joined.collect(), plain.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_text_key_is_joined_in_every_task(spark, skewed, at_scale, how):
+    rows = skewed.selectExpr("string(key) AS key", "id")
+    lookup = spark.range(60).selectExpr("string(id) AS key", "id AS value")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = spread_join(rows, lookup, ["key"], how)
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in placed], rows.join(lookup, "key", how).collect())
+    assert max(Counter(row.task for row in placed if row.key == "7").values()) < 1500 / 4
+
+
 def test_a_pinned_table_spreads_its_hot_key_and_frees_its_cache(spark, skewed, at_scale):
     cached_before = len(spark.sparkContext._jsc.getPersistentRDDs())
     with PinnedTable(skewed, "key") as pinned:

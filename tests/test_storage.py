@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyloom.stores import versioned
 from tallyloom.sources.outputs import publish
-from tallyloom.sources.scratch import materialize, scratch_scope, shared_folder
+from tallyloom.sources.scratch import materialize, materialized, scratch_scope, shared_folder
+from tallyloom.stores import versioned
 from tallyloom.stores.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
@@ -42,6 +42,17 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert before.exists() and new_table().exists() and not inside.exists()
 
 
+def test_a_materialized_step_leaves_only_its_result(spark):
+    @materialized
+    def doubled():
+        inner.append(materialize(spark.range(3)))
+        return inner[0].selectExpr("2 * id")
+
+    inner = []
+    assert sorted(doubled().collect()) == [(0,), (2,), (4,)]
+    assert not any(Path(urlparse(file).path).exists() for file in inner[0].inputFiles())
+
+
 def test_a_cluster_uses_its_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///scratch"})
     assert shared_folder(session) == "hdfs:///scratch"
