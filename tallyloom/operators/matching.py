@@ -36,7 +36,7 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """
     names, types = keys.columns, dict(stored.dtypes)
     keys = keys.select(*(F.col(name).cast(types[name]) for name in names)).distinct()
-    sizes = [f"octet_length({name}) div 8 + 2" if types[name] == "string" else "1" for name in names]
+    sizes = [f"octet_length({n}) div 8 + 2" if types[n] == "string" else "1" for n in names]
     metrics = {"values": F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")}
     for name in names:
         metrics |= {f"least_{name}": F.min(name), f"greatest_{name}": F.max(name)}

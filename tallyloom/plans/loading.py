@@ -42,7 +42,7 @@ def import_table(
 
     Lines that do not fit the table go to `rejected/<table>` with their raw text. Line numbers
     follow the files' order from `first_line` on, and in `book_lines` each file is a book. For
-    member files, `columns` maps the names of their header, as in 'userID=person_id,name=person_name'.
+    member files, `columns` maps their header's names, as in 'userID=person_id,name=person_name'.
     """
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(SCHEMAS)}")

@@ -81,8 +81,8 @@ def parse_delimited(
     unclosed quote causes too, or if a value does not fit its type or its entry in `parsers`.
     """
     fields = StructType.fromDDL(schema)
-    if "encoding" in options:
-        lines = lines.withColumn("line", F.decode(F.col("line").cast("binary"), options["encoding"]))
+    if encoding := options.get("encoding"):
+        lines = lines.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
     # The mark is one field too many, and so shows up only in lines that have too few.
     marked = F.concat("line", F.lit(options.get("sep", ",") + _END_MARK))
     texts = F.from_csv(marked, ", ".join(f"{name} string" for name in fields.names), options)

@@ -48,7 +48,8 @@ class StandingRatings:
         """
         if "arrival" not in feed.columns:
             feed = feed.selectExpr("*", _NO_ARRIVAL)
-        arrived = materialize(latest(feed, _KEY, ["rated_at", "arrival", "line_no"]).drop("line_no"))
+        newest = latest(feed, _KEY, ["rated_at", "arrival", "line_no"])
+        arrived = materialize(newest.drop("line_no"))
         stored = self._table.read(only=arrived.select(*_KEY)).selectExpr(
             *_KEY, "rating AS replaces", "struct(rated_at, arrival) AS since", "outcome AS origin"
         )

@@ -82,7 +82,7 @@ class StreamJob(ABC):
 
 
 def in_file_order(batch: DataFrame) -> DataFrame:
-    """A batch of arriving text as line_no, which also says when its file was `modified`, and line."""
+    """Arriving text as line and line_no, which also has its file's `modified` time."""
     line_no = file_order("origin").withField("modified", batch["origin.file_modification_time"])
     return batch.select(line_no.alias("line_no"), "line")
 

@@ -51,7 +51,8 @@ def test_similar_pairs_are_found_with_close_values(spark, folder):
     sql = f"""WITH {NEIGHBOURS} SELECT movie_id, similar_id, score, strength FROM neighbours
               WHERE movie_id < similar_id"""
     exact = {row[:2]: row[2:] for row in run_sql(folder, sql)[1]}
-    found = {row[:2]: row[2:] for row in similarity.approx_movie_similarity(spark, folder).collect()}
+    estimated = similarity.approx_movie_similarity(spark, folder).collect()
+    found = {row[:2]: row[2:] for row in estimated}
     assert len(found.keys() - exact.keys()) <= 0.005 * len(found)
     close = [
         pair

@@ -138,7 +138,7 @@ def test_a_grown_weather_table_is_merged_from_where_the_last_run_ended(spark, da
 
 def test_weather_lines_below_the_last_merged_one_are_merged_or_refused(spark, data_dir, tmp_path):
     def merge(*lines):
-        rows = [(line, station, datetime.date(2024, 1, 1), "PRCP", 5, None) for line, station in lines]
+        rows = [(*line, datetime.date(2024, 1, 1), "PRCP", 5, None) for line in lines]
         daily = weather.weather_daily_upsert(spark, data_dir(weather=rows), str(tmp_path), 1)
         return sorted(row.station_id for row in daily.collect())
 
@@ -154,8 +154,8 @@ def test_a_refresh_counts_each_rating_once_whatever_its_start(spark, data_dir, t
 
     def refresh(size, start):
         folder = data_dir(ratings=rows[:size])
-        (pair,) = similarity.movie_similarity_refresh(spark, folder, str(tmp_path), start, 0).collect()
-        return pair.num_pairs, pair.old_pairs
+        pairs = similarity.movie_similarity_refresh(spark, folder, str(tmp_path), start, 0)
+        return pairs.select("num_pairs", "old_pairs").first()
 
     assert refresh(4, start=20) == refresh(4, start=20) == (2, 1)
     assert refresh(6, start=20) == (3, 2)

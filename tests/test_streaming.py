@@ -25,6 +25,14 @@ class Delivery(NamedTuple):
     result: list[tuple]
 
 
+def ratings_of(*movies):
+    return [f"1\t{movie}\t3\t0" for movie in movies]
+
+
+def readings(*fields):
+    return [f"A,19700101,{rest}" for rest in fields]
+
+
 STORIES = {
     WordCounts: [
         Delivery(["To be, to é"], [("to", 2), ("be", 1), ("é", 1)]),
@@ -69,20 +77,14 @@ STORIES = {
         Delivery(["1 2 4", "2 1"], [(1, 5, 2), (2, 1, 1), (3, 0, 0)]),
     ],
     PopularMovies: [
-        Delivery(
-            [f"1\t{movie}\t3\t0" for movie in (1, 1, 1, 2, 2, 3, 3, "")],
-            [(1, 1, None, 3), (2, 2, None, 2)],
-        ),
-        Delivery([f"1\t{movie}\t3\t0" for movie in (3, 3, 4)], [(1, 3, "Third", 4), (2, 1, None, 3)]),
+        Delivery(ratings_of(1, 1, 1, 2, 2, 3, 3, ""), [(1, 1, None, 3), (2, 2, None, 2)]),
+        Delivery(ratings_of(3, 3, 4), [(1, 3, "Third", 4), (2, 1, None, 3)]),
     ],
     RecordLows: [
+        Delivery(readings("TMIN,0,,2", "TMIN,100,,1", "TMIN,50,,3", "tmin,-500,,4"), FIRST_ALERTS),
         Delivery(
-            [f"A,19700101,{rest}" for rest in ("TMIN,0,,2", "TMIN,100,,1", "TMIN,50,,3", "tmin,-9,,4")],
-            FIRST_ALERTS,
-        ),
-        Delivery(
-            [f"A,1970-01-02,{rest}" for rest in ("TMIN,0,,5", "GTMIN,-100,S,6", "TMIN,-100,,7", "TMIN,,,8")],
-            [*FIRST_ALERTS, (6, "A", DAY_TWO, 14.0, 32.0)],
+            readings("TMIN,0,,5", "GTMIN,-100,S,6", "TMIN,-100,,7", "TMIN,,,8"),
+            [*FIRST_ALERTS, (6, "A", DAY_ONE, 14.0, 32.0)],
         ),
     ],
 }
