@@ -152,9 +152,9 @@ def estimated_neighbour_pairs(
     """
     cells = of_popular_movies(current.select("user_id", "movie_id", "rating"), min_strength)
     is_drawn, undrawn = F.expr(f"pmod(xxhash64(user_id, 0), {one_in:d}) = 0"), 1 - 1 / one_in
-    # Even a pair that only just has the strength passes this bar nineteen times in twenty.
+    # Even a pair that only just has the strength passes this bar 99 times in 100.
     expected = (min_strength + 1) / one_in
-    bar = math.ceil(expected - 1.5 * math.sqrt(expected * undrawn)) - 1
+    bar = math.ceil(expected - 2.3 * math.sqrt(expected * undrawn)) - 1
     doubt = SCORE_DOUBT / F.sqrt("strength")
     sampled = supported_totals(cells.where(is_drawn), RATING_TERMS, bar)
     sampled = checkpoint(sampled.where(score() + doubt > min_score))
