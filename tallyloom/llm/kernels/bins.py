@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from heapq import heappop, heappush
 from itertools import combinations_with_replacement
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ def cut_pieces(batches, encoder, end_id: int, capacity: int):
         yield pa.record_batch(pieces)
 
 
-def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
-    """Put each length, the longest first, into the fullest bin that has room for it."""
+def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
+    """Put each length in turn into the fullest bin that has room for it."""
     bins, by_gap, gaps = [], defaultdict(list), []
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         place = bisect_left(gaps, length)
         if place == len(gaps):
             gap, chosen = capacity, []
@@ -136,10 +137,20 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     return bins
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> list[Bin]:
+    """The better of two local searches, from best fit in decreasing and in shuffled order.
+
+    The first is best where there are short pieces to fill gaps, and the second where there are few.
+    """
+    decreasing = sorted(lengths, reverse=True)
+    orders = decreasing, Random(0).sample(decreasing, len(lengths))
+    return min((improve(best_fit(order, capacity), capacity) for order in orders), key=len)
+
+
 def pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     """From group, rank, serial and length to group, serial, its `bin` and the `offset` in that."""
     pieces = pieces.sort_by([("length", "ascending"), ("rank", "ascending")])
-    bins = improve(best_fit_decreasing(pieces["length"].to_pylist(), capacity), capacity)
+    bins = fewest_bins(pieces["length"].to_pylist(), capacity)
     lengths, firsts = np.concatenate(bins), offsets_of([len(b) for b in bins])
     numbers, starts = owners_of(firsts), offsets_of(lengths)
     order = np.argsort(lengths, kind="stable")

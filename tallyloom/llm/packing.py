@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """sequence_id, its `ids`, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
+    """sequence_id, its `ids`, and its pieces' `doc_ids` and `offsets`, for attention masks."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     return (
         packed.groupBy("sequence_id")

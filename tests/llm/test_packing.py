@@ -10,12 +10,16 @@ from hypothesis import strategies as st
 
 from tallyloom.llm import jobs
 from tallyloom.llm.corpus import tokenizer_file
-from tallyloom.llm.kernels.bins import best_fit_decreasing, improve
+from tallyloom.llm.kernels.bins import best_fit, fewest_bins, improve
 from tallyloom.llm.packing import assemble_sequences, cut_pieces, pack
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, library_tokenizer, texts_of
 
 
+def best_fit_decreasing(lengths, capacity):
+    return best_fit(sorted(lengths, reverse=True), capacity)
+
+
 def sequences_of(rows, capacity: int) -> list[list]:
     """The rows of each sequence, checked to be gapless and to fit."""
     sequences = defaultdict(list)
@@ -52,7 +56,7 @@ def test_the_search_closes_most_of_the_gap_on_middling_lengths():
     draw = random.Random(1)
     lengths = [draw.randint(400, 900) for _ in range(3000)]
     greedy, fewest = best_fit_decreasing(lengths, 2048), sum(lengths) / 2048
-    assert len(improve(greedy, 2048)) - fewest < 0.5 * (len(greedy) - fewest)
+    assert len(fewest_bins(lengths, 2048)) - fewest < 0.5 * (len(greedy) - fewest)
 
 
 @given(st.lists(st.integers(1, 30), max_size=60))
@@ -66,7 +70,7 @@ def test_the_search_keeps_every_piece_and_never_lowers_the_squared_fill(lengths)
 
 def test_sequences_do_not_depend_on_the_partitioning(spark, corpus_at_scale):
     def packed(partitions):
-        pieces = spark.range(0, 200, 1, partitions).selectExpr("id doc_id", "id * 7 % 20 + 1 length")
+        pieces = spark.range(0, 200, 1, partitions).selectExpr("id doc_id", "id % 20 + 1 length")
         return sorted([p.doc_id for p in s] for s in sequences_of(pack(pieces, 20).collect(), 20))
 
     assert packed(1) == packed(7)
