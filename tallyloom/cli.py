@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -127,6 +127,7 @@ STREAM_JOBS = {
     "stream_word_counts": WordCounts,
     "stream_hero_degree": HeroDegree,
 }
+JOBS = {**BATCH_JOBS, **STREAM_JOBS}
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -143,11 +144,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=kind, default=parameter.default, help="[%(default)s]")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in {**BATCH_JOBS, **STREAM_JOBS}.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
@@ -158,16 +159,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(
+    spark: SparkSession, options: argparse.Namespace, jobs: Mapping[str, Callable] = JOBS
+) -> None:
     """Run the job that parsed options name, and save or show its result."""
     arguments = dict(vars(options))
     name, save, rows, every = (arguments.pop(key, None) for key in ("job", "save", "rows", "every"))
     if name in STREAM_JOBS:
-        job = STREAM_JOBS[name](spark, **arguments)
+        job = jobs[name](spark, **arguments)
         job.start(every).awaitTermination()
         result = job.result()
     else:
-        result = BATCH_JOBS[name](spark, **arguments)
+        result = jobs[name](spark, **arguments)
     if result is None:
         return
     if save:
@@ -176,8 +179,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(rows, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Parse the command line and run its job in a session of its own."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     with build_session(f"tallyloom {options.job}") as spark:
-        run(spark, options)
+        run(spark, options, jobs)
