@@ -10,6 +10,7 @@ from tallyloom.sources.tables import table_path
 
 # The inside of a regular expression's character class: what separates words.
 SPACE = r"\x20\x09-\x0D"
+ROW_KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ See Ertl, "ProbMinHash: a class of locality-sensitive hash algorithms for the (p
 similarity" (2020).
 """
 
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ from tallyloom.llm.kernels.arrays import (
     binary_array,
     byte_blocks,
     flat_bytes,
+    key_runs,
     offsets_of,
     owners_of,
     slices_of,
@@ -23,6 +26,9 @@ from tallyloom.llm.kernels.hashing import GOLDEN, mix
 BLOCK_BYTES = 2**18
 # Documents whose registers are filled together.
 BLOCK_DOCUMENTS = 256
+# The columns of one matrix product, and room for its rounding.
+PRODUCT_COLUMNS = 1024
+SLACK = 1e-3
 
 
 class Profile(NamedTuple):
@@ -88,7 +94,7 @@ def probability_jaccard(first: Profile, second: Profile) -> float:
 
 
 def sketch(batches, words: int, registers: int):
-    """From key and data to key, a 128-bit `digest` of the profile, and its `signature`."""
+    """From key and data to key, `bytes`, a 128-bit `digest` of the profile and its `signature`."""
     for block in byte_blocks(batches, BLOCK_BYTES):
         for start in range(0, block.num_rows, BLOCK_DOCUMENTS):
             rows = block[start : start + BLOCK_DOCUMENTS]
@@ -96,7 +102,8 @@ def sketch(batches, words: int, registers: int):
             digests = [xxhash.xxh3_128_digest(b"".join(parts)) for parts in profiles]
             offsets = np.arange(len(profiles) + 1) * registers
             signed = binary_array(signatures(profiles, registers), offsets)
-            yield pa.record_batch({"key": rows["key"], "digest": digests, "signature": signed})
+            described = {"key": rows["key"], "bytes": np.diff(flat_bytes(rows["data"])[1])}
+            yield pa.record_batch({**described, "digest": digests, "signature": signed})
 
 
 def list_shingles(batches, words: int):
@@ -124,3 +131,53 @@ def similarities(first: pa.Array, second: pa.Array, words: int) -> pa.Array:
         profiles = {text: profile(text, words) for text in {t for pair in pairs for t in pair}}
         found += [probability_jaccard(profiles[a], profiles[b]) for a, b in pairs]
     return pa.array(found, pa.float64())
+
+
+def _common_shares(profiles: list[Profile]) -> np.ndarray:
+    """For each two profiles, the share of the first one's weight on shingles of the second."""
+    owners = owners_of(offsets_of([len(p.shingles) for p in profiles]))
+    masses = np.concatenate([p.weights / p.weights.sum() for p in profiles])
+    _, shingles, holders = np.unique(
+        np.concatenate([p.shingles for p in profiles]), return_inverse=True, return_counts=True
+    )
+    # Shingles with the same holders, such as those of one passage, make a single column.
+    holder_sets = np.zeros(len(holders), np.uint64)
+    np.add.at(holder_sets, shingles, mix(owners.astype(np.uint64) + GOLDEN))
+    common = holders[shingles] > 1
+    distinct, columns = np.unique(holder_sets[shingles[common]], return_inverse=True)
+    owners, masses = owners[common], masses[common].astype(np.float32)
+
+    shares = np.zeros((len(profiles), len(profiles)), np.float32)
+    for start in range(0, len(distinct), PRODUCT_COLUMNS):
+        part = np.zeros((len(profiles), min(PRODUCT_COLUMNS, len(distinct) - start)), np.float32)
+        inside = (columns >= start) & (columns < start + PRODUCT_COLUMNS)
+        np.add.at(part, (owners[inside], columns[inside] - start), masses[inside])
+        shares += part @ np.sign(part).T
+    return shares
+
+
+def spanning_links(profiles: list[Profile], labels: np.ndarray, threshold: float):
+    """Just enough linked pairs of profiles to join all labels that any linked pairs would.
+
+    Fusing all common shingles into one can only raise the similarity, to 1 / (1/a + 1/b - 1) for
+    common shares a and b. Only pairs for which that suffices are compared.
+    """
+    shares, labels = _common_shares(profiles), labels.copy()
+    for i, own in enumerate(profiles):
+        a, b = shares[i, :i], shares[:i, i]
+        possible = np.flatnonzero(a * b > (threshold - SLACK) * (a + b - a * b))
+        while len(possible := possible[labels[possible] != labels[i]]):
+            j, possible = possible[0], possible[1:]
+            if probability_jaccard(own, profiles[j]) >= threshold:
+                labels[labels == labels[j]] = labels[i]
+                yield i, j
+
+
+def link_blocks(batches, words: int, threshold: float):
+    """From block, node, label and data, sorted by block, to src and dst of spanning links."""
+    for _, parts in groupby(key_runs(batches, "block"), itemgetter(0)):
+        block = pa.Table.from_batches([part for _, part in parts])
+        profiles = [profile(text, words) for text in block["data"].to_pylist()]
+        if found := list(spanning_links(profiles, block["label"].to_numpy(), threshold)):
+            src, dst = block["node"].to_numpy()[np.array(found).T]
+            yield pa.record_batch({"src": src, "dst": dst})

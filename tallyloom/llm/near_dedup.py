@@ -4,10 +4,14 @@ Two documents are *linked* if their word shingles, weighted by their counts, rea
 probability Jaccard similarity. A *class* is a connected set of documents.
 
 Documents with the same shingles are one *node*. Nodes whose signatures agree in a band share a
-*bucket*. A bucket is never expanded into all its pairs: a few *pivots* are compared with the
-members of other classes and then leave it, and the bucket closes once one class is left. A group of
-near copies closes after one pivot, whatever its size. What stays open gets more pivots in the next
-pass, so no link inside a bucket is lost.
+*bucket*. No bucket is expanded into its pairs, and none loses a link:
+
+1. Every member is verified against the bucket's *pivot*. That settles the buckets of two, and those
+   of a close group of near copies, whatever its size.
+2. In buckets too large for a task, members that provably resemble nobody in another class leave.
+   These are, above all, documents that have no more than a passage in common.
+3. What still holds several classes is searched in blocks of bounded size, which give only the links
+   that join classes. The bucket's largest class is not compared with itself.
 """
 
 import math
@@ -15,18 +19,22 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import keep_once, row_key, utf8
+from tallyloom.llm.corpus import ROW_KEY_TYPE, keep_once, row_key, utf8
 from tallyloom.llm.kernels import probminhash
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.graph import links
-from tallyloom.operators.ranking import top_k_per_group
+from tallyloom.operators.ranking import add_up, top_k_per_group
 from tallyloom.operators.skew import hot_keys, salted_join, spread_join
+from tallyloom.session import shuffle_width
+from tallyloom.sources.lines import sift
 from tallyloom.sources.scratch import Measured, materialize, materialized, measure
 
-PIVOT_GROWTH = 16
+# A block is at most two tiles. A node weighs its text and NODE_BYTES, which bounds their number.
+TILE_BYTES = 2**22
+NODE_BYTES = 2**11
 # A pair goes unverified if its estimate is this many standard errors below the threshold.
 ESTIMATE_ERRORS = 5
 
@@ -55,54 +63,6 @@ class Similarity:
         error = math.sqrt(self.threshold * (1 - self.threshold) / self.registers)
         return self.threshold - ESTIMATE_ERRORS * error
 
-    def within_reach(self, first: str, second: str) -> Column:
-        """Whether nodes can be linked if at most these shares of their weight are common.
-
-        Fusing all common shingles into one can only raise the similarity, to 1 / (1/a + 1/b - 1).
-        """
-        a, b = F.col(first), F.col(second)
-        return a * b >= (self.threshold - 1e-9) * (a + b - a * b)
-
-
-def _open_buckets(members: DataFrame, size: int) -> Measured:
-    """The members of buckets with more than one class, each with its bucket's `load`."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("count(*) AS load"), F.expr("min(label) != max(label) AS mixed")
-    )
-    mixed = buckets.where("mixed").drop("mixed")
-    members = spread_join(members.drop("load"), mixed, ["bucket"], size=size)
-    return measure(members, materialize, largest=F.max("load"))
-
-
-@materialized
-def _reachable(members: Measured, texts: DataFrame, crowd: int, rule: Similarity) -> DataFrame:
-    """Give members of buckets over `crowd` their `share`, and drop those that cannot be linked.
-
-    A node's share is the part of its weight that a node of another class has too. Documents that
-    only have a common passage fill large buckets, and leave them here without being compared.
-    """
-    crowded = members.rows.where(F.col("load") > crowd)
-    shingles = texts.join(crowded.select("node", "label").distinct(), "node").mapInArrow(
-        partial(probminhash.list_shingles, words=rule.words),
-        "node bigint, label bigint, shingle bigint, mass double",
-    )
-    shingles, size, _ = measure(shingles, materialize)
-    common = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS mixed"))
-    shares = spread_join(shingles, common.where("mixed"), ["shingle"], size=size)
-    shares = shares.groupBy("node").agg(F.expr("sum(mass) AS share"))
-    crowded = materialize(crowded.drop("share").join(shares, "node"))
-    best = crowded.groupBy("bucket").agg(F.expr("max(share) AS best"))
-    crowded = spread_join(crowded, best, ["bucket"]).where(rule.within_reach("share", "best"))
-    return members.rows.where(F.col("load") <= crowd).unionByName(crowded.drop("best"))
-
-
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Per bucket, the members likeliest to link many, and those likeliest to keep it open."""
-    orders = [F.desc("share"), "size", "node"], ["size", F.desc("share"), "node"]
-    central, outlying = (top_k_per_group(members, "bucket", order, count) for order in orders)
-    chosen = central.union(outlying).select("bucket", "node", "label", "share").distinct()
-    return materialize(chosen.toDF("bucket", "pivot", "pivot_label", "pivot_share"))
-
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """src, dst, `of_src` and `of_dst`, from a table of a node and one value."""
@@ -131,41 +91,109 @@ def _verified(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> Data
     return texts.where(similarity("of_src", "of_dst") >= rule.threshold).select("src", "dst")
 
 
-def _node_classes(nodes: Measured, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """node, `label` and class `size` for each node that is linked to another."""
+def _bucket_members(nodes: Measured, rule: Similarity) -> DataFrame:
+    """bucket, node, `pivot` and `size` for the buckets with more than one node."""
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * rule.band_size + 1, rule.band_size))
         for band in range(rule.bands)
     )
     banded = nodes.rows.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    members = _open_buckets(banded.withColumn("label", F.col("node")), nodes.size * rule.bands)
-    members = members._replace(rows=members.rows.selectExpr("*", "1L AS size", "1D AS share"))
-    candidates = nodes.rows.join(members.rows, "node", "left_semi").join(texts, "key")
+    buckets = banded.groupBy("bucket").agg(F.expr("min(node) AS pivot"), F.expr("count(*) AS size"))
+    shared = buckets.where("size > 1")
+    return materialize(spread_join(banded, shared, ["bucket"], size=nodes.size * rule.bands))
+
+
+def _open_buckets(members: DataFrame) -> Measured:
+    """Members of buckets with several classes, with the `load` and the heaviest class, `main`."""
+    members, size, _ = measure(members.select("bucket", "node", "label", "weight"), materialize)
+    buckets = (
+        add_up(members.drop("node"), "bucket", "label")
+        .groupBy("bucket")
+        .agg(F.expr("sum(weight) AS load"), F.expr("max(struct(weight, label)) AS main"))
+        .where("main.weight < load")
+    )
+    members = spread_join(members, buckets, ["bucket"], size=size)
+    return measure(members, materialize, heaviest=F.expr("coalesce(max(load), 0)"))
+
+
+@materialized
+def _linkable(nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """From node, label and data, the nodes that may be linked to one with another label.
+
+    Let u be the share of a node's weight that no other class has. A common shingle of mass p here,
+    and at most m anywhere, adds no more than p to the similarity, nor more than 1 / (u/p + 1/m).
+    """
+    shingles = nodes.mapInArrow(
+        partial(probminhash.list_shingles, words=rule.words),
+        "node bigint, label bigint, shingle bigint, mass double",
+    )
+    shingles, size, _ = measure(shingles, materialize)
+    common = shingles.groupBy("shingle").agg(
+        F.expr("min(label) != max(label) AS mixed"), F.expr("max(mass) AS most")
+    )
+    term = "1 / (greatest(1 - share, 0) / s.mass + 1 / s.most)"
+    return (
+        spread_join(shingles, common.where("mixed"), ["shingle"], size=size)
+        .groupBy("node")
+        .agg(F.expr("sum(mass) AS share"), F.expr("collect_list(struct(mass, most)) AS terms"))
+        .withColumn("ceiling", F.expr(f"aggregate(terms, 0D, (total, s) -> total + {term})"))
+        .where(F.least("share", "ceiling") >= rule.threshold - 1e-9)
+        .select("node")
+    )
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """block, node and label, such that any two members of a bucket's different classes meet."""
+    apart = f"if(load > {TILE_BYTES}, main.weight, 0)"
+    tiled = members.selectExpr(
+        "*",
+        f"ceil((load - {apart}) / {TILE_BYTES}) AS tiles",
+        f"ceil({apart} / {TILE_BYTES}) AS main_tiles",
+        "main_tiles > 0 AND label = main.label AS in_main",
+        "if(in_main, tiles, 0) + pmod(xxhash64(node), if(in_main, main_tiles, tiles)) AS tile",
+    )
+    other = F.expr("explode(sequence(0, tiles + if(in_main, 0, main_tiles) - 1))")
+    block = "xxhash64(bucket, least(tile, other), greatest(tile, other)) AS block"
+    return tiled.withColumn("other", other).selectExpr(block, "node", "label")
+
+
+def _remaining_links(members: Measured, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """src and dst of links that join all the classes which the open buckets can join."""
+    if members.metrics["heaviest"] > TILE_BYTES:
+        large, small = sift(members.rows, F.col("load") > TILE_BYTES)
+        linkable = _linkable(texts.join(large.select("node", "label").distinct(), "node"), rule)
+        members = _open_buckets(small.unionByName(large.join(linkable, "node", "left_semi")))
+    link_blocks = partial(probminhash.link_blocks, words=rule.words, threshold=rule.threshold)
+    return (
+        _blocks(members.rows)
+        .join(texts, "node")
+        .repartition(shuffle_width(texts.sparkSession), "block")
+        .sortWithinPartitions("block")
+        .mapInArrow(link_blocks, "src bigint, dst bigint")
+    )
+
+
+def _classes(linked: DataFrame) -> DataFrame:
+    return materialize(connected_components(linked).selectExpr("id AS node", "lowest AS label"))
+
+
+def _node_classes(nodes: Measured, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """node and the `label` of its class, for each node that is linked to another."""
+    members = _bucket_members(nodes, rule)
+    candidates = nodes.rows.join(members, "node", "left_semi").join(texts, "key")
     candidates = materialize(top_k_per_group(candidates, "key", ["node"], 1))
+    with_pivot = links(members.selectExpr("node AS src", "pivot AS dst"))
+    linked = materialize(_verified(with_pivot, candidates, rule))
+    classes = _classes(linked)
 
-    linked = banded.limit(0).toDF("src", "dst")
-    classes = members.rows.select("node", "label", "size").limit(0)
-    count = 1
-    while members.size:
-        pivots = _pivots(members.rows, count)
-        pairs = spread_join(members.rows, pivots, ["bucket"], size=members.size).where(
-            F.expr("label != pivot_label") & rule.within_reach("share", "pivot_share")
-        )
-        pairs = links(pairs.selectExpr("node AS src", "pivot AS dst"))
-        found = measure(_verified(pairs, candidates, rule), materialize)
-        if found.size:
-            linked = linked.unionByName(found.rows)
-            classes = materialize(connected_components(linked).toDF("node", "label", "size"))
-
-        done = pivots.selectExpr("bucket", "pivot AS node")
-        left = members.rows.join(done, ["bucket", "node"], "left_anti").drop("label", "size")
-        left = left.join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        members = _open_buckets(materialize(left.fillna(1, ["size"])), members.size)
-        count *= PIVOT_GROWTH
-        if members.size and members.metrics["largest"] > count:
-            reachable = _reachable(members, candidates.select("node", "data"), count, rule)
-            members = _open_buckets(reachable, members.size)
-    return classes
+    described = candidates.join(classes, "node", "left").selectExpr(
+        "node", "coalesce(label, node) AS label", f"bytes + {NODE_BYTES} AS weight"
+    )
+    still_open = _open_buckets(members.where("size > 2 AND node != pivot").join(described, "node"))
+    if not still_open.size:
+        return classes
+    further = measure(_remaining_links(still_open, candidates["node", "data"], rule), materialize)
+    return _classes(linked.unionByName(further.rows)) if further.size else classes
 
 
 @materialized
@@ -179,17 +207,17 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     texts = docs.select(row_key().alias("key"), utf8().alias("data"))
     sketches = texts.mapInArrow(
         partial(probminhash.sketch, words=rule.words, registers=rule.registers),
-        f"key {texts.schema['key'].dataType.simpleString()}, digest binary, signature binary",
+        f"key {ROW_KEY_TYPE}, bytes bigint, digest binary, signature binary",
     )
     sketches = sketches.withColumn("serial", F.monotonically_increasing_id())
     sketches, size, _ = measure(sketches, materialize)
 
     nodes = sketches.groupBy("digest", "signature").agg(
-        F.expr("min(struct(isnull(key.doc_id) AS unnamed, key, serial)) AS first"),
+        F.expr("min(struct(isnull(key.doc_id) AS unnamed, key, serial, bytes)) AS first"),
         F.expr("count(*) AS copies"),
     )
     nodes = measure(nodes.selectExpr("*", "first.key", "first.serial AS node"), materialize)
-    signed = nodes._replace(rows=nodes.rows.select("node", "key", "signature"))
+    signed = nodes._replace(rows=nodes.rows.select("node", "key", "first.bytes", "signature"))
     labelled = nodes.rows.join(_node_classes(signed, texts, rule), "node", "left")
     labelled = materialize(
         labelled.selectExpr("digest", "first", "copies", "coalesce(label, node) AS label")

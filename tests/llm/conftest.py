@@ -18,7 +18,7 @@ def corpus_at_scale(at_scale, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED_BYTES", 2000)
     monkeypatch.setattr(anchors, "STRIDE", 1000)
     monkeypatch.setattr(exact_dedup, "ROWS_PER_BUCKET", 10)
-    monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 4)
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 30_000)
     monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(word_memo, "MEMO_BYTES", 3000)
     monkeypatch.setattr(packing, "GROUP_PIECES", 40)

@@ -60,19 +60,20 @@ def test_no_link_is_lost_among_chains_borderline_copies_and_a_shared_passage(spa
     assert_same_rows(found.collect(), classes_by_all_pairs(rows))
 
 
-def test_large_groups_take_few_comparisons(spark, monkeypatch):
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verified(pairs, *rest)
-
-    compared, verified = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+def test_large_groups_are_settled_without_blocks_of_all_their_members(spark, monkeypatch):
+    def counting(members):
+        placed.append(blocks(members).count())
+        return blocks(members)
+
+    placed, blocks = [], near_dedup._blocks
+    monkeypatch.setattr(near_dedup, "_blocks", counting)
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 30_000)
     passage, story = prose(120, 1), prose(300, 2)
     texts = [edited(story, 1, n) for n in range(600)]
     texts += [f"{passage} {prose(25, 1000 + n)}" for n in range(600)]
     found = near_dedup.near_duplicates(documents(spark, enumerate(texts)))
     assert found.where("kept").count() == 601
-    assert sum(compared) < 15 * len(texts)
+    assert sum(placed) < len(texts)
 
 
 weight_tables = st.dictionaries(st.integers(0, 12), st.integers(1, 6), min_size=1)
