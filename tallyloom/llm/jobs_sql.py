@@ -41,6 +41,7 @@ SELECT doc_id, len(words) AS n_words,
        NOT (base_failed
             OR 4 * n_symbols > n_words
             OR 2 * len(regexp_extract_all(body, '\p{Lu}{2,}')) > n_words
+            OR 2 * len([two FOR two IN list_zip(words, words[2:]) IF two[1] = two[2]]) > n_words
             OR 2 * n_dup_lines > len(lines)
             OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words) AS kept
 FROM split LEFT JOIN covered USING (serial)

@@ -56,6 +56,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > width, _let(hashes, count)).otherwise(0)
 
 
+def _echoes(words: Column) -> Column:
+    """The number of words that equal the word before them."""
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+
+
 class Signal(NamedTuple):
     """A column computed from `text` and from the signals that it `needs`."""
 
@@ -69,6 +74,7 @@ SIGNALS = {
     "n_words": Signal(lambda: F.size("words"), ("words",)),
     "word_chars": Signal(lambda: F.length(F.concat_ws("", "words")), ("words",)),
     "n_repeat_words": Signal(lambda: _let(F.col("words"), _repeated_words), ("words",)),
+    "n_echoes": Signal(lambda: _let(F.col("words"), _echoes), ("words",)),
     "n_lines": Signal(lambda: F.size("lines"), ("lines",)),
     "n_dup_lines": Signal(lambda: F.size("lines") - F.size(F.array_distinct("lines")), ("lines",)),
     "n_symbols": Signal(lambda: F.regexp_count("text", F.lit("[#*$%&|<>]"))),
@@ -93,6 +99,7 @@ RULES = (
     *BASE_RULES,
     Rule("symbols", "4L * n_symbols > n_words", ("n_symbols", "n_words")),
     Rule("shouting", "2L * n_shouted > n_words", ("n_shouted", "n_words")),
+    Rule("stuttering", "2L * n_echoes > n_words", ("n_echoes", "n_words")),
     Rule("repeated_lines", "2L * n_dup_lines > n_lines", ("n_dup_lines", "n_lines")),
     Rule(
         "odd_words",

@@ -39,10 +39,11 @@ def odd_documents() -> list[tuple]:
     """doc_id and text, with nulls, ties, repeated rows, long texts and a hot group."""
     passage, story, hot = prose(90, 1), prose(400, 2), prose(80, 3)
     texts = [
-        *(None, "", " \t\r\n", "one", "one two", "nul\x00in\x00it", "it's  <|endoftext|>'ll 42\n\n x"),
-        *("漢字かな 😀   x é, İ. ΟΔΟΣ", "é" * 900, "a" * 400, "ab" * 9000),
+        *(None, "", " \t\r\n", "one", "nul\x00in it", "it's  <|endoftext|>'ll 42\n\n x"),
+        *("漢字かな 😀\u00a0\u2003 x e\u0301, İ. ΟΔΟΣ", "é" * 900, "a" * 400, "ab" * 9000),
         *(story, story.replace(" ", " \t"), f" {story}", edited(story, 2, 4), edited(story, 60, 5)),
-        *(prose(30_000, 6), f"{prose(99, 7)}\n" * 3, prose(50, 8).upper(), "x | y | " * 3 + passage),
+        *(prose(30_000, 6), f"{prose(99, 7)}\n" * 3, prose(50, 8).upper(), "x | " * 6 + passage),
+        "".join(f"{word} " * 4 for word in prose(9, 13).split()),
         *(f"{prose(100, 20 + n)}{'äöü'[n % 3]}{passage}{'àáâ'[n % 3]}" for n in range(12)),
         *[hot] * 25,
     ]
@@ -58,13 +59,13 @@ def odd_pages() -> list[tuple]:
     """page_id, url and html, with nulls, repeated rows, a hot URL and a hot payload."""
     urls = [
         *(None, "", "no scheme", "://", "http://NET", "http://net/", "http://internet/x"),
-        *("https://WWW.Example.NET/en/1?x=/de/#y", "http://example.net/en", "http://example.net?/en/"),
+        *("https://WWW.Example.NET/en/1?x=/de/#y", "http://example.net/en", "http://a.net?/en/"),
         *("http://example.com/de/", "http://badexample.com/de/", "http://example.com:80/de/"),
         *("ftp://a.org/fr/http://b.net/", "http://É.org/FR/", "http://a..net/ b\r\nc"),
         f"http://{'a.' * 900}example.net/en/{'x' * 3000}",
         *["http://hot.example.net/"] * 12,
     ]
-    htmls = [None, "", "<p>é</p>", "a\r\n\r\nWARC/1.1\r\n", prose(20_000, 1), "<p>hot</p>", "<p>hot</p>"]
+    htmls = [None, "", "<p>é</p>", "a\r\n\r\nWARC/1.1\r\n", prose(20_000, 1), *["<p>hot</p>"] * 2]
     pages = [(n, url, htmls[n % 7] if n % 3 else prose(9, n)) for n, url in enumerate(urls)]
     twin = (2**40, "http://twin.org/", "<p>twin</p>")
     return [*pages, twin, twin, (None, "http://a.org/", "<p>hot</p>"), (None, None, "alone")]

@@ -9,7 +9,8 @@ from tests.test_plans import plan_of, shuffles
 
 
 def test_against_sql(spark, corpus_dir):
-    assert_matches_sql(jobs.document_quality(spark, corpus_dir), corpus_dir, jobs_sql.DOCUMENT_QUALITY)
+    report = jobs.document_quality(spark, corpus_dir)
+    assert_matches_sql(report, corpus_dir, jobs_sql.DOCUMENT_QUALITY)
 
 
 def test_signals_by_hand(spark):
@@ -42,7 +43,7 @@ def test_a_rejected_document_reaches_no_later_signal(spark, monkeypatch):
 
 
 def test_rules_are_ordered_by_new_rejections_per_new_cost():
-    short, repetitive, symbols, shouting, lines, _ = RULES
+    short, repetitive, symbols, shouting, _, lines, _ = RULES
     costs = dict.fromkeys(quality.SIGNALS, 0.0)
     costs |= {"words": 1.0, "n_repeat_words": 9.0, "n_symbols": 1.0, "n_shouted": 1.0, "lines": 1.5}
     outcomes = {
@@ -51,7 +52,8 @@ def test_rules_are_ordered_by_new_rejections_per_new_cost():
         frozenset({"symbols"}): 10,
         frozenset({"repeated_lines"}): 10,
     }
-    assert order_rules(RULES[:5], costs, outcomes) == [short, symbols, lines, repetitive, shouting]
+    expected = [short, symbols, lines, repetitive, shouting]
+    assert order_rules(expected[::-1], costs, outcomes) == expected
 
 
 def test_the_rule_that_rejects_the_sample_goes_first(spark):
@@ -76,4 +78,4 @@ def test_verdicts_agree_with_labelled_documents(spark):
     judged = [row for row in jobs.document_quality(spark, folder).collect() if row.doc_id in labels]
     good = [row.kept for row in judged if labels[row.doc_id] and not row.base_failed]
     bad = [row.kept for row in judged if not labels[row.doc_id]]
-    assert sum(good) >= 0.995 * len(good) and sum(bad) <= 0.2 * len(bad)
+    assert sum(good) >= 0.995 * len(good) and sum(bad) <= 0.01 * len(bad)
