@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from tallyloom.functions.literals import array_literal
 from tallyloom.operators.ordinals import number_within
+from tallyloom.sources.outputs import replacing
 from tallyloom.sources.scratch import materialize
 
 
@@ -51,6 +52,18 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     return numbered.select(row.alias("row")).select("row.*")
 
 
+def write_shards(assigned: DataFrame, output_dir: str, name: str = "shards") -> str:
+    """Write the result of `assign_shards` with a folder for each shard, and return its path.
+
+    A large shard is written by many tasks. Its files, in order of their names, follow the slots.
+    """
+    spark = assigned.sparkSession
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    with replacing(spark, output_dir, [name]) as drafts:
+        in_order.write.partitionBy("shard").parquet(drafts[name])
+    return f"{output_dir}/{name}"
+
+
 def moved_records(
     records: DataFrame, key: str, weights: Sequence[float], new_weights: Sequence[float]
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.llm import jobs
-from tallyloom.llm.sharding import assign_shards, moved_records, shard_of
+from tallyloom.llm.sharding import assign_shards, moved_records, shard_of, write_shards
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import texts_of
 from tests.test_plans import plan_of
@@ -50,6 +51,15 @@ def test_a_hot_key_gets_gapless_slots_and_other_columns_stay(spark, at_scale):
     assert_gapless(rows)
 
 
+def test_the_files_of_a_shard_follow_its_slots(spark, tmp_path):
+    write_shards(assign_shards(spark.range(500), "id", [1, 0, 3]), str(tmp_path))
+    slots = defaultdict(list)
+    for file in sorted(tmp_path.glob("shards/shard=*/part-*")):
+        slots[file.parent.name] += pq.read_table(file)["slot"].to_pylist()
+    assert list(slots) == ["shard=0", "shard=2"] and sum(map(len, slots.values())) == 500
+    assert all(taken == list(range(len(taken))) for taken in slots.values())
+
+
 @pytest.mark.parametrize("weights", [[], [0], [1, -1], [float("nan")]])
 def test_bad_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
