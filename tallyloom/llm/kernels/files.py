@@ -4,6 +4,7 @@ Every attempt of a task writes under a new name, and a file counts only once a t
 Spark names it. So a lost or repeated task leaves at worst a file that nothing refers to.
 """
 
+import re
 import uuid
 from typing import Self
 
@@ -14,7 +15,7 @@ class Folder:
     """A folder given by a path or URI. Leaving the `with` block closes the file last read."""
 
     def __init__(self, uri: str):
-        self._store, self._path = fs.FileSystem.from_uri(uri)
+        self._store, self._path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         self._name = self._file = None
 
     def __enter__(self) -> Self:

@@ -22,7 +22,7 @@ def _key(line: str) -> str:
 
 
 def write_part(batches, uri: str, block_lines: int):
-    """Write a task's sorted `line`s as one part. Gives its blocks, directory, first and last key."""
+    """Write a task's sorted `line`s as a part. Gives its first and last key and its two files."""
     lines = chain.from_iterable(batch["line"].to_pylist() for batch in batches)
     if not (block := list(islice(lines, block_lines))):
         return

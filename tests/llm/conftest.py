@@ -1,6 +1,14 @@
 import pytest
 
-from tallyloom.llm import capture_index, exact_dedup, near_dedup, packing, repeats, token_files, urls
+from tallyloom.llm import (
+    capture_index,
+    exact_dedup,
+    near_dedup,
+    packing,
+    repeats,
+    token_files,
+    urls,
+)
 from tallyloom.llm.kernels import anchors, byte_pairs, warc_records, word_memo
 from tests.comparison import sample_dir
 from tests.llm.corpora import odd_documents, odd_pages, write_corpus

@@ -39,7 +39,8 @@ def test_an_index_takes_insertions_and_deletions_over_several_runs(spark, tmp_pa
 
 
 def test_a_filter_fills_up_before_it_overflows_and_rarely_errs():
-    members, strangers = (arrivals(r)["digest"].to_pylist() for r in (range(3700), range(-50_000, 0)))
+    members = arrivals(range(3700))["digest"].to_pylist()
+    strangers = arrivals(range(-50_000, 0))["digest"].to_pylist()
     grown = CuckooFilter().grown(members)
     assert len(bytes(grown)) == 2 * 4096
     assert sum(digest in grown for digest in strangers) < 20

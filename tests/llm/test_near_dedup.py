@@ -48,7 +48,7 @@ def test_against_all_pairs(spark, corpus_dir):
     assert_same_rows(jobs.near_copies(spark, corpus_dir).collect(), expected)
 
 
-def test_no_link_is_lost_among_chains_borderline_copies_and_a_shared_passage(spark, corpus_at_scale):
+def test_no_link_is_lost_among_chains_loose_copies_and_a_shared_passage(spark, corpus_at_scale):
     passage, story, chain = prose(150, 1), prose(200, 2), [prose(200, 3)]
     for step in range(12):
         chain.append(edited(chain[-1], 3, step))
@@ -96,5 +96,6 @@ def test_the_exact_similarity_follows_its_definition(x, y):
 )
 def test_signatures_estimate_the_similarity_and_ignore_their_neighbours(x, y):
     first, second = signatures([as_profile(x), as_profile(y)], 4096)
-    assert np.mean(first == second) == pytest.approx(by_definition(Counter(x), Counter(y)), abs=0.03)
+    expected = by_definition(Counter(x), Counter(y))
+    assert np.mean(first == second) == pytest.approx(expected, abs=0.03)
     assert np.array_equal(signatures([as_profile(y)], 4096)[0], second)

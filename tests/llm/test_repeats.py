@@ -17,6 +17,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, texts_of
 
 strings = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1, max_size=25).map(bytes)
+collections = st.lists(strings, min_size=1, max_size=4)
 
 
 def repeated_bytes(texts: list[bytes], window: int) -> list[np.ndarray]:
@@ -36,12 +37,13 @@ def test_against_counting_all_windows(spark, corpus_dir):
     for (doc_id, text), mask in zip(rows, repeated_bytes([text for _, text in rows], 400)):
         kept = np.frombuffer(text, np.uint8)[~mask].tobytes()
         spans = int((np.diff(mask.astype(int), prepend=0) == 1).sum())
-        expected.append((doc_id, len(text), int(mask.sum()), spans, hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(text), int(mask.sum()), spans, digest))
     assert_same_rows(jobs.repeated_passages(spark, corpus_dir).collect(), expected)
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(strings, min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 9))
+@given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_merge_orders_suffixes_and_gives_their_common_prefixes(shards, depth):
     merged = bwt.Interleave([bwt.transform(*flat_bytes(pa.array(shard))) for shard in shards])
     merged.refine(depth)
@@ -54,7 +56,7 @@ def test_the_merge_orders_suffixes_and_gives_their_common_prefixes(shards, depth
 
 
 @settings(deadline=None)
-@given(st.lists(strings, min_size=1, max_size=4), st.integers(1, 8))
+@given(collections, st.integers(1, 8))
 def test_anchors_pass_on_every_repeated_window(texts, window):
     batch = pa.record_batch({"key": range(len(texts)), "data": texts, "copies": [1] * len(texts)})
     weights, anchors_of = Counter(), {}
@@ -70,7 +72,7 @@ def test_anchors_pass_on_every_repeated_window(texts, window):
 
 def test_spans_by_hand(spark):
     texts = ["xabcdy", "zabcd", "abc", "dy12", "qqqqq", "wxyz-wxyz"]
-    found = find_repeats(documents(spark, enumerate(texts)), min_bytes=4).orderBy("doc_id").collect()
+    found = sorted(find_repeats(documents(spark, enumerate(texts)), min_bytes=4).collect())
     assert [row.spans for row in found] == [[(1, 5)], [(1, 5)], [], [], [(0, 5)], [(0, 4), (5, 9)]]
     assert [row.kept for row in found] == [b"xy", b"z", b"abc", b"dy12", b"", b"-"]
 

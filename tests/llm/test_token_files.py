@@ -48,5 +48,6 @@ def test_random_access_across_blocks_and_files(spark, corpus_at_scale, tmp_path)
 
     spans = [(0, 1), (3, 0), (699, 2), (1234, 9000), (len(stream) - 5, 50), (10**9, 4), (-2, 5)]
     wanted = spark.createDataFrame([*spans, (None, 1)], "start bigint, length int")
-    found = {row[:2]: np.frombuffer(row.ids, "<u4").tolist() for row in store.spans(wanted).collect()}
+    rows = store.spans(wanted).collect()
+    found = {row[:2]: np.frombuffer(row.ids, "<u4").tolist() for row in rows}
     assert found == {(None, 1): []} | {(a, n): stream[max(a, 0) : a + n] for a, n in spans}

@@ -34,7 +34,7 @@ def test_searches_and_files_of_an_archive(spark, odd_dir, corpus_at_scale, tmp_p
     WebArchive(spark, str(folder)).write(read_pages(spark, odd_dir), min_revisit_bytes=10**6)
     archive = WebArchive(spark, str(folder))
 
-    asked = spark.createDataFrame([("HTTPS://hot.example.net:443#top",), ("http://no.net",)], ["url"])
+    asked = spark.createDataFrame([("HTTPS://hot.example.net:443#a",), ("http://no.net",)], ["url"])
     found = archive.read(archive.index.find_urls(asked)).select("page_id", "payload").collect()
     hot = [page for page in odd_pages() if page[1] == "http://hot.example.net/"]
     assert_same_rows(found, [(page_id, (html or "").encode()) for page_id, _, html in hot])
