@@ -6,6 +6,8 @@ pattern, leave short fragments that mostly repeat. Each distinct one is encoded
 text's ids are those of its fragments in order. Nothing is shuffled.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ class BytePairTokenizer:
         codec = self._codec
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return codec.value.encode(texts)
 
         # Marked so that the optimizer does not encode again for every use of the column.
@@ -43,7 +45,7 @@ class BytePairTokenizer:
         codec = self._codec
 
         @F.arrow_udf("string")
-        def decode(lists: pa.Array) -> pa.Array:
+        def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return codec.value.decode(lists)
 
         return decode(F.coalesce(ids, F.array()).try_cast("array<int>"))

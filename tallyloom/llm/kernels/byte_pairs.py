@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from tallyloom.llm.kernels.arrays import (
     slices_of,
 )
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 _NO_MERGE = np.iinfo(np.int32).max
 
 # The split pattern of byte-level tokenizers, for text whose characters beyond ASCII are replaced
@@ -86,18 +87,17 @@ class BytePairCodec:
         self._tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 2)], pa.binary())
         self._stand_ins = _stand_in_table()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Every distinct fragment of a block is merged once."""
-        blocks = slices_of(flat_bytes(texts)[1], BLOCK_BYTES) or [slice(0)]
-        return pa.concat_arrays([self._encode_block(texts[rows]) for rows in blocks])
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The token ids of each text, block by block. A block's equal fragments are merged once."""
+        for texts in batches:
+            for rows in slices_of(flat_bytes(texts)[1], BLOCK_BYTES):
+                yield self._encode_block(texts[rows])
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
+    def decode(self, batches: Iterable[pa.ListArray]) -> Iterator[pa.Array]:
         """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
-        texts, unknown = [], len(self._tokens) - 1
-        for row in ids:
-            wanted = np.minimum(row.values.fill_null(-1).to_numpy().view(np.uint32), unknown)
-            texts.append(str(flat_bytes(self._tokens.take(wanted))[0], "utf-8", "replace"))
-        return pa.array(texts, pa.string())
+        for ids in batches:
+            for rows in slices_of(ids.offsets.to_numpy(), BLOCK_BYTES):
+                yield pa.array([self._spell(row.values) for row in ids[rows]], pa.string())
 
     def forced_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each position, and the end, whether no token holds the bytes on its two sides."""
@@ -105,6 +105,10 @@ class BytePairCodec:
         cuts[1:-1] = ~self._joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return cuts
 
+    def _spell(self, ids: pa.Array) -> str:
+        known = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), len(self._tokens) - 1)
+        return str(flat_bytes(self._tokens.take(known))[0], "utf-8", "replace")
+
     def _pieces(self, texts: list[str]) -> tuple[np.ndarray, dict[int, int]]:
         """The character offsets of the tokenizer's own pieces, and which ones are added tokens."""
         sizes, added = [], {}

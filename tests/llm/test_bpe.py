@@ -44,22 +44,23 @@ def test_against_the_library(spark, corpus_dir, library):
     for doc_id, text in texts_of(corpus_dir):
         ids = library.encode(text, add_special_tokens=False).ids
         spelled = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelled)))
+        digests = (hashlib.sha256(value.encode()).hexdigest() for value in spelled)
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(jobs.token_round_trip(spark, corpus_dir).collect(), expected)
 
 
 @settings(deadline=None, max_examples=300)
 @given(texts)
 def test_any_text_has_the_ids_of_the_library_and_comes_back(codec, library, batch):
-    ids = codec.encode(pa.array(batch))
+    (ids,) = codec.encode([pa.array(batch)])
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in batch]
-    assert codec.decode(ids).to_pylist() == batch
+    assert next(codec.decode([ids])).to_pylist() == batch
 
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 60_000)))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
-    decoded = codec.decode(pa.array([ids], pa.list_(pa.int32())))
+    (decoded,) = codec.decode([pa.array([ids], pa.list_(pa.int32()))])
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
