@@ -26,7 +26,7 @@ from tallyloom.sources.scratch import checkpoint, measure
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
 # About three standard errors of a cosine near MIN_SCORE, times the root of its number of raters.
-SCORE_DOUBT = 0.1
+SCORE_DOUBT = 0.08
 # The movie whose neighbours are listed unless another is named.
 DEFAULT_MOVIE = 50
 
