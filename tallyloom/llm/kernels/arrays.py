@@ -51,16 +51,26 @@ def slices_of(offsets: np.ndarray, size: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_offsets(offsets[:-1] // size).tolist())]
 
 
+def released(batches: Iterable) -> Iterator:
+    """The batches, handing memory back after each one.
+
+    A worker serves many tasks, and Arrow's allocator would keep all that any of them ever needed.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def byte_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Batches cut into blocks whose `data` column has about `size` bytes."""
-    for batch in batches:
+    for batch in released(batches):
         for rows in slices_of(flat_bytes(batch["data"])[1], size):
             yield batch[rows]
 
 
 def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple]:
     """Batches cut wherever the value of a column changes, each part with its value."""
-    for batch in batches:
+    for batch in released(batches):
         values = batch[key].to_numpy(zero_copy_only=False)
         for start, stop in pairwise(run_offsets(values).tolist()):
             yield batch[key][start].as_py(), batch[start:stop]

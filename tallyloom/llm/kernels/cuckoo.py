@@ -13,10 +13,11 @@ from random import Random
 from typing import NamedTuple, Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
 
-from tallyloom.llm.kernels.arrays import key_runs, run_offsets
+from tallyloom.llm.kernels.arrays import key_runs, released, run_offsets
 from tallyloom.llm.kernels.files import Folder
 
 SLOTS = 4
@@ -192,11 +193,11 @@ class Bucket:
 
 def fold_copies(batches):
     """Within each batch, keep one row of each digest: the lowest doc_id, with their `copies`."""
-    for batch in batches:
-        ordered = batch.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
-        offsets = run_offsets(ordered["digest"].to_numpy(zero_copy_only=False))
+    for batch in released(batches):
+        order = pc.sort_indices(batch, [("digest", "ascending"), ("doc_id", "ascending")])
+        offsets = run_offsets(batch["digest"].take(order).to_numpy(zero_copy_only=False))
         copies = pa.array(offsets[1:] - offsets[:-1])
-        yield ordered.take(offsets[:-1]).append_column("copies", copies)
+        yield batch.take(order.take(offsets[:-1])).append_column("copies", copies)
 
 
 def apply_to_buckets(batches, uri: str, action: str):

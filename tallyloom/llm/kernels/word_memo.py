@@ -1,6 +1,7 @@
 """Encoding with the tokenizers library, asking it only once about each word."""
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm.kernels.arrays import binary_array, flat_bytes
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 # The most that a worker remembers of words and their ids.
 MEMO_BYTES = 2**25
 _CALL_WORDS = 4096
+_IDS = pa.list_(pa.uint32())
 
 # The split pattern of tokenizers that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -68,11 +70,11 @@ class WordMemo:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_by_word(json.loads(description))
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._memo = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some UTF-8 texts, each followed by `end_id`, and the texts' offsets in them."""
+        """The ids of UTF-8 texts, each followed by `end_id`, and the texts' offsets in them."""
         data, text_offsets = flat_bytes(texts)
         cuts = _word_cuts(data) & self._by_word
         cuts[text_offsets] = True
@@ -84,19 +86,22 @@ class WordMemo:
         return ids, offsets + np.arange(len(offsets))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        parts = [self._ids]
-        for start in range(0, len(new), _CALL_WORDS):
-            asked = new[start : start + _CALL_WORDS].to_pylist()
+        places = pc.index_in(self._memo["word"], words)
+        met, known = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        unmet = np.delete(np.arange(len(words)), met)
+        new = pa.table({"word": words.take(unmet), "ids": self._ask(words.take(unmet))})
+        if len(unmet) and self._memo.nbytes < MEMO_BYTES:
+            self._memo = pa.concat_tables([self._memo, new])
+        ids = pa.concat_arrays(known.chunks + new["ids"].chunks)
+        return ids.take(np.argsort(np.concatenate([met, unmet])))
+
+    def _ask(self, words: pa.Array) -> pa.ListArray:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        parts = [pa.array([], _IDS)]
+        for start in range(0, len(words), _CALL_WORDS):
+            asked = words[start : start + _CALL_WORDS].to_pylist()
             asked = [word.decode(errors="replace") for word in asked]
             answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            parts.append(pa.array([answer.ids for answer in answers], self._ids.type))
-        known = pa.concat_arrays(parts)
-        if self._words.nbytes + self._ids.nbytes < MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), known
-        return known.take(places)
+            parts.append(pa.array([answer.ids for answer in answers], _IDS))
+        return pa.concat_arrays(parts)

@@ -22,7 +22,7 @@ from tallyloom.sources.outputs import publish
 from tallyloom.sources.scratch import materialize
 
 # The text whose ids make up one block.
-BLOCK_TEXT_BYTES = 2**22
+BLOCK_TEXT_BYTES = 2**21
 # Spans meet their blocks in an equi-join on stretches of the stream of this length.
 PAGE_TOKENS = 2**20
 
