@@ -16,6 +16,9 @@ from tallyloom.llm.quality import drop_low_quality
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.sources.scratch import materialized
 
+# Fifty words of four letters, so that even a passage of short words is caught from that length on.
+PASSAGE_BYTES = 250
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them."""
@@ -33,11 +36,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that repeat, and drop documents that consist of them.
+    """Cut out the passages that repeat, and drop documents that consist of them.
 
     `n_chars`, if there is such a column, is counted again.
     """
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
