@@ -1,11 +1,14 @@
 """Ragged data as one flat array with offsets, and its passage to and from Arrow."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_WORD_END = re.compile(rb"[!-~](?=[ \n])")
+
 
 def offsets_of(sizes) -> np.ndarray:
     """Where items of the given sizes start when laid end to end, and where the last one ends."""
@@ -51,6 +54,19 @@ def slices_of(offsets: np.ndarray, size: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_offsets(offsets[:-1] // size).tolist())]
 
 
+def in_parts(encode: Callable, texts: pa.Array, size: int) -> pa.ListArray:
+    """Encode texts about `size` bytes at a time, and concatenate each one's lists.
+
+    A long text is cut where a space or line end follows a visible ASCII character.
+    """
+    data, offsets = flat_bytes(texts)
+    ends = (_WORD_END.search(data, start, start + size) for start in range(size, len(data), size))
+    cuts = np.unique([*offsets, *(end.end() for end in ends if end)])
+    parts = binary_array(data, cuts)
+    lists = pa.concat_arrays([encode(parts[rows]) for rows in slices_of(cuts, size) or [slice(0)]])
+    return list_array(lists.values, lists.offsets.take(cuts.searchsorted(offsets)))
+
+
 def released(batches: Iterable) -> Iterator:
     """The batches, handing memory back after each one.
 

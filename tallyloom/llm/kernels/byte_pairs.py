@@ -12,9 +12,11 @@ from tokenizers import Regex, normalizers
 from tallyloom.llm.kernels.arrays import (
     binary_array,
     flat_bytes,
+    in_parts,
     list_array,
     offsets_of,
     owners_of,
+    released,
     run_offsets,
     slices_of,
 )
@@ -55,6 +57,7 @@ def _check_supported(spec: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, options),
         *(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]),
+        *(set(t["content"]) & set(" \n") for t in spec["added_tokens"]),
     ]
     if (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE") or any(extras):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
@@ -89,13 +92,13 @@ class BytePairCodec:
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The token ids of each text, block by block. A block's equal fragments are merged once."""
-        for texts in batches:
+        for texts in released(batches):
             for rows in slices_of(flat_bytes(texts)[1], BLOCK_BYTES):
-                yield self._encode_block(texts[rows])
+                yield in_parts(self._encode_block, texts[rows], BLOCK_BYTES)
 
     def decode(self, batches: Iterable[pa.ListArray]) -> Iterator[pa.Array]:
         """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
-        for ids in batches:
+        for ids in released(batches):
             for rows in slices_of(ids.offsets.to_numpy(), BLOCK_BYTES):
                 yield pa.array([self._spell(row.values) for row in ids[rows]], pa.string())
 
@@ -123,7 +126,7 @@ class BytePairCodec:
 
     def _encode_block(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = flat_bytes(texts)
-        pieces, added = self._pieces(texts.to_pylist())
+        pieces, added = self._pieces(texts.cast(pa.string()).to_pylist())
         pieces = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))[pieces]
         cuts = self.forced_cuts(data)
         for piece in added:

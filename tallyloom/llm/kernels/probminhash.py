@@ -4,6 +4,7 @@ See Ertl, "ProbMinHash: a class of locality-sensitive hash algorithms for the (p
 similarity" (2020).
 """
 
+import re
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -30,6 +31,8 @@ BLOCK_DOCUMENTS = 256
 PRODUCT_COLUMNS = 1024
 SLACK = 1e-3
 
+_WORD = re.compile(rb"\S+")
+
 
 class Profile(NamedTuple):
     """A text's distinct shingles as sorted 64-bit hashes, and how often each occurs."""
@@ -40,9 +43,11 @@ class Profile(NamedTuple):
 
 def profile(text: bytes, words: int) -> Profile:
     """The shingles of `words` words. A shorter text, even an empty one, is a single shingle."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split() or [b""]), np.uint64)
+    # The words of a long text are not all held at once.
+    spelled = text.split() if len(text) < BLOCK_BYTES else map(itemgetter(0), _WORD.finditer(text))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
     count = max(len(hashes) - words + 1, 1)
-    shingles = hashes[:count]
+    shingles = np.resize(hashes, count)
     for shift in range(1, min(words, len(hashes))):
         shingles = shingles * GOLDEN + hashes[shift : shift + count]
     return Profile(*np.unique(shingles, return_counts=True))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyloom.llm.kernels.arrays import binary_array, flat_bytes
+from tallyloom.llm.kernels.arrays import binary_array, flat_bytes, in_parts, list_array
 
 BLOCK_BYTES = 2**21
 # The most that a worker remembers of words and their ids.
@@ -75,15 +75,22 @@ class WordMemo:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by `end_id`, and the texts' offsets in them."""
-        data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data) & self._by_word
-        cuts[text_offsets] = True
+        if self._by_word:
+            lists = in_parts(self._by_words, texts, BLOCK_BYTES)
+        else:
+            lists = self._ask(texts.cast(pa.binary()))
+        offsets = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+        return ids, offsets + np.arange(len(offsets))
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        cuts = _word_cuts(data)
+        cuts[offsets] = True
         starts = np.flatnonzero(cuts)
         words = binary_array(data, starts).dictionary_encode()
         encoded = self._ids_of(words.dictionary).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[starts.searchsorted(text_offsets)]
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-        return ids, offsets + np.arange(len(offsets))
+        return list_array(encoded.values, encoded.offsets.take(starts.searchsorted(offsets)))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._memo["word"], words)

@@ -9,7 +9,7 @@ from tallyloom.llm import (
     token_files,
     urls,
 )
-from tallyloom.llm.kernels import anchors, byte_pairs, warc_records, word_memo
+from tallyloom.llm.kernels import anchors, byte_pairs, probminhash, warc_records, word_memo
 from tests.comparison import sample_dir
 from tests.llm.corpora import odd_documents, odd_pages, write_corpus
 
@@ -28,6 +28,8 @@ def corpus_at_scale(at_scale, monkeypatch):
     monkeypatch.setattr(exact_dedup, "ROWS_PER_BUCKET", 10)
     monkeypatch.setattr(near_dedup, "TILE_BYTES", 30_000)
     monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(probminhash, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(word_memo, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(word_memo, "MEMO_BYTES", 3000)
     monkeypatch.setattr(packing, "GROUP_PIECES", 40)
     monkeypatch.setattr(token_files, "BLOCK_TEXT_BYTES", 2000)
