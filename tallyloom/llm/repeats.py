@@ -136,7 +136,8 @@ def _cut(docs: DataFrame, window: int, whole_characters: bool) -> DataFrame:
 
     rows = keyed_rows(docs).join(_ranges_by_document(docs, window), "key", "left")
     affected = F.when(F.col("ranges").isNotNull(), utf8("row.text"))
-    return rows.select("row", cut(affected, "ranges").alias("cut"))
+    # Marked so that a filter on the result does not make the optimizer cut every text twice.
+    return rows.select("row", cut.asNondeterministic()(affected, "ranges").alias("cut"))
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyloom.llm.kernels.arrays import flat_bytes
 from tallyloom.llm.repeats import find_repeats, remove_repeats
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, texts_of
+from tests.test_plans import plan_of
 
 strings = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1, max_size=25).map(bytes)
 collections = st.lists(strings, min_size=1, max_size=4)
@@ -80,7 +81,9 @@ def test_spans_by_hand(spark):
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     rows = [(1, "1 same à", "a"), (2, "2 same á", "b"), (3, " same ", "c"), (4, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, cut string")
-    assert_same_rows(remove_repeats(docs, 5).collect(), [(1, "1", "a"), (2, "2", "b"), rows[3]])
+    remaining = remove_repeats(docs, 5)
+    assert plan_of(remaining).count("ArrowEvalPython") == 1
+    assert_same_rows(remaining.collect(), [(1, "1", "a"), (2, "2", "b"), rows[3]])
 
 
 def test_a_window_needs_a_length(spark):
