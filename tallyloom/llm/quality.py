@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tallyloom.llm.corpus import SPACE, or_empty
 from tallyloom.sources.scratch import materialize, scratch_scope
 
+# The sample that orders the rules has about this many texts, and none longer than this.
 SAMPLE_ROWS = 2000
+SAMPLE_TEXT_BYTES = 2**16
 WINDOW_WORDS = 8
 # Timings cannot tell smaller costs apart.
 MIN_COST_SECONDS = 0.005
@@ -175,6 +177,7 @@ def plan_cascade(
     failed = F.array_compact(F.array(*(F.when(F.expr(rule.rejects), rule.name) for rule in rules)))
     with scratch_scope():
         sample = docs.select(or_empty().alias("text")).sample(fraction, seed=0)
+        sample = sample.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
         # One file, so that a timing is that of a single core.
         sample = materialize(sample.repartition(1))
         counted = _with_signals(sample, needed).groupBy(failed).count().collect()
