@@ -60,6 +60,8 @@ def in_parts(encode: Callable, texts: pa.Array, size: int) -> pa.ListArray:
     A long text is cut where a space or line end follows a visible ASCII character.
     """
     data, offsets = flat_bytes(texts)
+    # Even parts, so that a block just over the size does not pay for a second, tiny one.
+    size = len(data) // max(len(data) // size, 1) + 1
     ends = (_WORD_END.search(data, start, start + size) for start in range(size, len(data), size))
     cuts = np.unique([*offsets, *(end.end() for end in ends if end)])
     parts = binary_array(data, cuts)

@@ -1,19 +1,22 @@
 """Encoding with the tokenizers library, asking it only once about each word."""
 
 import json
-import os
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyloom.llm.kernels.arrays import binary_array, flat_bytes, in_parts, list_array
+from tallyloom.llm.kernels.arrays import binary_array, flat_bytes, in_parts, list_array, offsets_of
 
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**22
 # The most that a worker remembers of words and their ids.
 MEMO_BYTES = 2**25
-_CALL_WORDS = 4096
+_CALL_WORDS = 256
+# A space, and then only ASCII or two-byte characters that are visible.
+_PLAIN_WORD = r"\A (?:[!-~]|[\xC3-\xDF][\x80-\xBF])+\z"
 _IDS = pa.list_(pa.uint32())
 
 # The split pattern of tokenizers that mark word ends.
@@ -62,6 +65,10 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+
 class WordMemo:
     """A tokenizer with the ids of the words it has met. One of unknown build gets whole texts."""
 
@@ -96,19 +103,25 @@ class WordMemo:
         places = pc.index_in(self._memo["word"], words)
         met, known = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
         unmet = np.delete(np.arange(len(words)), met)
-        new = pa.table({"word": words.take(unmet), "ids": self._ask(words.take(unmet))})
+        is_plain = pc.match_substring_regex(words.take(unmet), _PLAIN_WORD).to_numpy(False)
+        plain, other = unmet[is_plain], unmet[~is_plain]
+        unmet = np.concatenate([plain, other])
+        answers = [*self._ask_together(words.take(plain)), self._ask(words.take(other))]
+        new = pa.table({"word": words.take(unmet), "ids": pa.concat_arrays(answers)})
         if len(unmet) and self._memo.nbytes < MEMO_BYTES:
             self._memo = pa.concat_tables([self._memo, new])
         ids = pa.concat_arrays(known.chunks + new["ids"].chunks)
         return ids.take(np.argsort(np.concatenate([met, unmet])))
 
-    def _ask(self, words: pa.Array) -> pa.ListArray:
-        # A task has one core, and the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(words), _CALL_WORDS):
-            asked = words[start : start + _CALL_WORDS].to_pylist()
-            asked = [word.decode(errors="replace") for word in asked]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            parts.append(pa.array([answer.ids for answer in answers], _IDS))
-        return pa.concat_arrays(parts)
+    def _ask(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array((encode(text).ids for text in _decoded(texts)), _IDS, size=len(texts))
+
+    def _ask_together(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The same for plain words, which can be joined into one text and so cost fewer calls."""
+        for first in range(0, len(words), _CALL_WORDS):
+            some = _decoded(words[first : first + _CALL_WORDS])
+            answer = self._tokenizer.encode("".join(some), add_special_tokens=False)
+            starts = np.array([start for start, _ in answer.offsets])
+            offsets = starts.searchsorted(offsets_of([len(word) for word in some]))
+            yield list_array(pa.array(answer.ids, _IDS.value_type), offsets)
