@@ -1,6 +1,6 @@
 import pytest
 
-from tallyloom.operators import cooccurrence, edge_blocks, nearest, skew, traversal
+from tallyloom.operators import cooccurrence, edge_blocks, factors, nearest, skew, traversal
 from tallyloom.session import build_session
 from tests.datasets import awkward_tables, write_tables
 
@@ -29,6 +29,7 @@ def at_scale(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "TILE_CELLS", 12)
     monkeypatch.setattr(traversal, "PRUNE_FROM_HEROES", 10)
     monkeypatch.setattr(edge_blocks, "BLOCK_EDGES", 40)
+    monkeypatch.setattr(factors, "MIN_BLOCK_RATINGS", 10)
     monkeypatch.setattr(nearest, "CELL_ITEMS", 20)
     monkeypatch.setattr(nearest, "BLOCK_ITEMS", 15)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 25)
