@@ -1,11 +1,18 @@
 """What jobs shuffle, store and hold in one task as their input grows."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tallyloom.operators import factors, skew
+from tallyloom.operators import centrality, factors, skew
+from tallyloom.plans import network
 from tallyloom.sources.ratings import FILE_SCHEMA
+from tallyloom.sources.scratch import shared_folder
+from tests.comparison import assert_same_rows
+from tests.datasets import adjacency_lines
+from tests.test_graph import exact_betweenness
 
 
 def shuffled(spark, unit="Bytes"):
@@ -39,3 +46,17 @@ def test_fitting_moves_less_than_a_vector_for_each_rating(spark, four_blocks):
     assert 0 < shuffled(spark) - before < 2 * 64 * len(four_blocks)
     for side in (model.users, model.movies):
         assert sum(row.n for row in side.collect()) == len(four_blocks)
+
+
+def scratch_tables(spark):
+    return {path.name for path in Path(urlparse(shared_folder(spark)).path).iterdir()}
+
+
+def test_betweenness_in_turns_is_exact_and_keeps_no_levels(spark, data_dir, at_scale, monkeypatch):
+    monkeypatch.setattr(centrality, "TURN_MESSAGES", 1)
+    edges = [(n, hub) for n in range(2, 20) for hub in (0, 1)] + [(0, 20), (1, 20), (20, 21)]
+    before = scratch_tables(spark)
+    found = network.approx_hero_betweenness(spark, data_dir(hero_graph=adjacency_lines(edges)))
+    # The lines, heroes, edges, pivots and result.
+    assert len(scratch_tables(spark) - before) <= 5
+    assert_same_rows(found.collect(), exact_betweenness(edges).items())
