@@ -1,17 +1,18 @@
 """What jobs shuffle, store and hold in one task as their input grows."""
 
 import random
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from tallyloom.operators import centrality, factors, skew
-from tallyloom.plans import network
+from tallyloom.plans import models, network
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.sources.scratch import shared_folder
 from tests.comparison import assert_same_rows
-from tests.datasets import adjacency_lines
+from tests.datasets import adjacency_lines, numbered
 from tests.test_graph import exact_betweenness
 
 
@@ -60,3 +61,17 @@ def test_betweenness_in_turns_is_exact_and_keeps_no_levels(spark, data_dir, at_s
     # The lines, heroes, edges, pivots and result.
     assert len(scratch_tables(spark) - before) <= 5
     assert_same_rows(found.collect(), exact_betweenness(edges).items())
+
+
+def test_a_fold_frees_its_model_before_the_next_is_fitted(spark, data_dir, monkeypatch):
+    def fit(*args):
+        models_held = [name for name in scratch_tables(spark) - before if name.startswith("state")]
+        starts.append((threading.current_thread(), models_held))
+        return factors.fit_factors(*args)
+
+    starts, before = [], scratch_tables(spark)
+    monkeypatch.setattr(models, "fit_factors", fit)
+    folder = data_dir(ratings=numbered(random_ratings(10, 10, 4)))
+    found = models.factor_cross_validation(spark, folder, folds=2, iterations=1).collect()
+    assert [row.test_rows for row in found] == [20, 20]
+    assert starts == [(threading.current_thread(), [])] * 2
