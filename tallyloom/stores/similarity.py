@@ -1,5 +1,7 @@
 """The similarity sums of all movie pairs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,37 +13,55 @@ from tallyloom.operators.similarity import (
     rating_cells,
     score,
 )
-from tallyloom.sources.scratch import checkpoint, materialize
+from tallyloom.sources.scratch import checkpoint
 from tallyloom.stores.versioned import VersionedTable
 
 
+def _added_up(sums: DataFrame) -> DataFrame:
+    """One row for each pair, with the number of its last `delivery` and its `earlier` strength."""
+    return sums.groupBy(*PAIR).agg(
+        *(F.sum(name).alias(name) for name in MOMENT_TERMS),
+        F.expr("max(delivery) AS delivery"),
+        F.expr("sum(strength) - max_by(strength - earlier, delivery) AS earlier"),
+    )
+
+
 class PairScores:
     """Stored similarity sums of all movie pairs, kept current one delivery at a time.
 
     Sums add up, so a delivery is paired only with itself and with the stored ratings of its own
-    users, and only the pairs that it touches are written.
+    users, and is merged as a layer of what it adds. No stored pair is read or moved for that. The
+    layers are added up when they are read, and for good when the table folds them.
     """
 
     SCHEMA = (
         "movie1 bigint, movie2 bigint, strength bigint, sum_xy double, sum_xx double, "
-        "sum_yy double, last_delivery string, last_added bigint"
+        "sum_yy double, delivery int, earlier bigint"
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self._cells = VersionedTable(spark, f"{path}/cells", CELL_SCHEMA, order=["user_id"])
-        self._sums = VersionedTable(spark, f"{path}/sums", self.SCHEMA, PAIR)
+        self._sums = VersionedTable(spark, f"{path}/layers", self.SCHEMA, combine=_added_up)
+        if len(self._cells.deliveries()) > len(self._sums.deliveries()):
+            raise ValueError(f"{path} holds ratings but not their layers of sums; use a new folder")
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, oldest first."""
         return self._cells.deliveries()
 
-    def read(self) -> DataFrame:
-        """Each pair's score, num_pairs and `old_pairs`, its count before the last delivery."""
-        is_fresh = F.col("last_delivery").isin(self._sums.deliveries()[-1:])
-        old_pairs = F.col("strength") - F.when(is_fresh, F.col("last_added")).otherwise(0)
-        return self._sums.read().select(
-            *PAIR, score(), F.expr("strength AS num_pairs"), old_pairs.alias("old_pairs")
-        )
+    def read(self, min_strength: int = 0) -> DataFrame:
+        """score, num_pairs and `old_pairs`, the count before the last delivery, for each pair.
+
+        Only the pairs with num_pairs over `min_strength` are returned. Such a pair has more than an
+        even share of that in some layer, so the many weak pairs are never shuffled.
+        """
+        layers, candidates = self._sums.layers(), None
+        if 1 < len(layers) <= min_strength:
+            is_strong = F.col("strength") > min_strength // len(layers)
+            candidates = reduce(DataFrame.union, layers).where(is_strong).select(*PAIR)
+        sums = self._sums.read(only=candidates).where(F.col("strength") > min_strength)
+        old_pairs = f"if(delivery = {len(self._sums.deliveries())}, earlier, strength) AS old_pairs"
+        return sums.select(*PAIR, score(), F.expr("strength AS num_pairs"), F.expr(old_pairs))
 
     def merge(self, ratings: DataFrame, delivery: str) -> None:
         """Add a delivery of ratings, once for each delivery name."""
@@ -49,17 +69,9 @@ class PairScores:
         if delivery in earlier:
             return
         arrived = checkpoint(rating_cells(ratings.dropna(subset=["rating"])))
-        if earlier:
-            stored = self._cells.read(only=arrived.select("user_id"))
-            sums = self._plus_stored(materialize(added_pair_sums(arrived, stored)))
-        else:
-            sums = added_pair_sums(arrived).selectExpr("*", "strength AS last_added")
-        # The cells go last: a run stopped in between recomputes the same sums and skips them.
-        self._sums.commit(sums.withColumn("last_delivery", F.lit(delivery)), delivery)
+        stored = self._cells.read(only=arrived.select("user_id")) if earlier else None
+        sums = added_pair_sums(arrived, stored)
+        layer = sums.selectExpr("*", f"{len(earlier) + 1} AS delivery", "0L AS earlier")
+        # The cells go last: a run stopped in between finds its sums stored and skips them.
+        self._sums.commit(layer, delivery)
         self._cells.commit(arrived, delivery)
-
-    def _plus_stored(self, added: DataFrame) -> DataFrame:
-        stored = self._sums.read(only=added.select(*PAIR))
-        both = added.alias("added").join(stored.alias("stored"), PAIR, "left")
-        sums = [f"added.{name} + coalesce(stored.{name}, 0) AS {name}" for name in MOMENT_TERMS]
-        return both.selectExpr(*PAIR, *sums, "added.strength AS last_added")

@@ -1,7 +1,7 @@
 """Parquet tables that take deliveries atomically and exactly once."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -59,6 +59,7 @@ class VersionedTable:
 
     Without `keys`, a delivery's rows are appended. With `keys`, which must not be null, they
     replace all earlier rows of the same keys. Either way a delivery holds only what it changes.
+    Appended rows may have a step to `combine` them, which runs wherever several layers meet.
 
     Files are sorted by `order`, by default the keys, so that a read of nearby keys skips the rest.
     """
@@ -70,24 +71,30 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._order = list(order or keys)
+        self._combine = combine
         self._seen: list[_Commit] = []
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that the table has taken, oldest first."""
         return [commit.delivery for commit in self._commits()]
 
+    def layers(self) -> list[DataFrame]:
+        """The rows of each folder that still counts, as they were written, oldest first."""
+        return [self._scan(commit.folder) for commit in _live(self._commits())] or [self._scan()]
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those whose key columns match one of its rows.
 
         Only the matching rows are shuffled then, however long the table's history.
         """
-        layers = [self._scan(commit.folder) for commit in _live(self._commits())] or [self._scan()]
+        layers = self.layers()
         if only is None:
             return self._overlay(layers)
         return self._newest(matching(_stacked(layers), only), len(layers))
@@ -130,7 +137,7 @@ class VersionedTable:
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the last layer that has the key."""
         if not self._keys or len(layers) == 1:
-            return reduce(DataFrame.unionByName, layers)
+            return self._newest(_stacked(layers), len(layers))
         # The first layer is by far the largest, so it is only filtered and stays out of the window.
         base, *later = layers
         changes = _stacked(later)
@@ -138,6 +145,8 @@ class VersionedTable:
         return unchanged.unionByName(self._newest(changes, len(later)))
 
     def _newest(self, stacked: DataFrame, layers: int) -> DataFrame:
+        if self._combine and layers > 1:
+            return self._combine(stacked.drop("layer"))
         if self._keys and layers > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("layer"))
             stacked = stacked.withColumn("layer", F.rank().over(newest_first)).where("layer = 1")

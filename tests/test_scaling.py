@@ -11,6 +11,8 @@ from tallyloom.operators import centrality, factors, skew
 from tallyloom.plans import models, network
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.sources.scratch import shared_folder
+from tallyloom.stores import versioned
+from tallyloom.stores.similarity import PairScores
 from tests.comparison import assert_same_rows
 from tests.datasets import adjacency_lines, numbered
 from tests.test_graph import exact_betweenness
@@ -75,3 +77,22 @@ def test_a_fold_frees_its_model_before_the_next_is_fitted(spark, data_dir, monke
     found = models.factor_cross_validation(spark, folder, folds=2, iterations=1).collect()
     assert [row.test_rows for row in found] == [20, 20]
     assert starts == [(threading.current_thread(), [])] * 2
+
+
+def test_a_refresh_shuffles_no_weak_pairs(spark, tmp_path):
+    rows, store = random_ratings(10, 10_000, 200), PairScores(spark, str(tmp_path))
+    store.merge(spark.createDataFrame(rows[::2], FILE_SCHEMA), "old")
+    before = shuffled(spark, "Records")
+    store.merge(spark.createDataFrame(rows[1::2], FILE_SCHEMA), "new")
+    assert store.read(min_strength=8).collect() == []
+    assert shuffled(spark, "Records") - before < 10 * 200**2 / 2 / 10
+
+
+def test_a_pair_may_be_strong_only_over_several_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    store, found = PairScores(spark, str(tmp_path)), []
+    for users in ([1], [2, 3], [4, 5, 6]):
+        rows = [(user, movie, 4, 0) for user in users for movie in (7, 8, 10 + user)]
+        store.merge(spark.createDataFrame(rows, FILE_SCHEMA), str(users))
+        found += store.read(min_strength=users[-1] - 1).where("movie2 = 8").drop("score").collect()
+    assert found == [(7, 8, 1, 0), (7, 8, 3, 1), (7, 8, 6, 3)]
