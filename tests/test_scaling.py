@@ -96,3 +96,9 @@ def test_a_pair_may_be_strong_only_over_several_layers(spark, tmp_path, monkeypa
         store.merge(spark.createDataFrame(rows, FILE_SCHEMA), str(users))
         found += store.read(min_strength=users[-1] - 1).where("movie2 = 8").drop("score").collect()
     assert found == [(7, 8, 1, 0), (7, 8, 3, 1), (7, 8, 6, 3)]
+
+
+def test_recommending_shuffles_a_few_vectors_for_each_rating(spark, data_dir, four_blocks):
+    folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark)
+    assert len(models.factor_recommendations(spark, folder, iterations=3).collect()) == 10_000
+    assert shuffled(spark) - before < 5 * 64 * len(four_blocks)
