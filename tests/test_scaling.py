@@ -102,3 +102,9 @@ def test_recommending_shuffles_a_few_vectors_for_each_rating(spark, data_dir, fo
     folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark)
     assert len(models.factor_recommendations(spark, folder, iterations=3).collect()) == 10_000
     assert shuffled(spark) - before < 5 * 64 * len(four_blocks)
+
+
+def test_predicting_shuffles_a_few_vectors_for_each_rating(spark, data_dir, four_blocks):
+    folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark)
+    assert len(models.factor_rating_prediction(spark, folder, iterations=3).collect()) == 10_000
+    assert shuffled(spark) - before < 4 * 64 * len(four_blocks)
