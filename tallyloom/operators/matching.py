@@ -15,8 +15,10 @@ SIEVE_WORDS_PER_KEY = 4
 SIEVE_HASHES = 6
 
 
-def _sieved(stored: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """All stored rows with one of the keys, and few others, by a Bloom filter of bounded size."""
+def sieved(stored: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """All stored rows with one of the `size` keys, and few others, by a bounded Bloom filter."""
+    keys = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+    words = min(SIEVE_WORDS_PER_KEY * max(size, 1), SIEVE_WORDS)
     digest = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"pmod({digest}, {words})")
     bits = " | ".join(
@@ -46,5 +48,5 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     stored = stored.where(reduce(and_, bounds))
     if fits_broadcast(found["values"], 1):
         return stored.join(F.broadcast(keys), names, "left_semi").select(stored.columns)
-    passed = materialize(_sieved(stored, keys, min(SIEVE_WORDS_PER_KEY * size, SIEVE_WORDS)))
+    passed = materialize(sieved(stored, keys, size))
     return spread_join(passed, keys, names, "left_semi").select(stored.columns)

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyloom.operators import centrality, factors, skew
+from tallyloom.operators.cooccurrence import cell_pairs_among
 from tallyloom.plans import models, network
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.sources.scratch import shared_folder
@@ -108,3 +109,11 @@ def test_predicting_shuffles_a_few_vectors_for_each_rating(spark, data_dir, four
     folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark)
     assert len(models.factor_rating_prediction(spark, folder, iterations=3).collect()) == 10_000
     assert shuffled(spark) - before < 4 * 64 * len(four_blocks)
+
+
+def test_unwanted_pairs_are_not_shuffled(spark, no_broadcasts):
+    cells = spark.createDataFrame(random_ratings(10, 300, 300), FILE_SCHEMA).drop("rated_at")
+    wanted = spark.range(299).selectExpr("int(id) AS movie1", "id + 1 AS movie2")
+    before = shuffled(spark, "Records")
+    assert len(cell_pairs_among(cells, wanted).collect()) == 10 * 299
+    assert shuffled(spark, "Records") - before < 10 * 300**2 / 2 / 10
