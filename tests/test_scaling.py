@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyloom.operators import centrality, factors, skew
-from tallyloom.operators.cooccurrence import cell_pairs_among
+from tallyloom.operators import cell_codes, centrality, factors, skew
+from tallyloom.operators.cooccurrence import SelfProduct, cell_pairs_among
+from tallyloom.operators.similarity import pair_scores, rating_cells
 from tallyloom.plans import models, network
 from tallyloom.sources.ratings import FILE_SCHEMA
-from tallyloom.sources.scratch import shared_folder
+from tallyloom.sources.scratch import checkpoint, shared_folder
 from tallyloom.stores import versioned
 from tallyloom.stores.similarity import PairScores
 from tests.comparison import assert_same_rows
@@ -117,3 +118,23 @@ def test_unwanted_pairs_are_not_shuffled(spark, no_broadcasts):
     before = shuffled(spark, "Records")
     assert len(cell_pairs_among(cells, wanted).collect()) == 10 * 299
     assert shuffled(spark, "Records") - before < 10 * 300**2 / 2 / 10
+
+
+def test_scoring_shuffles_a_few_bytes_for_each_product(spark):
+    rows = spark.createDataFrame(random_ratings(300, 100_000, 50), FILE_SCHEMA)
+    cells, before = checkpoint(rating_cells(rows)), shuffled(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyloom.operators.cooccurrence.PRODUCTS_PER_TASK", 1_000)
+        (products,) = pair_scores(cells).where("score > 0").selectExpr("sum(num_pairs)").first()
+    assert products == 300 * 50 * 49 / 2
+    assert shuffled(spark) - before < 6 * products
+
+
+@pytest.mark.parametrize(("far", "kinds"), [(9, 9), (2**40, 9), (2**63 - 1, 9), (9, 2)])
+def test_pairs_keep_any_ids_and_values(spark, monkeypatch, far, kinds):
+    monkeypatch.setattr(cell_codes, "MAX_KINDS", kinds)
+    rows = [(1, -far, 0.1 + 0.2), (1, 0, None), (1, far, float("inf"))]
+    cells = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, stars double")
+    pairs = SelfProduct(cells).pairs().select("movie1", "stars1", "movie2", "stars2").collect()
+    expected = [(*a[1:], *b[1:]) for a in rows for b in rows if a[1] < b[1]]
+    assert sorted(pairs, key=lambda pair: pair[::2]) == expected
