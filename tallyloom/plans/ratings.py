@@ -16,7 +16,8 @@ from tallyloom.operators.ratings import (
     current_ratings,
     movie_genres,
 )
-from tallyloom.operators.skew import balanced_join, balanced_joins
+from tallyloom.operators.skew import balanced_join, balanced_joins, by_key, hot_keys
+from tallyloom.session import tasks_for
 from tallyloom.sources.outputs import output_folder, publish, publish_text
 from tallyloom.sources.ratings import rating_line, read_ratings, read_spaced_ratings
 from tallyloom.sources.scratch import checkpoint, measure
@@ -96,18 +97,22 @@ def movie_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_ratings_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each ten-year age band and gender rates each genre. Unknown values form groups."""
-    current = checkpoint(current_ratings(read_table(spark, data_dir, "ratings")))
+    current = current_ratings(read_table(spark, data_dir, "ratings"))
+    current, size, _ = measure(current.select("user_id", "movie_id", "rating"))
     genre_ids = movie_genres(read_table(spark, data_dir, "movies")).select("movie_id", "genre_id")
-    per_user = (
-        balanced_join(current, genre_ids, "movie_id")
-        .groupBy("user_id", "genre_id")
-        .agg(F.expr("count(*) AS given"), F.expr("sum(rating) AS stars"))
-    )
+    tagged = balanced_join(current, genre_ids, "movie_id").drop("movie_id")
     viewers = read_table(spark, data_dir, "viewers").selectExpr(
         "user_id", "gender", "try_subtract(age, pmod(age, 10)) AS age_band"
     )
+
+    def per_user(ratings: DataFrame) -> DataFrame:
+        totals = [F.expr("count(*) AS given"), F.expr("sum(rating) AS stars")]
+        return ratings.groupBy("user_id", "genre_id").agg(*totals).join(viewers, "user_id", "left")
+
+    # Nearly every rating starts a total of its own, so the tasks have to grow with the ratings.
+    hot = hot_keys(current, "user_id", size)
     return (
-        per_user.join(viewers, "user_id", "left")
+        by_key(tagged, "user_id", hot, per_user, tasks_for(spark, size))
         .groupBy("genre_id", "gender", "age_band")
         .agg(
             F.expr("sum(given) AS n"),

@@ -7,15 +7,16 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tallyloom import session
 from tallyloom.operators import cell_codes, centrality, factors, skew
 from tallyloom.operators.cooccurrence import SelfProduct, cell_pairs_among
 from tallyloom.operators.similarity import pair_scores, rating_cells
-from tallyloom.plans import models, network
+from tallyloom.plans import models, network, ratings, ratings_sql
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.sources.scratch import checkpoint, shared_folder
 from tallyloom.stores import versioned
 from tallyloom.stores.similarity import PairScores
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import adjacency_lines, numbered
 from tests.test_graph import exact_betweenness
 
@@ -138,3 +139,28 @@ def test_pairs_keep_any_ids_and_values(spark, monkeypatch, far, kinds):
     pairs = SelfProduct(cells).pairs().select("movie1", "stars1", "movie2", "stars2").collect()
     expected = [(*a[1:], *b[1:]) for a in rows for b in rows if a[1] < b[1]]
     assert sorted(pairs, key=lambda pair: pair[::2]) == expected
+
+
+def widest_stage(spark, action):
+    """The most tasks in any stage that an action runs."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_demographic_totals_get_tasks_by_their_rows(spark, data_dir, at_scale, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 10)
+    rows = random_ratings(100, 200, 4) + [(100, movie, 3, 0) for movie in range(200)]
+    folder = data_dir(
+        ratings=numbered(rows),
+        movies=[(movie, None, None, None, None, [movie % 2, 1]) for movie in range(190)],
+        genres=[(0, "Drama"), (1, "War")],
+        viewers=[(user, user, "FM"[user % 2], None, None) for user in range(5, 101)],
+    )
+    found = ratings.genre_ratings_by_demographic(spark, folder)
+    sql = ratings_sql.GENRE_RATINGS_BY_DEMOGRAPHIC
+    assert widest_stage(spark, lambda: assert_matches_sql(found, folder, sql)) > len(rows) / 10
