@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ordinals import number_within
 from tallyloom.operators.ratings import HAS_IDS
+from tallyloom.operators.skew import by_key, hot_keys
 from tallyloom.operators.splits import split_label, with_folds, within_budget, write_splits
+from tallyloom.session import tasks_for
 from tallyloom.sources.lines import numbered_lines
 from tallyloom.sources.outputs import output_folder
 from tallyloom.sources.ratings import read_ratings, with_rating_fields
@@ -131,20 +133,27 @@ def split_files_audit(spark: SparkSession, splits_dir: str) -> DataFrame:
     A test row has leaked if its training set holds a rating by the same user for the same movie,
     as happens when repeated rows fall on both sides.
     """
-    folder = r"/([^/]+)\.(test|base)/[^/]+$"
+    file, folder = F.substring_index("_metadata.file_path", "/", -2), r"^([^/]+)\.(test|base)/"
     rows = read_ratings(spark, f"{splits_dir}/*.{{test,base}}").select(
-        "user_id",
-        "movie_id",
-        F.regexp_extract("_metadata.file_path", folder, 1).alias("name"),
-        (F.regexp_extract("_metadata.file_path", folder, 2) == "test").alias("is_test"),
+        F.expr("coalesce(user_id, 0) AS user_id"),
+        F.expr(f"if({HAS_IDS}, movie_id, NULL) AS movie_id"),
+        F.regexp_extract(file, folder, 1).alias("name"),
+        (F.regexp_extract(file, folder, 2) == "test").alias("is_test"),
     )
+
+    def sides(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy("name", "user_id", "movie_id").agg(
+            F.expr("count_if(is_test) AS tested"), F.expr("count_if(NOT is_test) AS trained")
+        )
+
+    # Nearly every row is a group of its own, so the tasks have to grow with the rows.
+    size = rows.count()
     return (
-        rows.groupBy("name", "user_id", "movie_id")
-        .agg(F.expr("count_if(is_test) AS tested"), F.expr("count_if(NOT is_test) AS trained"))
+        by_key(rows, "user_id", hot_keys(rows, "user_id", size), sides, tasks_for(spark, size))
         .groupBy("name")
         .agg(
             F.expr("sum(tested) AS test_rows"),
             F.expr("sum(trained) AS train_rows"),
-            F.expr(f"sum(if(trained > 0 AND {HAS_IDS}, tested, 0)) AS leaked_rows"),
+            F.expr("sum(if(trained > 0 AND movie_id IS NOT NULL, tested, 0)) AS leaked_rows"),
         )
     )

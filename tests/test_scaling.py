@@ -11,7 +11,7 @@ from tallyloom import session
 from tallyloom.operators import cell_codes, centrality, factors, skew
 from tallyloom.operators.cooccurrence import SelfProduct, cell_pairs_among
 from tallyloom.operators.similarity import pair_scores, rating_cells
-from tallyloom.plans import models, network, ratings, ratings_sql
+from tallyloom.plans import models, network, ratings, ratings_sql, splits
 from tallyloom.sources.ratings import FILE_SCHEMA
 from tallyloom.sources.scratch import checkpoint, shared_folder
 from tallyloom.stores import versioned
@@ -164,3 +164,15 @@ def test_demographic_totals_get_tasks_by_their_rows(spark, data_dir, at_scale, m
     found = ratings.genre_ratings_by_demographic(spark, folder)
     sql = ratings_sql.GENRE_RATINGS_BY_DEMOGRAPHIC
     assert widest_stage(spark, lambda: assert_matches_sql(found, folder, sql)) > len(rows) / 10
+
+
+def test_an_audit_gets_tasks_by_its_rows(spark, text_file, tmp_path, at_scale, monkeypatch):
+    def audit():
+        assert splits.split_files_audit(spark, str(tmp_path)).collect() == [("a", 4, 602, 2)]
+
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 10)
+    without_ids = ["\\N\t1\t3\t0", "1\t\\N\t3\t0"]
+    trained = [f"{user}\t1\t3\t0" for user in range(400)] + ["0\t2\t3\t0"] * 200
+    text_file("a.base/part-0", trained + without_ids)
+    text_file("a.test/part-0", ["0\t2\t3\t0", "5\t1\t3\t0", *without_ids])
+    assert widest_stage(spark, audit) > 60
