@@ -10,6 +10,7 @@ import pytest
 from tallyloom import session
 from tallyloom.operators import cell_codes, centrality, factors, skew
 from tallyloom.operators.cooccurrence import SelfProduct, cell_pairs_among
+from tallyloom.operators.ratings import rating_matrix
 from tallyloom.operators.similarity import pair_scores, rating_cells
 from tallyloom.plans import models, network, ratings, ratings_sql, splits
 from tallyloom.sources.ratings import FILE_SCHEMA
@@ -54,6 +55,24 @@ def test_fitting_moves_less_than_a_vector_for_each_rating(spark, four_blocks):
         assert sum(row.n for row in side.collect()) == len(four_blocks)
 
 
+def test_more_blocks_than_cores_give_the_same_model_for_the_same_traffic(spark, monkeypatch):
+    def fit(blocks_per_core):
+        blocks = blocks_per_core * spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(factors, "MAX_BLOCK_RATINGS", len(rows) // blocks + 1)
+        before = shuffled(spark)
+        model = factors.fit_factors(matrix, factors.Settings(iterations=2, implicit=True))
+        return shuffled(spark) - before, model.users.collect(), model.movies.collect()
+
+    monkeypatch.setattr(factors, "MIN_BLOCK_RATINGS", 10)
+    rows = random_ratings(1_000, 2_000, 30) + [(user, -(2**63), 4, 0) for user in range(1_000)]
+    matrix = spark.createDataFrame(rows, FILE_SCHEMA)
+    (least, *expected), (moved, *found) = fit(1), fit(3)
+    assert moved < 1.15 * least
+    for side, wanted in zip(found, expected):
+        for row, other in zip(sorted(side), sorted(wanted), strict=True):
+            assert tuple(row) == (other[0], pytest.approx(other.factors, abs=1e-9), other.n)
+
+
 def scratch_tables(spark):
     return {path.name for path in Path(urlparse(shared_folder(spark)).path).iterdir()}
 
@@ -107,6 +126,21 @@ def test_recommending_shuffles_a_few_vectors_for_each_rating(spark, data_dir, fo
     assert shuffled(spark) - before < 5 * 64 * len(four_blocks)
 
 
+def test_recommending_leaves_the_ratings_with_their_user(spark, data_dir, four_blocks):
+    folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark, "Records")
+    assert len(models.factor_recommendations(spark, folder, iterations=1).collect()) == 10_000
+    assert shuffled(spark, "Records") - before < 5 * len(four_blocks)
+
+
+def test_a_hot_users_ratings_are_not_gathered(spark, data_dir, at_scale):
+    rows = random_ratings(20, 50, 3) + [(20, movie, 3, 0) for movie in range(400)]
+    with session.keeping_partitions(spark):
+        matrix = rating_matrix(spark, data_dir(ratings=numbered(rows)), by_user=True)
+    assert_same_rows(matrix.collect(), [row[:3] for row in rows])
+    tasks = matrix.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in tasks.collect()) < 200
+
+
 def test_predicting_shuffles_a_few_vectors_for_each_rating(spark, data_dir, four_blocks):
     folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark)
     assert len(models.factor_rating_prediction(spark, folder, iterations=3).collect()) == 10_000
