@@ -147,6 +147,12 @@ def test_predicting_shuffles_a_few_vectors_for_each_rating(spark, data_dir, four
     assert shuffled(spark) - before < 4 * 64 * len(four_blocks)
 
 
+def test_predicting_shuffles_each_rating_about_twice(spark, data_dir, four_blocks):
+    folder, before = data_dir(ratings=numbered(four_blocks)), shuffled(spark, "Records")
+    assert len(models.factor_rating_prediction(spark, folder, iterations=1).collect()) == 10_000
+    assert shuffled(spark, "Records") - before < 2.5 * len(four_blocks)
+
+
 def test_unwanted_pairs_are_not_shuffled(spark, no_broadcasts):
     cells = spark.createDataFrame(random_ratings(10, 300, 300), FILE_SCHEMA).drop("rated_at")
     wanted = spark.range(299).selectExpr("int(id) AS movie1", "id + 1 AS movie2")
