@@ -29,15 +29,23 @@ URL_RULES = (
 )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what is left."""
-    return find_repeats(read_documents(spark, data_dir), min_bytes).selectExpr(
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, with_text: bool = False
+) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what is left.
+
+    `with_text` adds what is left as `text`, with U+FFFD for the remains of a character that a cut
+    splits. The counts and the digest are always those of the exact bytes.
+    """
+    report = find_repeats(read_documents(spark, data_dir), min_bytes).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS text",
     )
+    return report if with_text else report.drop("text")
 
 
 def token_round_trip(

@@ -14,7 +14,7 @@ from tallyloom.llm.kernels import anchors, bwt
 from tallyloom.llm.kernels.arrays import flat_bytes
 from tallyloom.llm.repeats import find_repeats, remove_repeats
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, texts_of
+from tests.llm.corpora import documents, texts_of, write_corpus
 from tests.test_plans import plan_of
 
 strings = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1, max_size=25).map(bytes)
@@ -43,6 +43,16 @@ def test_against_counting_all_windows(spark, corpus_dir):
     assert_same_rows(jobs.repeated_passages(spark, corpus_dir).collect(), expected)
 
 
+def test_the_remaining_text_follows_the_report_and_is_valid_utf8(spark, tmp_path):
+    # The repeat in the first two texts ends inside a character: à and á share their first byte.
+    texts = ["1 same à", "2 same á", " same ", "untouched é", None]
+    folder = write_corpus(tmp_path, list(enumerate(texts)), [])
+    report = jobs.repeated_passages(spark, folder, 5).toArrow().sort_by("doc_id")
+    full = jobs.repeated_passages(spark, folder, 5, with_text=True).toArrow().sort_by("doc_id")
+    assert full.drop_columns("text").equals(report)
+    assert full["text"].to_pylist() == ["1\ufffd", "2\ufffd", "", "untouched é", ""]
+
+
 @settings(deadline=None)
 @given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_merge_orders_suffixes_and_gives_their_common_prefixes(shards, depth):
