@@ -30,20 +30,28 @@ URL_RULES = (
 
 
 def repeated_passages(
-    spark: SparkSession, data_dir: str, min_bytes: int = 400, with_text: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    min_bytes: int = 400,
+    with_text: bool = False,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """How much of each document lies in repeated passages, and a digest of what is left.
 
     `with_text` adds what is left as `text`, with U+FFFD for the remains of a character that a cut
     splits. The counts and the digest are always those of the exact bytes.
+
+    `report_bytes` adds `n_repeated`, the bytes in repeats of that length or more, removed or not.
+    It shows the passages that repeat but are too short to be removed.
     """
-    report = find_repeats(read_documents(spark, data_dir), min_bytes).selectExpr(
+    report = find_repeats(read_documents(spark, data_dir), min_bytes, report_bytes).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
         "make_valid_utf8(string(kept)) AS text",
+        *([] if report_bytes is None else ["n_repeated"]),
     )
     return report if with_text else report.drop("text")
 

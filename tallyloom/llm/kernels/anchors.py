@@ -66,33 +66,36 @@ def anchor_runs(batches, window: int, anchor_bytes: int):
             yield pa.record_batch(runs).filter(base + starts < last_stops[rows])
 
 
-def _joined(ranges: list[dict], label: str | None = None) -> list[dict]:
-    """Sorted ranges with those that touch or overlap made one, if they have the same label."""
+def _joined(ranges: list[dict], label: str | None = None, gap: int = 0) -> list[dict]:
+    """Sorted ranges with neighbours at most `gap` apart made one, if they have the same label."""
     joined = []
     for this in ranges:
         last = joined[-1] if joined else None
-        if last and this["start"] <= last["stop"] and this.get(label) == last.get(label):
+        if last and this["start"] <= last["stop"] + gap and this.get(label) == last.get(label):
             last["stop"] = max(last["stop"], this["stop"])
         else:
             joined.append(this)
     return joined
 
 
-def cut_segments(batches, window: int):
+def cut_segments(batches, window: int, gap: int):
     """Cut out the bytes under runs of windows, one segment for neighbours with the same home.
 
-    Takes key, data, copies and sorted `runs`. Gives key, copies, offset, home and data.
+    Takes key, data, copies and sorted `runs`. Gives key, copies, offset, home, the number of window
+    `starts`, and data that reaches `window` bytes from the last of them, or to the end of the text.
+    Up to `gap` windows of no run may lie between neighbours, whose bytes would otherwise overlap.
     """
     for batch in byte_blocks(batches, BLOCK_BYTES):
         segments = []
         for row, (data, runs) in enumerate(zip(batch["data"].to_pylist(), batch["runs"])):
-            for run in _joined(runs.as_py(), "home"):
+            for run in _joined(runs.as_py(), "home", gap):
                 for start in range(run["start"], run["stop"], SEGMENT_WINDOWS):
-                    stop = min(start + SEGMENT_WINDOWS, run["stop"]) + window - 1
-                    segments.append((row, start, run["home"], data[start:stop]))
-        rows, starts, homes, pieces = map(pa.array, zip(*segments))
+                    count = min(SEGMENT_WINDOWS, run["stop"] - start)
+                    piece = data[start : start + count + window - 1]
+                    segments.append((row, start, run["home"], count, piece))
+        rows, *columns = map(pa.array, zip(*segments))
         carried = {name: batch[name].take(rows) for name in ("key", "copies")}
-        yield pa.record_batch({**carried, "offset": starts, "home": homes, "data": pieces})
+        yield pa.record_batch(carried | dict(zip(("offset", "home", "starts", "data"), columns)))
 
 
 def cut_spans(texts: pa.Array, covered: pa.Array, whole_characters: bool) -> pa.Array:

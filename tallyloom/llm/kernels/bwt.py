@@ -88,16 +88,19 @@ class Interleave:
             self._longer[base + order] = np.arange(base, base + len(order))
             self._initials[base : base + len(order)] = symbols[order]
         self._longer[self._heads] = -1
-        self.block, self.lcp, self._block_end = np.zeros((3, bases[-1]), np.int32)
+        self.block, self.lcp, self._block_start = np.zeros((3, bases[-1]), np.int32)
 
     def refine(self, depth: int) -> None:
         """Order the rows by their first `depth` bytes, one more byte in each pass."""
         self.lcp[:] = depth
+        # During the passes a block goes by its last position. A suffix that ends sorts first, so it
+        # then leaves its block alone, and the many that go on need no new name.
         rows, blocks = self._split_by_initial()
         for shared in range(1, depth):
             if not len(rows):
                 break
             rows, blocks = self._split_again(rows, blocks, shared)
+        self.block = self._block_start[self.block]
 
     def rows_of(self, counts: np.ndarray) -> np.ndarray:
         """The rows of the `counts[i]` longest suffixes of each string i, in text order."""
@@ -109,14 +112,14 @@ class Interleave:
         unfinished = np.searchsorted(-counts[longest_first], -np.arange(counts.max()))
         for step, count in enumerate(unfinished.tolist()):
             found[starts[:count] + step] = rows[:count]
-            rows = shorter[rows[:count]]
+            rows = shorter.take(rows[:count])
         return found
 
     def _split_by_initial(self) -> tuple[np.ndarray, np.ndarray]:
         rows = np.argsort(self._initials, kind="stable")
         offsets = np.union1d(run_offsets(self._initials[rows]), np.arange(len(self._heads)))
-        self.block[rows] = blocks = np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets))
-        self._block_end[offsets[:-1]] = offsets[1:]
+        self.block[rows] = blocks = np.repeat(offsets[1:].astype(np.int32) - 1, np.diff(offsets))
+        self._block_start[offsets[1:] - 1] = offsets[:-1]
         self.lcp[offsets[:-1]] = 0
         return rows, blocks
 
@@ -124,36 +127,37 @@ class Interleave:
         """One pass, from the rows that the last pass put in new blocks to those that this one does.
 
         Dealing those rows out by their byte, in merged order, lists the suffixes one byte longer
-        in their refined order. They take the end of their old block; no other row has to move.
+        in their refined order. They take the start of their old block; no other row has to move.
         """
-        longer = self._longer[rows]
-        dealt = np.argsort(self._symbols[rows], kind="stable")
-        dealt = dealt[longer[dealt] >= 0]
-        rows, successors = longer[dealt], blocks[dealt]
-        old = self.block[rows]
+        longer = self._longer.take(rows)
+        dealt = np.argsort(self._symbols.take(rows), kind="stable")
+        dealt = dealt[longer.take(dealt) >= 0]
+        rows, successors = longer.take(dealt), blocks.take(dealt)
+        old = self.block.take(rows)
         offsets = run_offsets(old, successors)
         old, sizes = old[offsets[:-1]], np.diff(offsets)
         siblings = run_offsets(old)
-        following = np.repeat(offsets[siblings[1:]], np.diff(siblings)) - offsets[:-1]
-        new = (self._block_end[old] - following).astype(np.int32)
-        self._block_end[old[siblings[:-1]]] = new[siblings[:-1]]
-        self._block_end[new] = new + sizes
+        placed = offsets[1:] - np.repeat(offsets[siblings[:-1]], np.diff(siblings))
+        new = (self._block_start[old] + placed - 1).astype(np.int32)
+        self._block_start[old[siblings[:-1]]] = new[siblings[1:] - 1] + 1
+        self._block_start[new] = new - sizes + 1
         is_new = new != old
         rows, blocks = rows[np.repeat(is_new, sizes)], np.repeat(new, sizes * is_new)
-        self.block[rows] = blocks
-        self.lcp[new[is_new]] = shared
+        self.block.put(rows, blocks)
+        self.lcp[new[is_new] + 1] = shared
         return rows, blocks
 
 
 def transform_shard(segments: pa.Table) -> pa.Table:
-    """From bucket, key, data and copies to bucket, the `symbols` and a list of the `strings`."""
+    """From bucket, key, data, copies and starts to bucket, `symbols` and a list of `strings`."""
     shards = []
     for batch in byte_blocks(segments.to_batches(), SHARD_BYTES):
         data, offsets = flat_bytes(batch["data"])
         symbols, heads = transform(data, offsets)
+        carried = batch.select(["key", "copies", "starts"])
         strings = pa.StructArray.from_arrays(
-            [batch["key"], batch["copies"], pa.array(np.diff(offsets)), pa.array(heads)],
-            ["key", "copies", "size", "head"],
+            [*carried.columns, pa.array(np.diff(offsets)), pa.array(heads)],
+            [*carried.column_names, "size", "head"],
         )
         shard = {
             "bucket": batch["bucket"][:1],
@@ -164,11 +168,12 @@ def transform_shard(segments: pa.Table) -> pa.Table:
     return pa.concat_tables(shards)
 
 
-def merge_shards(shards: pa.Table, window: int) -> pa.Table:
-    """Merge a bucket's transforms. Gives key, start and stop of the bytes under repeated windows.
+def merge_shards(shards: pa.Table, windows: Sequence[int]) -> pa.Table:
+    """Merge a bucket's transforms. Gives key, window, start and stop of each length's repeats.
 
     A run of merged positions with a common prefix of `window` bytes is one window's interval. The
-    window repeats if the strings of its rows have two or more copies between them.
+    window repeats if the strings of its rows have two or more copies between them. Only the first
+    `starts` rows of a string count: the later ones may be the same bytes of the next segment.
     """
     listed = shards["strings"].combine_chunks()
     merged = Interleave(
@@ -177,16 +182,28 @@ def merge_shards(shards: pa.Table, window: int) -> pa.Table:
             for symbols, strings in zip(shards["symbols"].to_pylist(), listed)
         ]
     )
-    merged.refine(window)
+    merged.refine(max(windows))
 
     strings = listed.flatten()
-    counts = strings.field("size").to_numpy() - window + 1
+    counts = strings.field("starts").to_numpy()
     offsets = offsets_of(counts)
     owners = owners_of(offsets)
-    intervals = np.cumsum(merged.lcp < window)[merged.block[merged.rows_of(counts)]]
-    repeated = (np.bincount(intervals, strings.field("copies").to_numpy()[owners]) > 1)[intervals]
+    blocks = merged.block[merged.rows_of(counts)]
+    copies = strings.field("copies").to_numpy()[owners]
+    room = (offsets[:-1] + strings.field("size").to_numpy())[owners] - np.arange(len(owners))
+
+    def repeats(window: int) -> pa.Table:
+        intervals = np.cumsum(merged.lcp < window)[blocks]
+        repeated = (np.bincount(intervals, copies) > 1)[intervals] & (room >= window)
+        runs = run_offsets(owners, repeated)
+        starts, stops = runs[:-1][repeated[runs[:-1]]], runs[1:][repeated[runs[:-1]]]
+        bases = offsets[owners[starts]]
+        ranges = {
+            "key": strings.field("key").take(owners[starts]),
+            "window": np.full(len(starts), window, np.int32),
+            "start": starts - bases,
+            "stop": stops - bases + window - 1,
+        }
+        return pa.table(ranges)
 
-    runs = run_offsets(owners, repeated)
-    starts, stops = runs[:-1][repeated[runs[:-1]]], runs[1:][repeated[runs[:-1]]]
-    keys, bases = strings.field("key").take(owners[starts]), offsets[owners[starts]]
-    return pa.table({"key": keys, "start": starts - bases, "stop": stops - bases + window - 1})
+    return pa.concat_tables(map(repeats, windows))

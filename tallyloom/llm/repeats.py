@@ -14,6 +14,9 @@ windows always meet in the same one:
    prefixes that this yields mark the repeated intervals.
 
 Hashes only route: every removed byte is found in step 5, so a collision costs time and no more.
+
+Windows of several lengths share these steps. Equal windows begin alike, so each goes where the
+shortest one with the same start does, and the common prefixes tell the lengths apart.
 """
 
 from collections.abc import Sequence
@@ -21,7 +24,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import keyed_rows, row_key, sha256, utf8
@@ -40,22 +43,31 @@ MAX_WINDOW = 2**19
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _SHARDS = (
     "bucket bigint, symbols binary, "
-    "strings array<struct<key: binary, copies: bigint, size: bigint, head: bigint>>"
+    "strings array<struct<key: binary, copies: bigint, starts: bigint, size: bigint, head: bigint>>"
 )
+_BYTES_UNDER_COUNTED = """aggregate(
+    counted,
+    struct(0L AS total, 0L AS stop),
+    (seen, span) -> struct(
+        seen.total + greatest(span.stop - greatest(span.start, seen.stop), 0) AS total,
+        greatest(seen.stop, span.stop) AS stop
+    )
+).total"""
 
 
 class _Routing(NamedTuple):
-    """The length of the substrings that serve as anchors, and the windows that make up a home."""
+    """The length of an anchor, the windows of a home, and the widest gap that a segment spans."""
 
     anchor_bytes: int
     home_windows: int
+    gap_windows: int
 
 
 @materialized
-def _segments(texts: DataFrame, window: int, routing: _Routing) -> DataFrame:
-    """key, copies, offset, home, data and its `digest` for the stretches that may repeat."""
+def _segments(texts: DataFrame, windows: Sequence[int], routing: _Routing) -> DataFrame:
+    """key, copies, offset, home, starts, data and a `digest` for the stretches that may repeat."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
-    find_runs = partial(anchors.anchor_runs, window=window, anchor_bytes=routing.anchor_bytes)
+    find_runs = partial(anchors.anchor_runs, window=min(windows), anchor_bytes=routing.anchor_bytes)
     runs = texts.mapInArrow(find_runs, f"{key}, start int, stop int, anchor bigint, weight bigint")
     runs, size, _ = measure(runs, materialize)
 
@@ -67,80 +79,99 @@ def _segments(texts: DataFrame, window: int, routing: _Routing) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(struct(start, stop, home))) AS runs"))
     )
     segments = texts.join(wanted, "key").mapInArrow(
-        partial(anchors.cut_segments, window=window),
-        f"{key}, copies bigint, offset bigint, home bigint, data binary",
+        partial(anchors.cut_segments, window=max(windows), gap=routing.gap_windows),
+        f"{key}, copies bigint, offset bigint, home bigint, starts bigint, data binary",
     )
-    return segments.withColumn("digest", sha256("data"))
+    return segments.withColumn("digest", sha256(F.expr("binary(string(starts) || ':') || data")))
 
 
-def _merged_repeats(segments: DataFrame, window: int, total_bytes: int) -> DataFrame:
-    """key, start and stop of the repeats among distinct segments with the same home."""
+def _merged_repeats(segments: DataFrame, windows: Sequence[int], total_bytes: int) -> DataFrame:
+    """key, window, start and stop of the repeats among distinct segments with the same home."""
     bucket = F.pmod(F.xxhash64("home"), F.lit(total_bytes // BUCKET_BYTES + 1))
     shard = F.pmod(F.xxhash64("key"), F.lit(SHARDS_PER_BUCKET))
     tasks = task_count(segments.sparkSession, total_bytes, BUCKETS_PER_TASK * BUCKET_BYTES, 4)
 
     def merge(shards: pa.Table) -> pa.Table:
-        return bwt.merge_shards(shards, window)
+        return bwt.merge_shards(shards, windows)
 
     return (
-        segments.select(bucket.alias("bucket"), shard.alias("shard"), "key", "data", "copies")
+        segments.withColumns({"bucket": bucket, "shard": shard})
+        .select("bucket", "shard", "key", "data", "copies", "starts")
         .repartition(tasks, "bucket", "shard")
         .groupBy("bucket", "shard")
         .applyInArrow(bwt.transform_shard, _SHARDS)
         .repartition(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(merge, "key binary, start bigint, stop bigint")
+        .applyInArrow(merge, "key binary, window int, start bigint, stop bigint")
     )
 
 
-def _covered(texts: DataFrame, window: int, routings: Sequence[_Routing]) -> DataFrame:
-    """From key, data and copies: key, start and stop of ranges that cover the repeated bytes."""
-    routing, *finer = routings
-    segments = _segments(texts, window, routing)
-    distinct = segments.groupBy("home", F.col("digest").alias("key"), "data")
+def _covered(texts: DataFrame, windows: Sequence[int], fine: bool = False) -> DataFrame:
+    """From key, data and copies: key, window, start and stop of ranges that cover the repeats."""
+    coarse = _Routing((min(windows) + 1) // 2, 2**16, max(windows) - 1)
+    # What goes to a home of 64 whole windows is a substring of them, which bounds its load.
+    segments = _segments(texts, windows, _Routing(min(windows), 64, 0) if fine else coarse)
+    distinct = segments.groupBy("home", F.col("digest").alias("key"), "starts", "data")
     distinct = materialize(distinct.agg(F.expr("sum(copies) AS copies")))
     loads = distinct.groupBy("home").agg(F.expr("sum(length(data)) AS load"))
     loads, _, totals = measure(loads, materialize, all=F.sum("load"), most=F.max("load"))
 
-    if finer and (totals["most"] or 0) > CROWDED_BYTES:
+    if not fine and (totals["most"] or 0) > CROWDED_BYTES:
         crowded = loads.where(F.col("load") > CROWDED_BYTES)
         distinct = materialize(spread_join(distinct, crowded, ["home"], "left"))
-        divided = distinct.where("load IS NOT NULL").select("key", "data", "copies")
-        found = _merged_repeats(distinct.where("load IS NULL"), window, totals["all"])
-        found = found.unionByName(_covered(divided, window, finer))
+        found = _merged_repeats(distinct.where("load IS NULL"), windows, totals["all"])
+        # One length at a time: a short window does not bound the bytes that follow it.
+        for window in windows:
+            data = f"substring(data, 1, int(starts) + {window - 1}) AS data"
+            divided = distinct.where("load IS NOT NULL").selectExpr("key", data, "copies")
+            found = found.unionByName(_covered(divided, [window], fine=True))
     else:
-        found = _merged_repeats(distinct, window, totals["all"] or 0)
+        found = _merged_repeats(distinct, windows, totals["all"] or 0)
 
     places = segments.select("key", "offset", "digest")
     placed = spread_join(places, found.withColumnRenamed("key", "digest"), ["digest"])
-    return placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop")
+    return placed.selectExpr("key", "window", "offset + start AS start", "offset + stop AS stop")
 
 
 @materialized
-def _ranges_by_document(docs: DataFrame, window: int) -> DataFrame:
+def _ranges_by_document(docs: DataFrame, window: int, counted: int) -> DataFrame:
+    """key, the `ranges` under repeated windows, and the bytes under repeats of `counted` bytes."""
+
+    def ranges(length: int) -> Column:
+        chosen = F.when(F.col("window") == length, F.struct("start", "stop"))
+        return F.sort_array(F.collect_set(chosen))
+
     one = F.lit(1).cast("bigint")
     texts = docs.select(row_key().alias("key"), utf8().alias("data"), one.alias("copies"))
-    # What goes to a home of 64 whole windows is a substring of them, which bounds its load.
-    covered = _covered(texts, window, [_Routing((window + 1) // 2, 2**16), _Routing(window, 64)])
-    return covered.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, stop))) ranges"))
+    return (
+        _covered(texts, sorted({window, counted}))
+        .groupBy("key")
+        .agg(ranges(window).alias("ranges"), ranges(counted).alias("counted"))
+        .selectExpr("key", "ranges", f"{_BYTES_UNDER_COUNTED} AS n_repeated")
+    )
 
 
-def _cut(docs: DataFrame, window: int, whole_characters: bool) -> DataFrame:
-    """Each document's `row` and, if it has repeats, a `cut` with its spans and kept bytes."""
+def _cut(docs: DataFrame, window: int, counted: int, whole_characters: bool) -> DataFrame:
+    """Each document's `row` and, if any, its `n_repeated` and a `cut` with spans and kept bytes."""
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be between 1 and {MAX_WINDOW}, not {window}")
+    if not 1 <= counted <= window:
+        raise ValueError(f"report_bytes must be between 1 and {window}, not {counted}")
 
     @F.arrow_udf(f"struct<spans: {_SPANS}, kept: binary>")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         return anchors.cut_spans(texts, ranges, whole_characters)
 
-    rows = keyed_rows(docs).join(_ranges_by_document(docs, window), "key", "left")
-    affected = F.when(F.col("ranges").isNotNull(), utf8("row.text"))
+    rows = keyed_rows(docs).join(_ranges_by_document(docs, window, counted), "key", "left")
+    affected = F.when(F.size("ranges") > 0, utf8("row.text"))
     # Marked so that a filter on the result does not make the optimizer cut every text twice.
-    return rows.select("row", cut.asNondeterministic()(affected, "ranges").alias("cut"))
+    cut_once = cut.asNondeterministic()
+    return rows.select("row", "n_repeated", cut_once(affected, "ranges").alias("cut"))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, report_bytes: int | None = None
+) -> DataFrame:
     """doc_id, n_bytes, the maximal repeated `spans` and the bytes `kept`, for every document.
 
     A byte of the UTF-8 text is repeated if a string of `min_bytes` covers it that also starts
@@ -149,13 +180,19 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     Null, empty and short texts have no spans. Repeated rows are copies of each other like any
     others, and rows that share an id, or have none, are still told apart.
+
+    A shorter length `report_bytes` adds `n_repeated`, the number of bytes that are repeated at that
+    length, those in the spans included. It changes neither the spans nor what is kept.
     """
-    return _cut(docs.select("doc_id", "text"), min_bytes, whole_characters=False).select(
+    counted = min_bytes if report_bytes is None else report_bytes
+    found = _cut(docs.select("doc_id", "text"), min_bytes, counted, whole_characters=False).select(
         "row.doc_id",
         F.length(utf8("row.text")).cast("bigint").alias("n_bytes"),
         F.coalesce("cut.spans", F.array().cast(_SPANS)).alias("spans"),
         F.coalesce("cut.kept", utf8("row.text")).alias("kept"),
+        F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
     )
+    return found.drop("n_repeated") if report_bytes is None else found
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -165,5 +202,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     its text does. Other columns, and documents without repeats, come back unchanged.
     """
     remaining = F.coalesce(F.col("cut.kept").cast("string"), "row.text")
-    rows = _cut(docs, min_bytes, whole_characters=True).where("NOT length(cut.kept) <=> 0")
+    rows = _cut(docs, min_bytes, min_bytes, whole_characters=True)
+    rows = rows.where("NOT length(cut.kept) <=> 0")
     return rows.select(F.col("row").withField("text", remaining).alias("row")).select("row.*")

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -53,6 +54,27 @@ def test_the_remaining_text_follows_the_report_and_is_valid_utf8(spark, tmp_path
     assert full["text"].to_pylist() == ["1\ufffd", "2\ufffd", "", "untouched é", ""]
 
 
+def test_shorter_repeats_are_counted_and_change_nothing_else(spark, corpus_dir):
+    report = jobs.repeated_passages(spark, corpus_dir, report_bytes=250).collect()
+    ids, texts = [i for i, _ in texts_of(corpus_dir)], [t.encode() for _, t in texts_of(corpus_dir)]
+    expected = [(i, int(mask.sum())) for i, mask in zip(ids, repeated_bytes(texts, 250))]
+    assert_same_rows([(row.doc_id, row.n_repeated) for row in report], expected)
+    plain = jobs.repeated_passages(spark, corpus_dir).collect()
+    assert_same_rows([row[:-1] for row in report], plain)
+
+
+@pytest.mark.parametrize("short, long", [(3, 14), (13, 16), (14, 14)])
+def test_two_lengths_where_repeats_overlap_and_end_texts(spark, corpus_at_scale, short, long):
+    draw = random.Random(0)
+    texts = [bytes(draw.choices(b"ab", k=draw.randint(0, 60))) for _ in range(200)]
+    texts += [*texts[:10], b"a" * 15, b"c" * 14, b"xy" * 3000]
+    docs = documents(spark, enumerate(text.decode() for text in texts))
+    found = sorted(find_repeats(docs, long, short).collect())
+    assert [row.n_repeated for row in found] == [m.sum() for m in repeated_bytes(texts, short)]
+    for row, text, mask in zip(found, texts, repeated_bytes(texts, long)):
+        assert row.kept == np.frombuffer(text, np.uint8)[~mask].tobytes()
+
+
 @settings(deadline=None)
 @given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 9))
 def test_the_merge_orders_suffixes_and_gives_their_common_prefixes(shards, depth):
@@ -99,3 +121,9 @@ def test_removal_leaves_whole_characters_and_other_columns(spark):
 def test_a_window_needs_a_length(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         find_repeats(documents(spark, []), min_bytes=0)
+
+
+@pytest.mark.parametrize("report_bytes", [0, 401])
+def test_counted_repeats_need_a_length_up_to_that_of_removed_ones(spark, report_bytes):
+    with pytest.raises(ValueError, match="report_bytes"):
+        find_repeats(documents(spark, []), 400, report_bytes)
